@@ -1,0 +1,53 @@
+"""Compare a Spark result with DuckDB SQL over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import glob
+import math
+import os
+
+import duckdb
+
+
+def duck(data_dir: str, sql: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for path in glob.glob(os.path.join(data_dir, "*.parquet")):
+        name = os.path.basename(path)[:-len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v, digits):
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v.isoformat()
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, digits)
+    if hasattr(v, "as_integer_ratio") and not isinstance(v, (int, bool)):
+        return round(float(v), digits)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, digits) for x in v)
+    return v
+
+
+def rows_of(records, digits=6):
+    return sorted((tuple(_norm(v, digits) for v in r) for r in records), key=repr)
+
+
+def assert_same(spark_df, data_dir: str, sql: str, digits: int = 6):
+    cols, expected = duck(data_dir, sql)
+    got = spark_df.select(*cols).collect()
+    g, e = rows_of(got, digits), rows_of(expected, digits)
+    if g != e:
+        gs, es = set(g), set(e)
+        only_g = [r for r in g if r not in es][:5]
+        only_e = [r for r in e if r not in gs][:5]
+        raise AssertionError(
+            f"{len(g)} rows vs {len(e)} expected\nonly in spark: {only_g}\nonly in duckdb: {only_e}")
