@@ -37,3 +37,166 @@ def json_of_fields(df: DataFrame, fields: list[str] | None = None,
     for n, c in (extra or {}).items():
         members.append(c.alias(n))
     return F.to_json(F.struct(*members), {"ignoreNullFields": "true"})
+
+
+_STRFTIME = {"%Y": "yyyy", "%m": "MM", "%d": "dd", "%H": "HH", "%M": "mm", "%S": "ss", "%y": "yy", "%j": "DDD"}
+
+
+def strftime_to_spark(pattern: str) -> str:
+    """Translate a strftime path pattern ('logs/%Y/%m/%d/%H.jsonl') into a
+    Spark datetime pattern with the literal parts quoted."""
+    out, lit = [], []
+    i = 0
+    while i < len(pattern):
+        tok = pattern[i:i + 2]
+        if tok in _STRFTIME:
+            if lit:
+                out.append("'" + "".join(lit).replace("'", "''") + "'")
+                lit = []
+            out.append(_STRFTIME[tok])
+            i += 2
+        else:
+            lit.append(pattern[i])
+            i += 1
+    if lit:
+        out.append("'" + "".join(lit).replace("'", "''") + "'")
+    return "".join(out)
+
+
+def write_time_files(df: DataFrame, time_col: str, pattern: str, out_dir: str, now: str,
+                     keys_schema: str) -> DataFrame:
+    """Write each record as a JSON line into the file its event time names
+    (``now`` when the time is null) and read the files back as
+    (keys..., file, line).
+
+    Spark writes one folder per file name, holding that file's part files, in
+    a single pass partitioned by the file name.
+    """
+    when = F.coalesce(F.col(time_col), F.to_timestamp(F.lit(now)))
+    rendered = df.select(F.date_format(when, strftime_to_spark(pattern)).alias("file"),
+                         json_of_fields(df).alias("line"))
+    rendered.write.mode("overwrite").partitionBy("file").text(out_dir)
+    back = df.sparkSession.read.text(out_dir)
+    keys = F.from_json("value", keys_schema)
+    names = [part.strip().split(" ")[0] for part in keys_schema.split(",")]
+    return back.select(keys.alias("__k"), F.col("file").cast("string").alias("file"),
+                       F.col("value").alias("line")).select(*[F.col("__k")[n].alias(n) for n in names],
+                                                           "file", "line")
+
+
+def plain_number(c: Column) -> Column:
+    """A double as the shortest plain decimal that reads back exactly, without
+    an exponent; integral values have no '.0'."""
+    s = c.cast("string")
+    neg = s.startswith("-")
+    mag = F.regexp_replace(s, "^-", "")
+    mant = F.substring_index(mag, "E", 1)
+    exp = F.when(mag.contains("E"), F.substring_index(mag, "E", -1).cast("int")).otherwise(F.lit(0))
+    digits = F.replace(mant, F.lit("."), F.lit(""))
+    point = F.instr(mant, ".") - 1 + exp
+    point = F.when(F.instr(mant, ".") == 0, F.length(mant) + exp).otherwise(point)
+    nd = F.length(digits)
+    shifted = (F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+               .when(point >= nd, F.concat(digits, F.repeat(F.lit("0"), point - nd)))
+               .otherwise(F.concat(F.substring(digits, 1, point), F.lit("."), F.substring(digits, point + 1, 400))))
+    trimmed = F.regexp_replace(F.regexp_replace(shifted, r"^0+(?=\d)", ""), r"(\.\d*?)0+$", "$1")
+    trimmed = F.regexp_replace(trimmed, r"\.$", "")
+    special = s.isin("NaN", "Infinity", "-Infinity")
+    out = F.when(special, s).otherwise(F.concat(F.when(neg, F.lit("-")).otherwise(F.lit("")), trimmed))
+    return F.when(c.isNotNull(), out)
+
+
+def cell_text(df: DataFrame, name: str) -> Column:
+    """A field as text for delimited output: nested values as compact JSON,
+    numbers as plain digits, times as RFC 3339."""
+    dtype = df.schema[name].dataType
+    c = F.col(f"`{name}`")
+    if isinstance(dtype, (T.ArrayType, T.StructType, T.MapType)):
+        return F.to_json(c)
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return plain_number(c.cast("double"))
+    if isinstance(dtype, T.TimestampType):
+        return F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    return c.cast("string")
+
+
+def csv_line(df: DataFrame, fields: list[str], delimiter: str = ",") -> Column:
+    """One delimited line: null is an empty cell; a cell holding the delimiter,
+    a quote or a line break is quoted with inner quotes doubled."""
+    cells = []
+    for name in fields:
+        t = cell_text(df, name)
+        needs = t.contains(delimiter) | t.contains('"') | t.contains("\n") | t.contains("\r")
+        quoted = F.concat(F.lit('"'), F.replace(t, F.lit('"'), F.lit('""')), F.lit('"'))
+        cells.append(F.coalesce(F.when(needs, quoted).otherwise(t), F.lit("")))
+    return F.concat_ws(delimiter, *cells)
+
+
+def write_lines_bounded(df: DataFrame, out_dir: str, max_bytes: int, est_line_bytes: int | None = None) -> None:
+    """Write a one-column text DataFrame as files of at most ``max_bytes``.
+
+    Spark bounds files by record count, so the count is set from the largest
+    line: a file of ``maxRecordsPerFile`` such lines cannot pass the limit.
+    """
+    col = df.columns[0]
+    longest = est_line_bytes or int(df.agg(F.coalesce(F.max(F.octet_length(col)), F.lit(1))).first()[0])
+    per_file = max(1, max_bytes // (longest + 1))
+    df.write.mode("overwrite").option("maxRecordsPerFile", per_file).text(out_dir)
+
+
+def kafka_messages(df: DataFrame, topic_field: str | None, default_topic: str,
+                   raw_col: str | None = None) -> DataFrame:
+    """(topic, key, value) rows for the Kafka sink: the topic is the field's
+    text when it is a non-empty string, else the default; the value is the
+    record's JSON (or the raw column)."""
+    topic = F.lit(default_topic)
+    if topic_field is not None:
+        t = F.col(topic_field).cast("string")
+        topic = F.when(t.isNotNull() & (t != ""), t).otherwise(F.lit(default_topic))
+    value = F.col(raw_col) if raw_col else json_of_fields(df)
+    return df.withColumns({"topic": topic, "key": F.lit(None).cast("string"), "value": value})
+
+
+def write_kafka(messages: DataFrame, servers: str) -> None:
+    """Publish (topic, key, value) rows with Spark's Kafka sink."""
+    (messages.select("topic", "key", "value").write.format("kafka")
+     .option("kafka.bootstrap.servers", servers).save())
+
+
+_ROTATION = {"daily": "yyyy.MM.dd", "monthly": "yyyy.MM", "yearly": "yyyy"}
+
+
+def search_documents(df: DataFrame, index: str, time_col: str, now: str, rotation: str = "daily",
+                     aliases: dict[str, str] | None = None) -> DataFrame:
+    """Bulk documents with aliased fields and a send time, and the index name
+    rotated on the record's time (now's date when the time is null)."""
+    now_ts = F.to_timestamp(F.lit(now))
+    when = F.coalesce(F.col(time_col), now_ts)
+    name = F.concat(F.lit(index + "-"), F.date_format(when, _ROTATION[rotation]))
+    doc = json_of_fields(df, aliases=aliases,
+                         extra={"send_time": F.date_format(now_ts, "yyyy-MM-dd'T'HH:mm:ssXXX")})
+    return df.withColumns({"index": name, "document": doc})
+
+
+def number_batches(df: DataFrame, order: list[str], batch_size: int, partitions: int | None = None) -> DataFrame:
+    """Number rows in ``order`` and cut them into batches of ``batch_size``.
+
+    Row numbers are global without a single-task window: rows are range
+    partitioned on the order, each partition is numbered locally, and a small
+    table of per-partition counts (one row per partition) gives the offsets.
+    The partitioned rows are checkpointed so both passes see the same layout.
+    """
+    spark = df.sparkSession
+    n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                .withColumn("__pid", F.spark_partition_id()))
+    ranged = ranged.checkpoint(eager=True)
+    from pyspark.sql import Window
+    local = ranged.withColumn("__local", F.row_number().over(Window.partitionBy("__pid").orderBy(*order)) - 1)
+    counts = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
+    offsets = counts.withColumn(
+        "__off", F.coalesce(F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)),
+                            F.lit(0)))
+    out = local.join(F.broadcast(offsets.select("__pid", "__off")), "__pid")
+    rn = F.col("__off") + F.col("__local")
+    return out.withColumn("batch_no", F.floor(rn / batch_size).cast("int")).drop("__pid", "__local", "__off")

@@ -22,4 +22,26 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not value:
+        value = spark.sparkContext.getCheckpointDir()
     return value or None
+
+
+def work_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder for a job's written output, under the shared checkpoint
+    folder the cluster names (``spark.checkpoint.dir``).
+
+    Only a local-mode session without that setting gets a folder of the local
+    machine, because there the machine is the whole cluster.
+    """
+    import os
+    import tempfile
+    import uuid
+
+    root = checkpoint_root(spark)
+    if root is None:
+        master = spark.sparkContext.master
+        if not master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for job output")
+        return tempfile.mkdtemp(prefix=f"timberline-{job}-")
+    return f"{root.rstrip('/')}/timberline/{job}/{uuid.uuid4().hex}"
