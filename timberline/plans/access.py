@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from ..functions.columns import is_blank, path_endswith, utc_floor
 from ..operators import strings
 from ..operators.access import COMBINED_WITH_TIME, structure_nginx
+from ..operators.enrich import enrich_ip, enrich_user_agent
 from ..operators.fields import filter_rows
+from ..operators.grok import structure_grok
 from ..session import prepare
 from ..sources.tables import distinct_lines, log_files, read_table
 
@@ -199,3 +201,44 @@ def discard_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..operators.sinks import write_noop
     n = write_noop(raw_line_ingest(spark, data_dir))
     return spark.createDataFrame([(n,)], "rows_consumed bigint")
+
+
+def combined_log_grok_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """httpd combined access logs structured with the combined-log grok preset."""
+    lines = read_table(prepare(spark), data_dir, "log_lines")
+    lines = log_files(lines, suffix="/access_log")
+    table = structure_grok(lines, KEYS, ["%{COMBINEDAPACHELOG}"])
+    return table.select(*KEYS, "clientip", "ident", "auth", "timestamp", "verb", "request", "httpversion",
+                        "rawrequest", "response", "bytes", "referrer", "agent", "rejected", "raw")
+
+
+def ip_location_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client location from the IPv4 range table for every access row."""
+    good = good_access_rows(spark, data_dir).select(*KEYS, "remote_addr")
+    ranges = read_table(spark, data_dir, "ip_ranges")
+    return enrich_ip(good, "remote_addr", ranges)
+
+
+def user_agent_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Browser, OS and device family and versions from the agent rule table."""
+    good = good_access_rows(spark, data_dir).select(*KEYS, "http_user_agent")
+    rules = read_table(spark, data_dir, "agent_rules")
+    out = enrich_user_agent(good, "http_user_agent", rules)
+    return out.withColumn("UA_OS_PatchMinor", F.lit(None).cast("string")).select(
+        *KEYS, "http_user_agent", "UA_Family", "UA_Major", "UA_Minor", "UA_Patch", "UA_OS_Family", "UA_OS_Major",
+        "UA_OS_Minor", "UA_OS_Patch", "UA_OS_PatchMinor", "UA_Device_Family", "UA_Device_Brand", "UA_Device_Model")
+
+
+def enriched_access_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Access rows with method, path, client location and browser and OS."""
+    good = good_access_rows(spark, data_dir).select(
+        *KEYS, "time_local", F.get(F.split("request", " ", -1), 0).alias("method"), request_path().alias("path"),
+        "status", "body_bytes_sent", "remote_addr", "http_user_agent")
+    ranges = read_table(spark, data_dir, "ip_ranges")
+    located = enrich_ip(good, "remote_addr", ranges,
+                        names={"country": "country", "region": "region", "city": "city", "isp": "isp"})
+    rules = read_table(spark, data_dir, "agent_rules")
+    parts = {"agent": ["ua_family", "ua_major"], "os": ["os_family"], "device": ["device_family"]}
+    out = enrich_user_agent(located, "http_user_agent", rules, parts=parts)
+    return out.select(*KEYS, "time_local", "method", "path", "status", "body_bytes_sent", "country", "region",
+                      "city", "isp", "ua_family", "ua_major", "os_family", "device_family")
