@@ -86,24 +86,35 @@ def write_time_files(df: DataFrame, time_col: str, pattern: str, out_dir: str, n
 
 def plain_number(c: Column) -> Column:
     """A double as the shortest plain decimal that reads back exactly, without
-    an exponent; integral values have no '.0'."""
+    an exponent; integral values have no '.0'.
+
+    Java's shortest text is plain for magnitudes in [1e-3, 1e7); other values
+    have their exponent shifted into the digits.
+    """
     s = c.cast("string")
+    plain = F.regexp_replace(s, r"\.0$", "")
+    return F.when(s.contains("E"), _shift_exponent(s)).otherwise(plain)
+
+
+def plain_text(s: Column) -> Column:
+    """``plain_number`` for a double already cast to text."""
+    return F.when(s.contains("E"), _shift_exponent(s)).otherwise(F.regexp_replace(s, r"\.0$", ""))
+
+
+def _shift_exponent(s: Column) -> Column:
     neg = s.startswith("-")
     mag = F.regexp_replace(s, "^-", "")
     mant = F.substring_index(mag, "E", 1)
-    exp = F.when(mag.contains("E"), F.substring_index(mag, "E", -1).cast("int")).otherwise(F.lit(0))
+    exp = F.substring_index(mag, "E", -1).cast("int")
     digits = F.replace(mant, F.lit("."), F.lit(""))
     point = F.instr(mant, ".") - 1 + exp
-    point = F.when(F.instr(mant, ".") == 0, F.length(mant) + exp).otherwise(point)
     nd = F.length(digits)
     shifted = (F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
                .when(point >= nd, F.concat(digits, F.repeat(F.lit("0"), point - nd)))
-               .otherwise(F.concat(F.substring(digits, 1, point), F.lit("."), F.substring(digits, point + 1, 400))))
-    trimmed = F.regexp_replace(F.regexp_replace(shifted, r"^0+(?=\d)", ""), r"(\.\d*?)0+$", "$1")
-    trimmed = F.regexp_replace(trimmed, r"\.$", "")
-    special = s.isin("NaN", "Infinity", "-Infinity")
-    out = F.when(special, s).otherwise(F.concat(F.when(neg, F.lit("-")).otherwise(F.lit("")), trimmed))
-    return F.when(c.isNotNull(), out)
+               .otherwise(F.concat(F.substring(digits, F.lit(1), point), F.lit("."),
+                                   F.substring(digits, point + 1, F.lit(400)))))
+    trimmed = F.regexp_replace(F.regexp_replace(shifted, r"(\.\d*?)0+$", "$1"), r"\.$", "")
+    return F.concat(F.when(neg, F.lit("-")).otherwise(F.lit("")), trimmed)
 
 
 def cell_text(df: DataFrame, name: str) -> Column:
