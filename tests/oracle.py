@@ -29,19 +29,19 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits)
+        return float(f"{v:.{digits}g}")
     if hasattr(v, "as_integer_ratio") and not isinstance(v, (int, bool)):
-        return round(float(v), digits)
+        return float(f"{float(v):.{digits}g}")
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     return v
 
 
-def rows_of(records, digits=6):
+def rows_of(records, digits=10):
     return sorted((tuple(_norm(v, digits) for v in r) for r in records), key=repr)
 
 
-def assert_same(spark_df, data_dir: str, sql: str, digits: int = 6):
+def assert_same(spark_df, data_dir: str, sql: str, digits: int = 10):
     cols, expected = duck(data_dir, sql)
     got = spark_df.select(*cols).collect()
     g, e = rows_of(got, digits), rows_of(expected, digits)

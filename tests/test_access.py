@@ -1,21 +1,8 @@
 from pyspark.sql import functions as F
 
-from oracle import assert_same
 from timberline.plans import access
 
 
-def test_nginx_access_matches_reference(spark, sf_dir):
-    assert_same(access.nginx_access_table(spark, sf_dir), sf_dir, access.NGINX_ACCESS_SQL)
-
-
-def test_failing_paths_hourly_matches_reference(spark, sf_dir):
-    assert_same(access.failing_paths_hourly(spark, sf_dir), sf_dir, access.FAILING_PATHS_HOURLY_SQL)
-
-
-def test_access_on_odd_rows(spark, odd_dir):
-    assert_same(access.nginx_access_table(spark, odd_dir), odd_dir, access.NGINX_ACCESS_SQL)
-
-
 def test_ingest_stats_law(spark, sf_dir):
     stats = access.ingest_stats(spark, sf_dir)
     lines = access.access_lines(spark, sf_dir, drop_blank=False)

@@ -87,6 +87,59 @@ GROUP BY 1, 2
 """
 
 
+# Per-file read and parse counters, from the distinct lines and the reference
+# access table.
+INGEST_STATS_SQL = f"""
+WITH lines AS (
+  SELECT DISTINCT ON (host, source, seq) host, source, seq, value FROM log_lines
+  WHERE regexp_matches(source, '/access\\.log(\\.1)?$')
+), acc AS ({NGINX_ACCESS_SQL}),
+r AS (SELECT host, source, count(*) AS lines_read, sum(strlen(value)) AS bytes_read FROM lines GROUP BY 1, 2),
+p AS (SELECT host, source, count(*) FILTER (WHERE NOT rejected) AS parse_success,
+        count(*) FILTER (WHERE rejected) AS parse_errors, max(seq) FILTER (WHERE rejected) AS last_error_seq
+      FROM acc GROUP BY 1, 2)
+SELECT r.host, r.source, lines_read, bytes_read, coalesce(parse_success, 0) AS parse_success,
+       coalesce(parse_errors, 0) AS parse_errors, last_error_seq
+FROM r LEFT JOIN p ON r.host = p.host AND r.source = p.source
+"""
+
+REGEX_REPLACE_SQL = r"""
+SELECT DISTINCT ON (host, source, seq) host, source, seq,
+  regexp_replace(value, '(\d{1,3})\.(\d{1,3})\.\d{1,3}\.\d{1,3}', '\1.\2.x.x', 'g') AS value
+FROM log_lines WHERE regexp_matches(source, '/access\.log(\.1)?$')
+"""
+
+RAW_LINE_INGEST_SQL = r"""
+SELECT DISTINCT ON (host, source, seq) host, source, seq, value AS raw,
+  TIMESTAMPTZ '2026-03-09 00:00:00+00' AS timestamp
+FROM log_lines WHERE NOT regexp_matches(value, '^\s*$')
+"""
+
+LINE_KEEP_DROP_SQL = """
+SELECT DISTINCT ON (host, source, seq) host, source, seq, value
+FROM log_lines WHERE contains(value, 'ERROR') AND NOT contains(value, 'timeout')
+"""
+
+IP_LOCATION_ENRICH_SQL = f"""
+WITH acc AS ({NGINX_ACCESS_SQL}),
+g AS (SELECT host, source, seq, remote_addr, trim(remote_addr) AS t FROM acc WHERE NOT rejected),
+n AS (SELECT *, CASE WHEN regexp_matches(t, '^\\d{{1,3}}\\.\\d{{1,3}}\\.\\d{{1,3}}\\.\\d{{1,3}}$')
+                     THEN string_split(t, '.') END AS parts FROM g),
+v AS (SELECT *, CASE WHEN parts IS NOT NULL AND CAST(parts[1] AS INT) <= 255 AND CAST(parts[2] AS INT) <= 255
+                      AND CAST(parts[3] AS INT) <= 255 AND CAST(parts[4] AS INT) <= 255
+                     THEN CAST(parts[1] AS BIGINT) * 16777216 + CAST(parts[2] AS BIGINT) * 65536
+                          + CAST(parts[3] AS BIGINT) * 256 + CAST(parts[4] AS BIGINT) END AS ipn FROM n)
+SELECT v.host, v.source, v.seq, v.remote_addr,
+  CASE WHEN r.country = '' THEN 'N/A' ELSE r.country END AS Country,
+  CASE WHEN r.region = '' THEN 'N/A' ELSE r.region END AS Region,
+  CASE WHEN r.city = '' THEN 'N/A' ELSE r.city END AS City,
+  CASE WHEN r.isp = '' THEN 'N/A' ELSE r.isp END AS Isp,
+  r.country_code AS CountryCode, r.latitude AS Latitude, r.longitude AS Longitude, r.district_code AS DistrictCode,
+  CASE WHEN v.ipn IS NULL THEN 'invalid ip' END AS error
+FROM v LEFT JOIN ip_ranges r ON v.ipn BETWEEN r.start_ip AND r.end_ip
+"""
+
+
 def failing_paths_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which request paths fail most, per hour.
 

@@ -51,6 +51,101 @@ def cpu_usage_from(samples: DataFrame) -> DataFrame:
     return rows.select("host", "cpu", "ts", *[(F.lit(100.0) * e / F.col("__dt")).alias(n) for n, e in usage.items()])
 
 
+# Reference SQL (DuckDB) for the metric jobs, from the landed samples.
+CPU_USAGE_SQL = """
+WITH s AS (SELECT DISTINCT * FROM cpu_samples),
+p AS (
+  SELECT *, lag("user") OVER w AS p_user, lag(nice) OVER w AS p_nice, lag(system) OVER w AS p_system,
+    lag(idle) OVER w AS p_idle, lag(iowait) OVER w AS p_iowait, lag(irq) OVER w AS p_irq,
+    lag(softirq) OVER w AS p_softirq, lag(steal) OVER w AS p_steal, lag(guest) OVER w AS p_guest,
+    lag(guest_nice) OVER w AS p_guest_nice
+  FROM s WINDOW w AS (PARTITION BY host, cpu ORDER BY ts)
+), d AS (
+  SELECT *, ("user" + system + nice + iowait + irq + softirq + steal + idle)
+          - (p_user + p_system + p_nice + p_iowait + p_irq + p_softirq + p_steal + p_idle) AS dt FROM p
+)
+SELECT host, cpu, ts,
+  100.0 * (("user" - p_user) - (guest - p_guest)) / dt AS cpu_usage_user,
+  100.0 * (system - p_system) / dt AS cpu_usage_system,
+  100.0 * (idle - p_idle) / dt AS cpu_usage_idle,
+  100.0 * ((nice - p_nice) - (guest_nice - p_guest_nice)) / dt AS cpu_usage_nice,
+  100.0 * (iowait - p_iowait) / dt AS cpu_usage_iowait,
+  100.0 * (irq - p_irq) / dt AS cpu_usage_irq,
+  100.0 * (softirq - p_softirq) / dt AS cpu_usage_softirq,
+  100.0 * (steal - p_steal) / dt AS cpu_usage_steal,
+  100.0 * (guest - p_guest) / dt AS cpu_usage_guest,
+  100.0 * (guest_nice - p_guest_nice) / dt AS cpu_usage_guest_nice
+FROM d WHERE dt > 0
+"""
+
+MEMORY_USAGE_SQL = """
+WITH m AS (SELECT DISTINCT host, ts, metric, device, value FROM metric_points
+           WHERE metric IN ('mem_total', 'mem_used', 'mem_available')),
+g AS (SELECT host, ts, count(*) FILTER (WHERE metric = 'mem_total') AS has_total,
+        max(value) FILTER (WHERE metric = 'mem_total') AS t, max(value) FILTER (WHERE metric = 'mem_used') AS u,
+        max(value) FILTER (WHERE metric = 'mem_available') AS a
+      FROM m GROUP BY host, ts)
+SELECT host, ts, CASE WHEN t IS NOT NULL AND t <> 0 THEN 100.0 * u / t END AS mem_used_percent,
+       CASE WHEN t IS NOT NULL AND t <> 0 THEN 100.0 * a / t END AS mem_available_percent
+FROM g WHERE has_total > 0
+"""
+
+DISK_USAGE_SQL = """
+WITH m AS (SELECT DISTINCT host, ts, metric, device, value FROM metric_points
+           WHERE metric IN ('disk_total', 'disk_used', 'disk_free') AND device IS NOT NULL),
+g AS (SELECT host, ts, device, max(value) FILTER (WHERE metric = 'disk_total') AS total,
+        max(value) FILTER (WHERE metric = 'disk_used') AS used, max(value) FILTER (WHERE metric = 'disk_free') AS free
+      FROM m GROUP BY host, ts, device)
+SELECT host, ts, device, total, used, free,
+  CASE WHEN used IS NULL OR free IS NULL THEN NULL WHEN used + free = 0 THEN 0.0
+       ELSE 100.0 * used / (used + free) END AS disk_used_percent
+FROM g WHERE total IS NOT NULL AND total <> 0
+"""
+
+METRIC_STATISTICS_SQL = """
+WITH m AS (SELECT DISTINCT host, ts, metric, device, value FROM metric_points WHERE value IS NOT NULL)
+SELECT metric, host, device, make_timestamp(CAST(floor(epoch_us(ts) / 300000000) AS BIGINT) * 300000000) AS period_start,
+       avg(value) AS average, max(value) AS maximum, min(value) AS minimum, sum(value) AS sum,
+       count(value) AS sample_count
+FROM m GROUP BY ALL
+"""
+
+SNMP_INTERFACE_TABLE_SQL = r"""
+WITH w AS (SELECT agent, ts, oid, value,
+             regexp_extract(oid, '^\.1\.3\.6\.1\.2\.1\.2\.2\.1\.(\d+)\.(\d+)$', 1) AS col,
+             regexp_extract(oid, '^\.1\.3\.6\.1\.2\.1\.2\.2\.1\.(\d+)\.(\d+)$', 2) AS idx
+           FROM snmp_walks),
+n AS (SELECT agent, ts, max(value) AS sysName FROM snmp_walks WHERE oid = '.1.3.6.1.2.1.1.5.0' GROUP BY agent, ts),
+i AS (SELECT agent, ts, CAST(idx AS BIGINT) AS ifIndex,
+        max(value) FILTER (WHERE col = '2') AS ifDescr, max(value) FILTER (WHERE col = '3') AS ifType,
+        max(value) FILTER (WHERE col = '5') AS ifSpeed, max(value) FILTER (WHERE col = '6') AS ifPhysAddress,
+        max(value) FILTER (WHERE col = '8') AS ifOperStatus, max(value) FILTER (WHERE col = '10') AS ifInOctets,
+        max(value) FILTER (WHERE col = '14') AS ifInErrors, max(value) FILTER (WHERE col = '16') AS ifOutOctets
+      FROM w WHERE idx <> '' GROUP BY agent, ts, idx)
+SELECT i.agent, i.ts, ifIndex, n.sysName, ifDescr, try_cast(ifType AS BIGINT) AS ifType,
+  try_cast(ifSpeed AS BIGINT) AS ifSpeed, ifPhysAddress, try_cast(ifOperStatus AS BIGINT) AS ifOperStatus,
+  try_cast(ifInOctets AS BIGINT) AS ifInOctets, try_cast(ifInErrors AS BIGINT) AS ifInErrors,
+  try_cast(ifOutOctets AS BIGINT) AS ifOutOctets
+FROM i LEFT JOIN n ON i.agent = n.agent AND i.ts = n.ts
+"""
+
+PROBE_RUN_SUMMARY_SQL = """
+WITH s AS (SELECT DISTINCT ON (run_id, step) * FROM probe_results),
+r AS (SELECT *, CASE
+        WHEN status_code IS NULL THEN 'no response'
+        WHEN status_code <> expect_code THEN 'return status code is: ' || status_code || ', expect: ' || expect_code
+        WHEN expect_text IS NOT NULL AND expect_text <> '' AND NOT coalesce(contains(body, expect_text), false)
+          THEN 'don''t contain: ' || expect_text END AS reason
+      FROM s),
+f AS (SELECT run_id, min(step) FILTER (WHERE reason IS NOT NULL) AS ff FROM r GROUP BY run_id)
+SELECT r.run_id, CASE WHEN f.ff IS NULL THEN 1.0 ELSE 0.0 END AS http_err_state_total,
+  coalesce(max(reason) FILTER (WHERE step = f.ff), '') AS http_err_msg_total, f.ff AS failed_step,
+  sum(elapsed_ms) FILTER (WHERE f.ff IS NULL OR step <= f.ff) AS http_time_cost_total,
+  count(*) FILTER (WHERE f.ff IS NULL OR step <= f.ff) AS steps_run
+FROM r JOIN f USING (run_id) GROUP BY r.run_id, f.ff
+"""
+
+
 def cpu_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return cpu_usage_from(read_table(prepare(spark), data_dir, "cpu_samples"))
 

@@ -29,6 +29,52 @@ def db_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(prepare(spark), data_dir, "db_rows")
 
 
+# Reference SQL (DuckDB) for the order-table jobs, from the source columns.
+DICTIONARY_REPLACE_SQL = """
+SELECT row_id, status,
+  CASE status WHEN 'open' THEN 'Open' WHEN 'paid' THEN 'Paid' WHEN 'shipped' THEN 'Shipped'
+              WHEN 'cancelled' THEN 'Cancelled' WHEN 'refunded' THEN 'Refunded' END AS status_label
+FROM db_rows
+"""
+
+NUMBER_TO_IPV4_SQL = """
+WITH n AS (SELECT row_id, client_ip, ((client_ip % 4294967296) + 4294967296) % 4294967296 AS v FROM db_rows)
+SELECT row_id, client_ip,
+  CASE WHEN client_ip IS NOT NULL THEN
+    CAST((v >> 24) & 255 AS VARCHAR) || '.' || CAST((v >> 16) & 255 AS VARCHAR) || '.' ||
+    CAST((v >> 8) & 255 AS VARCHAR) || '.' || CAST(v & 255 AS VARCHAR) END AS client_ip_text
+FROM n
+"""
+
+CASE_CHANGE_SQL = "SELECT row_id, lower(status) AS status FROM db_rows"
+
+CHARSET_TRIM_SQL = "SELECT row_id, rtrim(status, ' ' || chr(9)) AS status FROM db_rows"
+
+SUBSTRING_CUT_SQL = "SELECT row_id, table_name, substring(table_name, 8, 8) AS table_date FROM db_rows"
+
+DATED_TABLE_UNION_SQL = """
+SELECT row_id, table_name, created_at, updated_at, account, status, amount_cents, client_ip, note
+FROM db_rows WHERE table_name IN ('orders_20260303', 'orders_20260304', 'orders_20260305')
+"""
+
+SQL_TIME_SLICE_EXTRACT_SQL = """
+SELECT row_id, table_name, created_at, updated_at, account, status, amount_cents, client_ip, note,
+       date_trunc('hour', created_at) AS slice_start
+FROM db_rows
+WHERE created_at >= TIMESTAMPTZ '2026-02-28 00:00:00+00' AND created_at < TIMESTAMPTZ '2026-03-09 00:00:00+00'
+"""
+
+CURSOR_INCREMENTAL_EXTRACT_SQL = """
+SELECT row_id, table_name, created_at, updated_at, account, status, amount_cents, client_ip, note
+FROM db_rows WHERE updated_at > TIMESTAMPTZ '2026-03-05 00:00:00+00'
+"""
+
+SQL_KEY_RANGE_EXTRACT_SQL = """
+SELECT row_id, table_name, created_at, updated_at, account, status, amount_cents, client_ip, note
+FROM db_rows WHERE row_id > 0
+"""
+
+
 def dictionary_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = db_rows(spark, data_dir).select("row_id", "status")
     return map_replace(rows, "status", STATUS_LABELS, new="status_label")

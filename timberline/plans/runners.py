@@ -17,6 +17,39 @@ def reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(prepare(spark), data_dir, "runner_status").dropDuplicates(["agent", "runner", "stage", "ts"])
 
 
+# Reference SQL (DuckDB) for the runner jobs, with plain windows over each series.
+RUNNER_THROUGHPUT_TREND_SQL = """
+WITH r AS (SELECT DISTINCT agent, runner, ts, success FROM runner_status WHERE stage = 'reader'),
+p AS (SELECT *, lag(success) OVER w AS ps, lag(ts) OVER w AS pts FROM r
+      WINDOW w AS (PARTITION BY agent, runner ORDER BY ts)),
+s AS (SELECT *, (pts IS NOT NULL AND success >= ps) AS valid,
+        CASE WHEN pts IS NOT NULL AND success >= ps AND epoch_us(ts) > epoch_us(pts)
+             THEN trunc((success - ps) * 1000000.0 / (epoch_us(ts) - epoch_us(pts))) END AS speed FROM p),
+t AS (SELECT *, lag(speed) OVER (PARTITION BY agent, runner ORDER BY ts) AS prev_speed FROM s)
+SELECT agent, runner, ts, CAST(speed AS BIGINT) AS speed,
+  CASE WHEN coalesce(prev_speed, 0) <= speed - 1 THEN 'up' WHEN coalesce(prev_speed, 0) >= speed + 1 THEN 'down'
+       ELSE 'stable' END AS trend
+FROM t WHERE valid AND speed IS NOT NULL
+"""
+
+RUNNER_STAGE_TOTALS_SQL = """
+WITH r AS (SELECT DISTINCT ON (agent, runner, stage, ts) * FROM runner_status),
+p AS (SELECT *, lag(success) OVER w AS ps, lag(errors) OVER w AS pe, lead(success) OVER w AS ns,
+        lead(errors) OVER w AS ne, lead(ts) OVER w AS nts
+      FROM r WINDOW w AS (PARTITION BY agent, runner, stage ORDER BY ts)),
+f AS (SELECT *, (nts IS NULL OR ns < success OR ne < errors) AS last_of_run,
+        coalesce(success < ps OR errors < pe, false) AS restart FROM p)
+SELECT agent, runner, stage,
+  sum(success) FILTER (WHERE last_of_run) AS success_total,
+  sum(errors) FILTER (WHERE last_of_run) AS errors_total,
+  CASE WHEN stage = 'reader' THEN sum(bytes) FILTER (WHERE last_of_run) END AS bytes_total,
+  arg_max_null(last_error, ts) AS last_error,
+  count(*) AS reports,
+  count(*) FILTER (WHERE restart) AS restarts
+FROM f GROUP BY agent, runner, stage
+"""
+
+
 def runner_throughput_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole rows per second between reader reports of each runner, with up,
     down or stable against the previous speed of the same run."""

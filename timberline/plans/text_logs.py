@@ -302,6 +302,20 @@ def tode_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- containers
 
+# Container file names split in DuckDB, from the distinct files.
+K8S_PATH_TAGS_SQL = r"""
+WITH f AS (SELECT DISTINCT host, source FROM log_lines WHERE starts_with(source, '/var/log/containers/')),
+n AS (SELECT host, source, string_split(regexp_replace(regexp_extract(source, '[^/]*$'), '\.log(\.\d+)?$', ''), '_')
+        AS parts FROM f)
+SELECT host, source,
+  CASE WHEN len(parts) = 3 AND contains(parts[3], '-') THEN parts[1] END AS pod,
+  CASE WHEN len(parts) = 3 AND contains(parts[3], '-') THEN parts[2] END AS namespace,
+  CASE WHEN len(parts) = 3 AND contains(parts[3], '-') THEN regexp_extract(parts[3], '^(.*)-[^-]*$', 1) END AS container,
+  CASE WHEN len(parts) = 3 AND contains(parts[3], '-') THEN regexp_extract(parts[3], '[^-]*$') END AS container_id
+FROM n
+"""
+
+
 def k8s_path_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pod, namespace, container and id from container log file names."""
     lines = read_table(prepare(spark), data_dir, "log_lines")
