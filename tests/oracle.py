@@ -41,13 +41,37 @@ def rows_of(records, digits=10):
     return sorted((tuple(_norm(v, digits) for v in r) for r in records), key=repr)
 
 
-def assert_same(spark_df, data_dir: str, sql: str, digits: int = 10):
+def _key(row):
+    return tuple(v for v in row if not isinstance(v, float))
+
+
+def _close(a, b) -> bool:
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
+def assert_same(spark_df, data_dir: str, sql: str, digits: int = 15):
+    """Same rows in any order; floats equal to about nine significant digits."""
     cols, expected = duck(data_dir, sql)
     got = spark_df.select(*cols).collect()
     g, e = rows_of(got, digits), rows_of(expected, digits)
-    if g != e:
-        gs, es = set(g), set(e)
-        only_g = [r for r in g if r not in es][:5]
-        only_e = [r for r in e if r not in gs][:5]
+    pool: dict = {}
+    for row in e:
+        pool.setdefault(_key(row), []).append(row)
+    missing = []
+    for row in g:
+        cands = pool.get(_key(row), [])
+        hit = next((i for i, c in enumerate(cands) if _close(row, c)), None)
+        if hit is None:
+            missing.append(row)
+        else:
+            cands.pop(hit)
+    left = [r for rows in pool.values() for r in rows]
+    if missing or left or len(g) != len(e):
         raise AssertionError(
-            f"{len(g)} rows vs {len(e)} expected\nonly in spark: {only_g}\nonly in duckdb: {only_e}")
+            f"{len(g)} rows vs {len(e)} expected\nonly in spark: {missing[:5]}\nonly in duckdb: {left[:5]}")
