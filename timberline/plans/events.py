@@ -33,9 +33,10 @@ APP_EVENT_FIELDS = {
 
 
 def topic_messages(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
-    """One row per (partition, offset) of a topic."""
+    """One row per (partition, offset) of a topic; redelivered messages are
+    whole copies, so a hash ``distinct`` removes them."""
     msgs = read_table(prepare(spark), data_dir, "kafka_messages").filter(F.col("topic") == topic)
-    return msgs.dropDuplicates(["topic", "partition", "offset"])
+    return msgs.select("topic", "partition", "offset", "value", "msg_ts").distinct()
 
 
 def app_event_table(messages: DataFrame) -> DataFrame:
@@ -65,7 +66,8 @@ def app_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_pick(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep type, ctx.ip and amount (with their nesting) of each event."""
-    return fields.pick(app_events(spark, data_dir), ["type", "ctx.ip", "amount"], keep=RECORD)
+    picked = fields.pick(app_events(spark, data_dir), ["type", "ctx.ip", "amount"], keep=RECORD)
+    return picked.select(*RECORD, "type", "ctx", "amount")
 
 
 def field_discard(spark: SparkSession, data_dir: str) -> DataFrame:

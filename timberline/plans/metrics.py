@@ -18,11 +18,12 @@ USAGE_COLUMNS = [f"cpu_usage_{c}" for c in ["user", "system", "idle", "nice", "i
 
 
 def cpu_usage_from(samples: DataFrame) -> DataFrame:
-    """Usage percentages between consecutive distinct samples of each
+    """Usage percentages between consecutive distinct samples (repeats are
+    whole copies) of each
     (host, cpu): 100 * delta / delta total, where the total leaves out guest
     time (already inside user and nice). A first sample, a zero or negative
     total delta (counter restart) or a null counter gives no row."""
-    samples = samples.dropDuplicates(["host", "cpu", "ts"])
+    samples = samples.distinct()
     paired = neighbours(samples, ["host", "cpu"], "ts", COUNTERS, time_block("ts"))
 
     def total(prefix: str) -> Column:
@@ -151,7 +152,7 @@ def cpu_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(prepare(spark), data_dir, "metric_points").dropDuplicates(["host", "ts", "metric", "device"])
+    return read_table(prepare(spark), data_dir, "metric_points").distinct()
 
 
 def _pick(metric: str) -> Column:
@@ -274,7 +275,7 @@ def snmp_interface_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def probe_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each recorded HTTP check run stops at its first failing step and
     reports state, reason, failed step and time spent."""
-    steps = read_table(prepare(spark), data_dir, "probe_results").dropDuplicates(["run_id", "step"])
+    steps = read_table(prepare(spark), data_dir, "probe_results").distinct()
     wants_text = F.col("expect_text").isNotNull() & (F.col("expect_text") != "")
     reason = (F.when(F.col("status_code").isNull(), F.lit("no response"))
               .when(F.col("status_code") != F.col("expect_code"),

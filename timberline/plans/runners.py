@@ -14,7 +14,7 @@ SERIES = ["agent", "runner", "stage"]
 
 
 def reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(prepare(spark), data_dir, "runner_status").dropDuplicates(["agent", "runner", "stage", "ts"])
+    return read_table(prepare(spark), data_dir, "runner_status").distinct()
 
 
 # Reference SQL (DuckDB) for the runner jobs, with plain windows over each series.

@@ -27,9 +27,9 @@ KEYS = ["host", "source", "seq"]
 
 
 def _lines(spark: SparkSession, data_dir: str, suffix: str | None = None, prefix: str | None = None,
-           drop_blank: bool = True) -> DataFrame:
+           drop_blank: bool = True, columns: tuple[str, ...] = ("host", "source", "seq", "value")) -> DataFrame:
     lines = read_table(prepare(spark), data_dir, "log_lines")
-    return log_files(lines, suffix=suffix, prefix=prefix, drop_blank=drop_blank)
+    return log_files(lines, suffix=suffix, prefix=prefix, drop_blank=drop_blank, columns=columns)
 
 
 def _joined(c: str = "lines", sep: str = "\n") -> Column:
@@ -111,7 +111,7 @@ def _dash_null(c: Column) -> Column:
 def syslog_ingest(spark: SparkSession, data_dir: str, max_lines: int = 100) -> DataFrame:
     """RFC 3164 and RFC 5424 messages, detected per message, with continuation
     lines joined (at most ``max_lines`` lines per message)."""
-    lines = _lines(spark, data_dir, suffix="/var/log/messages")
+    lines = _lines(spark, data_dir, suffix="/var/log/messages", columns=("host", "source", "seq", "value", "read_at"))
     lines = lines.filter(F.col("source").isin("/var/log/messages", "/var/log/messages.1"))
     recs = assemble(lines, F.col("value").rlike(r"^<\d+>"), max_lines=max_lines, carry=("read_at",))
     first = F.col("lines")[0]

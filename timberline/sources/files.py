@@ -114,41 +114,34 @@ def expand_archives(files: DataFrame) -> DataFrame:
     return files.select("path", "content").mapInPandas(run, "path string, member string, text string, error string")
 
 
-AUDIT_FIELDS = {
-    "eventTime": ("$.eventTime", "timestamp"),
-    "eventName": ("$.eventName", "string"),
-    "eventSource": ("$.eventSource", "string"),
-    "awsRegion": ("$.awsRegion", "string"),
-    "sourceIPAddress": ("$.sourceIPAddress", "string"),
-    "userAgent": ("$.userAgent", "string"),
-    "user_type": ("$.userIdentity.type", "string"),
-    "principal_id": ("$.userIdentity.principalId", "string"),
-    "account_id": ("$.userIdentity.accountId", "string"),
-    "user_name": ("$.userIdentity.userName", "string"),
-    "errorCode": ("$.errorCode", "string"),
-    "eventID": ("$.eventID", "string"),
-}
+AUDIT_SCHEMA = ("Records array<struct<eventTime string, eventName string, eventSource string, awsRegion string, "
+                "sourceIPAddress string, userAgent string, userIdentity struct<type string, principalId string, "
+                "accountId string, userName string>, requestParameters string, errorCode string, eventID string>>")
 
 
 def audit_records(docs: DataFrame) -> DataFrame:
     """One row per element of each document's Records array (record_index from
-    0); a document without Records gives one row with index -1 and an error."""
-    from ..operators.json_records import member
-    doc = F.try_parse_json("text")
-    records = F.try_variant_get(doc, "$.Records", "array<variant>")
-    staged = docs.select("path", "member", "error", doc.alias("__doc"), records.alias("__recs"))
-    exploded = staged.select("path", "member", "error", "__doc",
+    0); a document without Records gives one row with index -1 and an error.
+    requestParameters keeps its JSON text, compact and in its own key order."""
+    is_doc = F.try_parse_json("text").isNotNull() & F.ltrim("text").startswith("{")
+    parsed = F.from_json("text", AUDIT_SCHEMA)
+    staged = docs.select("path", "member", "error", is_doc.alias("__ok"), parsed["Records"].alias("__recs"))
+    exploded = staged.select("path", "member", "error", "__ok",
                              F.posexplode_outer("__recs").alias("__pos", "__rec"))
     err = (F.when(F.col("error").isNotNull(), F.col("error"))
-           .when(F.col("__doc").isNull(), F.lit("undecodable content: not JSON"))
+           .when(~F.coalesce(F.col("__ok"), F.lit(False)), F.lit("undecodable content: not a JSON object"))
            .when(F.col("__rec").isNull(), F.lit("no Records")))
-    rec = F.col("__rec")
-    cols = [member(rec, p, t).alias(n) for n, (p, t) in AUDIT_FIELDS.items()]
-    params = F.try_variant_get(rec, "$.requestParameters", "variant")
-    cols.insert(10, F.when(params.isNotNull() & ~F.is_variant_null(params), F.to_json(params)).alias("requestParameters"))
-    return exploded.select("path", "member",
-                           F.when(rec.isNotNull(), F.col("__pos")).otherwise(F.lit(-1)).cast("int").alias("record_index"),
-                           *cols, err.alias("error"))
+    r = F.col("__rec")
+    return exploded.select(
+        "path", "member",
+        F.when(r.isNotNull(), F.col("__pos")).otherwise(F.lit(-1)).cast("int").alias("record_index"),
+        r["eventTime"].try_cast("timestamp").alias("eventTime"), r["eventName"].alias("eventName"),
+        r["eventSource"].alias("eventSource"), r["awsRegion"].alias("awsRegion"),
+        r["sourceIPAddress"].alias("sourceIPAddress"), r["userAgent"].alias("userAgent"),
+        r["userIdentity"]["type"].alias("user_type"), r["userIdentity"]["principalId"].alias("principal_id"),
+        r["userIdentity"]["accountId"].alias("account_id"), r["userIdentity"]["userName"].alias("user_name"),
+        r["requestParameters"].alias("requestParameters"), r["errorCode"].alias("errorCode"),
+        r["eventID"].alias("eventID"), err.alias("error"))
 
 
 # ---------------------------------------------------------------- payloads

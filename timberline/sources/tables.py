@@ -13,24 +13,35 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def distinct_lines(lines: DataFrame, keys: tuple[str, ...] = ("host", "source", "seq")) -> DataFrame:
-    """One row per line position: redelivered copies share (host, source, seq)."""
-    return lines.dropDuplicates(list(keys))
+LINE_COLUMNS = ("host", "source", "seq", "value")
+
+
+def distinct_lines(lines: DataFrame, keys: tuple[str, ...] = ("host", "source", "seq"),
+                   columns: tuple[str, ...] | None = LINE_COLUMNS) -> DataFrame:
+    """One row per line position: redelivered copies share (host, source, seq).
+
+    Redelivered rows are whole copies, so the de-duplication is a hash
+    ``distinct`` over the needed columns (map-side partial aggregation drops
+    local copies before the shuffle); ``columns`` None keeps every column.
+    """
+    if columns is not None:
+        lines = lines.select(*[c for c in columns if c in lines.columns])
+    return lines.distinct()
 
 
 def log_files(lines: DataFrame, suffix: str | None = None, prefix: str | None = None,
-              drop_blank: bool = True) -> DataFrame:
+              drop_blank: bool = True, columns: tuple[str, ...] = LINE_COLUMNS) -> DataFrame:
     """Lines of files whose path ends with ``suffix`` (a '.1' rotation allowed) or
     starts with ``prefix``, one row per (host, source, seq), blank lines dropped.
 
-    The path filter runs before the de-duplication shuffle, so only the chosen
-    files move.
+    The path filter and the column choice run before the de-duplication
+    shuffle, so only the chosen files and columns move.
     """
     if suffix is not None:
         lines = lines.filter(path_endswith("source", suffix))
     if prefix is not None:
         lines = lines.filter(F.col("source").startswith(prefix))
-    lines = distinct_lines(lines)
+    lines = distinct_lines(lines, columns=columns)
     if drop_blank:
         lines = lines.filter(~is_blank("value"))
     return lines
