@@ -20,7 +20,7 @@ from timberline.operators.json_records import structure_json
 from timberline.operators.multiline import assemble
 from timberline.operators.series import neighbours, running_count
 from timberline.operators.xml import expand_order_xml
-from timberline.plans.events import epoch_to_micros
+from timberline.operators.dates import epoch_to_micros
 
 K = ["source", "seq"]
 

@@ -236,3 +236,38 @@ def stable_record_id(*cols: str | Column) -> Column:
     fits = (p.between(0, 2047)) & (o.between(0, (1 << 40) - 1)) & (e.between(0, 4095))
     packed = (F.shiftleft(p.cast("bigint"), 52) + F.shiftleft(o.cast("bigint"), 12) + e.cast("bigint"))
     return F.when(fits, packed).otherwise(F.xxhash64(p, o, e))
+
+
+def conform(df: DataFrame, schema: list[dict], keep_rest: bool = False, id_cols: list[str] | None = None,
+            send_time: str | None = None) -> DataFrame:
+    """Fit records to a target schema.
+
+    Each entry is {"name", "type", "required", "default", "alias"}: the value
+    comes from ``alias`` (or ``name``), a value of the wrong type becomes null
+    (``try_cast``), and a required null takes the default. ``keep_rest`` keeps
+    the other columns; ``id_cols`` adds a stable 64-bit ``record_id`` of those
+    columns; ``send_time`` adds the send time.
+    """
+    spark_types = {"long": "bigint", "float": "double", "string": "string", "bool": "boolean",
+                   "date": "timestamp", "boolean": "boolean", "double": "double", "bigint": "bigint"}
+    cols, used = [], set()
+    for f in schema:
+        src = f.get("alias") or f["name"]
+        used.add(src)
+        dtype = spark_types.get(f.get("type", "string"), f.get("type", "string"))
+        if src in df.columns:
+            c = F.col(f"`{src}`")
+            c = c if df.schema[src].dataType.simpleString() == dtype else c.try_cast(dtype)
+        else:
+            c = F.lit(None).cast(dtype)
+        if f.get("required") and f.get("default") is not None:
+            c = F.coalesce(c, F.lit(f["default"]).cast(dtype))
+        cols.append(c.alias(f["name"]))
+    if keep_rest:
+        cols += [F.col(f"`{c}`") for c in df.columns if c not in used and c not in {f["name"] for f in schema}]
+    out = df.select(*cols, *[F.col(c) for c in (id_cols or []) if c not in used])
+    if id_cols:
+        out = out.withColumn("record_id", F.xxhash64(*[F.col(c) for c in id_cols]))
+    if send_time:
+        out = out.withColumn("send_time", F.to_timestamp(F.lit(send_time)))
+    return out

@@ -36,3 +36,10 @@ def split_rejects(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def good_rows(df: DataFrame) -> DataFrame:
     return df.filter(~F.col("rejected"))
+
+
+def structure_raw(df: DataFrame, keys: list[str], value_col: str = "value", now: str | None = None) -> DataFrame:
+    """Lines carried unparsed as ``raw``, with the ingest time ``now`` (the
+    current time when not given) as ``timestamp``."""
+    ts = F.to_timestamp(F.lit(now)) if now else F.current_timestamp()
+    return df.select(*keys, F.col(value_col).alias("raw"), ts.alias("timestamp"))

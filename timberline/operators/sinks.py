@@ -211,3 +211,76 @@ def number_batches(df: DataFrame, order: list[str], batch_size: int, partitions:
     out = local.join(F.broadcast(offsets.select("__pid", "__off")), "__pid")
     rn = F.col("__off") + F.col("__local")
     return out.withColumn("batch_no", F.floor(rn / batch_size).cast("int")).drop("__pid", "__local", "__off")
+
+
+def render_body(lines: list[str], protocol: str = "json_lines", header: str | None = None) -> bytes:
+    """A request body from rendered records: JSON lines, a JSON array, CSV
+    with an optional header, or raw lines."""
+    if protocol == "json_array":
+        text = "[" + ",".join(lines) + "]"
+    elif protocol == "csv" and header:
+        text = header + "\n" + "\n".join(lines) + "\n"
+    else:
+        text = "\n".join(lines) + "\n"
+    return text.encode("utf-8")
+
+
+class FolderTransport:
+    """Delivers each request body as a file in a folder (any filesystem
+    pyarrow can open), named by batch number, so a resent batch replaces its
+    own file."""
+
+    def __init__(self, root: str):
+        self.root = root
+
+    def __call__(self, url: str, batch_no: int, body: bytes, headers: dict[str, str]) -> int:
+        from pyarrow import fs
+        if "://" in self.root and not self.root.startswith("file:"):
+            filesystem, base = fs.FileSystem.from_uri(self.root)
+        else:
+            filesystem, base = fs.LocalFileSystem(), self.root.replace("file://", "").replace("file:", "")
+        filesystem.create_dir(base, recursive=True)
+        suffix = ".gz" if headers.get("Content-Encoding") == "gzip" else ""
+        with filesystem.open_output_stream(f"{base}/batch-{batch_no:08d}.jsonl{suffix}", compression=None) as out:
+            out.write(body)
+        return 200
+
+
+def http_transport(url: str, batch_no: int, body: bytes, headers: dict[str, str]) -> int:
+    """POST the body to the URL."""
+    import urllib.request
+    req = urllib.request.Request(url, data=body, headers=headers, method="POST")
+    with urllib.request.urlopen(req, timeout=30) as resp:
+        return resp.status
+
+
+def write_http(batched: DataFrame, url: str, line_col: str = "line", batch_col: str = "batch_no",
+               protocol: str = "json_lines", gzip_body: bool = True, transport=http_transport,
+               tries: int = 3) -> DataFrame:
+    """Send one request per batch (batches bounded by ``number_batches``) and
+    return (batch_no, rows, status). Bodies are built and sent inside the
+    tasks, one group per batch."""
+    import gzip as gz
+
+    import pandas as pd
+
+    def send(pdf: "pd.DataFrame") -> "pd.DataFrame":
+        batch_no = int(pdf[batch_col].iloc[0])
+        order = pdf.sort_values("__order") if "__order" in pdf else pdf
+        body = render_body(order[line_col].tolist(), protocol)
+        headers = {"Content-Type": "application/json" if protocol.startswith("json") else "text/plain"}
+        if gzip_body:
+            body = gz.compress(body)
+            headers["Content-Encoding"] = "gzip"
+        status, err = None, None
+        for _ in range(tries):
+            try:
+                status = int(transport(url, batch_no, body, headers))
+                if status < 500:
+                    break
+            except Exception as exc:
+                err = str(exc)
+        return pd.DataFrame({"batch_no": [batch_no], "rows": [len(pdf)], "status": [status], "error": [err]})
+
+    staged = batched.select(batch_col, line_col, F.monotonically_increasing_id().alias("__order"))
+    return staged.groupBy(batch_col).applyInPandas(send, "batch_no int, rows long, status int, error string")

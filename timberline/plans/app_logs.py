@@ -146,13 +146,28 @@ def search_bulk_export(spark: SparkSession, data_dir: str, now: str = "2026-03-0
     return docs.select(*RECORD_KEYS, "index", "document")
 
 
-def http_batch_export(spark: SparkSession, data_dir: str, batch_size: int = 500) -> DataFrame:
+def http_batch_export(spark: SparkSession, data_dir: str, batch_size: int = 500, url: str | None = None,
+                      out_dir: str | None = None) -> DataFrame:
     """Cut records, in key order, into numbered batches of ``batch_size`` and
-    render each batch as a gzipped JSON-lines request body."""
+    send each batch as one gzipped JSON-lines request.
+
+    With ``url`` the bodies are POSTed; otherwise each request body is
+    delivered as a file (one per batch) and the result is read back from the
+    delivered bodies, so it shows exactly what was sent.
+    """
     good = good_json_rows(spark, data_dir)
     batched = sinks.number_batches(good, RECORD_KEYS, batch_size)
     batched = batched.withColumn("line", sinks.json_of_fields(good))
-    return batched.select(*RECORD_KEYS, "batch_no", "line")
+    if url is not None:
+        sinks.write_http(batched, url).collect()
+        return batched.select(*RECORD_KEYS, "batch_no", "line")
+    out_dir = out_dir or work_dir(spark, "http_batch_export")
+    sinks.write_http(batched, "file", transport=sinks.FolderTransport(out_dir)).collect()
+    sent = spark.read.text(out_dir)
+    batch_no = F.regexp_extract(F.col("_metadata.file_path"), r"batch-(\d+)\.jsonl", 1).cast("int")
+    keys = F.from_json("value", "host string, source string, seq long, elem int")
+    return sent.select(keys.alias("k"), batch_no.alias("batch_no"), F.col("value").alias("line")).select(
+        "k.host", "k.source", "k.seq", "k.elem", "batch_no", "line")
 
 
 def dead_letter_delivery(spark: SparkSession, data_dir: str, failure_rate: float = 0.2,

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import fields
+from ..operators.dates import epoch_to_micros
 from ..operators.expand import expand_json
 from ..operators.json_records import structure_json
 from ..operators.schema import discover_schema
@@ -126,15 +127,6 @@ def xml_expand(spark: SparkSession, data_dir: str) -> DataFrame:
     return expand_order_xml(msgs, POSITION, "value")
 
 
-def epoch_to_micros(n: Column) -> Column:
-    """An integer time read as microseconds after padding or cutting its
-    decimal digits to 16 (seconds, milliseconds and nanoseconds all work)."""
-    digits = F.abs(n).cast("string")
-    fixed = F.when(F.length(digits) >= 16, F.substring(digits, 1, 16)).otherwise(F.rpad(digits, 16, "0"))
-    micros = fixed.cast("bigint")
-    return F.when(n < 0, -micros).otherwise(micros)
-
-
 def date_normalize(spark: SparkSession, data_dir: str, offset_hours: int = 0) -> DataFrame:
     """Normalise epoch-style integer ts in metric messages to RFC 3339."""
     msgs = topic_messages(spark, data_dir, "metrics-json")

@@ -164,8 +164,11 @@ def _json_values(text: str) -> tuple[list[str], str | None]:
         i = end
 
 
-def _split_payload(body: bytes, gz: bool) -> list[tuple[str | None, bool]]:
-    """(record, rejected) pairs of one payload."""
+def _split_payload(body: bytes, gz: bool, rule: str = "auto") -> list[tuple[str | None, bool]]:
+    """(record, rejected) pairs of one payload. ``rule`` is 'auto' (JSON
+    values when the body starts with '{', else lines), 'whole', 'line',
+    'json', or a regular expression that starts a record at a matching line."""
+    import re
     if gz:
         try:
             body = gzip.decompress(body)
@@ -174,7 +177,21 @@ def _split_payload(body: bytes, gz: bool) -> list[tuple[str | None, bool]]:
     text = body.decode("utf-8", errors="replace")
     if not text.strip():
         return []
-    if text.lstrip()[:1] == "{":
+    if rule == "whole":
+        return [(text, False)]
+    if rule not in ("auto", "line", "json"):
+        head = re.compile(rule)
+        recs: list[list[str]] = []
+        for line in text.split("\n"):
+            line = line.rstrip("\r")
+            if not line.strip():
+                continue
+            if head.search(line) or not recs:
+                recs.append([line])
+            else:
+                recs[-1].append(line)
+        return [("\n".join(r), False) for r in recs]
+    if rule == "json" or (rule == "auto" and text.lstrip()[:1] == "{"):
         values, rest = _json_values(text)
         out = [(v, False) for v in values]
         if rest:
@@ -183,7 +200,7 @@ def _split_payload(body: bytes, gz: bool) -> list[tuple[str | None, bool]]:
     return [(line.rstrip("\r"), False) for line in text.split("\n") if line.strip()]
 
 
-def split_payloads(payloads: DataFrame) -> DataFrame:
+def split_payloads(payloads: DataFrame, rule: str = "auto") -> DataFrame:
     """Records of landed socket and HTTP payloads: gzip bodies decompressed,
     JSON bodies cut into values, other bodies into non-blank lines. The source
     is the HTTP path, else the sender."""
@@ -196,7 +213,7 @@ def split_payloads(payloads: DataFrame) -> DataFrame:
             rows = []
             for pid, src, chan, at, enc, body in zip(pdf["payload_id"], pdf["source"], pdf["channel"],
                                                      pdf["received_at"], pdf["content_encoding"], pdf["body"]):
-                for idx, (rec, bad) in enumerate(_split_payload(bytes(body), enc == "gzip")):
+                for idx, (rec, bad) in enumerate(_split_payload(bytes(body), enc == "gzip", rule)):
                     rows.append((pid, idx, src, chan, at, rec, bad))
             yield pd.DataFrame(rows, columns=["payload_id", "record_index", "source", "channel", "received_at",
                                               "record", "rejected"])
