@@ -38,6 +38,74 @@ def json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_files(lines)
 
 
+# Reference SQL (DuckDB) for the typed JSON log table, with DuckDB's own JSON
+# functions: objects and arrays of objects give records, anything else is
+# rejected with its text.
+JSON_LOG_INGEST_SQL = r"""
+WITH lines AS (
+  SELECT DISTINCT ON (host, source, seq) host, source, seq, value FROM log_lines
+  WHERE (regexp_matches(source, '\.json(\.1)?$') OR starts_with(source, '/var/log/containers/'))
+    AND NOT regexp_matches(value, '^\s*$')
+), v AS (
+  SELECT *, CASE WHEN json_valid(value) THEN CAST(value AS JSON) END AS j FROM lines
+), r AS (
+  SELECT *, CASE
+      WHEN j IS NULL THEN NULL
+      WHEN json_type(j) = 'OBJECT' THEN [j]
+      WHEN json_type(j) = 'ARRAY' AND json_array_length(j) > 0
+           AND list_bool_and(list_transform(CAST(j AS JSON[]), lambda x: json_type(x) = 'OBJECT')) THEN CAST(j AS JSON[])
+    END AS recs FROM v
+), good AS (
+  SELECT host, source, seq, CAST(u.i - 1 AS INT) AS elem, u.rec FROM r,
+    LATERAL (SELECT unnest(recs) AS rec, generate_subscripts(recs, 1) AS i) u
+  WHERE recs IS NOT NULL
+)
+SELECT host, source, seq, elem,
+  try_cast(rec->>'$.time' AS TIMESTAMPTZ) AS time,
+  rec->>'$.level' AS level,
+  try_cast(rec->'$.trace_id' AS BIGINT) AS trace_id,
+  try_cast(rec->'$.user.id' AS BIGINT) AS user_id,
+  rec->>'$.user.name' AS user_name,
+  try_cast(rec->'$.latency_ms' AS DOUBLE) AS latency_ms,
+  coalesce(try_cast(rec->'$.tags' AS VARCHAR[]), []) AS tags,
+  rec->>'$.msg' AS msg,
+  rec->>'$.attrs' AS attrs,
+  false AS rejected, CAST(NULL AS VARCHAR) AS raw
+FROM good
+UNION ALL
+SELECT host, source, seq, 0, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, true, value
+FROM r WHERE recs IS NULL
+"""
+
+TIME_BUCKET_SQL = f"""
+WITH t AS ({JSON_LOG_INGEST_SQL})
+SELECT host, source, seq, elem, time,
+  make_timestamp(CAST(floor(epoch_us(time) / 300000000) AS BIGINT) * 300000000) AS bucket_5m,
+  make_timestamp(CAST(floor(epoch_us(time) / 86400000000) AS BIGINT) * 86400000000) AS bucket_day
+FROM t WHERE NOT rejected
+"""
+
+CONSTANT_LABEL_SQL = f"""
+WITH t AS ({JSON_LOG_INGEST_SQL})
+SELECT host, source, seq, elem, coalesce(level, 'info') AS level,
+  CASE WHEN level IS NOT NULL THEN 'the key level already exists' END AS label_error
+FROM t WHERE NOT rejected
+"""
+
+ARRAY_TO_COLUMNS_SQL = f"""
+WITH t AS ({JSON_LOG_INGEST_SQL})
+SELECT host, source, seq, elem, tags, tags[1] AS tags0, tags[2] AS tags1, tags[3] AS tags2
+FROM t WHERE NOT rejected
+"""
+
+ROUTED_FANOUT_SQL = f"""
+WITH t AS ({JSON_LOG_INGEST_SQL})
+SELECT host, source, seq, elem, level,
+  CASE WHEN level = 'error' THEN 'alerts' WHEN level = 'warn' THEN 'review' ELSE 'archive' END AS output
+FROM t WHERE NOT rejected
+"""
+
+
 def json_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed JSON log rows with rejected lines flagged; tags is [] when absent."""
     table = structure_json(json_lines(spark, data_dir), KEYS, APP_LOG_FIELDS)

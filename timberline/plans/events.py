@@ -33,6 +33,49 @@ APP_EVENT_FIELDS = {
 }
 
 
+# Reference SQL (DuckDB) for the typed app events, with DuckDB's JSON
+# functions; the streaming table and both totals follow from it.
+APP_EVENT_ROWS_SQL = r"""
+WITH m AS (SELECT DISTINCT topic, partition, "offset", value FROM kafka_messages WHERE topic = 'app-events'),
+v AS (SELECT *, CASE WHEN json_valid(value) THEN CAST(value AS JSON) END AS j FROM m),
+r AS (
+  SELECT *, CASE
+      WHEN j IS NULL THEN NULL
+      WHEN json_type(j) = 'OBJECT' THEN [j]
+      WHEN json_type(j) = 'ARRAY' AND json_array_length(j) > 0
+           AND list_bool_and(list_transform(CAST(j AS JSON[]), lambda x: json_type(x) = 'OBJECT')) THEN CAST(j AS JSON[])
+    END AS recs FROM v
+), good AS (
+  SELECT partition, "offset", CAST(u.i - 1 AS INT) AS elem, u.rec FROM r,
+    LATERAL (SELECT unnest(recs) AS rec, generate_subscripts(recs, 1) AS i) u
+  WHERE recs IS NOT NULL
+)
+SELECT partition, "offset", elem,
+  try_cast(rec->'$.event_id' AS BIGINT) AS event_id, rec->>'$.type' AS type,
+  try_cast(rec->'$.user_id' AS BIGINT) AS user_id, try_cast(rec->>'$.at' AS TIMESTAMPTZ) AS at,
+  try_cast(rec->'$.amount' AS DOUBLE) AS amount, rec->>'$.ctx.ua' AS ua, rec->>'$.ctx.ip' AS ip,
+  rec->>'$.ctx.path' AS path,
+  CAST(CASE WHEN json_type(rec->'$.items') = 'ARRAY' THEN json_array_length(rec->'$.items') ELSE 0 END AS INT)
+    AS item_count,
+  false AS rejected, CAST(NULL AS VARCHAR) AS raw
+FROM good
+UNION ALL
+SELECT partition, "offset", 0, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, true, value
+FROM r WHERE recs IS NULL
+"""
+
+RUNNING_TOTALS_SQL = f"""
+WITH e AS ({APP_EVENT_ROWS_SQL})
+SELECT type, count(*) AS events, coalesce(sum(amount), 0.0) AS amount_total FROM e WHERE NOT rejected GROUP BY type
+"""
+
+ACCUMULATE_TOTALS_SQL = f"""
+WITH e AS ({APP_EVENT_ROWS_SQL})
+SELECT user_id, type, count(*) AS events, coalesce(sum(amount), 0.0) AS amount FROM e WHERE NOT rejected
+GROUP BY user_id, type
+"""
+
+
 def topic_messages(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     """One row per (partition, offset) of a topic; redelivered messages are
     whole copies, so a hash ``distinct`` removes them."""
