@@ -368,3 +368,117 @@ def oversize_chunking(spark: SparkSession, data_dir: str, max_size: int = 2048)
     return pieces.select(*KEYS, F.posexplode("__pieces").alias("piece_index", "piece"),
                          F.size("__pieces").cast("int").alias("pieces")).select(
         *KEYS, F.col("piece_index").cast("int"), "pieces", "piece")
+
+
+# Reference SQL (DuckDB) for the text formats, written with DuckDB's own
+# regular expressions: a plain window over each file assigns lines to
+# multi-line records.
+_RECORDS = """
+h AS (SELECT *, regexp_matches(value, '{head}') AS is_head FROM lines),
+k AS (SELECT *, coalesce(max(CASE WHEN is_head THEN seq END) OVER (PARTITION BY host, source ORDER BY seq
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), min(seq) OVER (PARTITION BY host, source)) AS rec FROM h),
+g AS (SELECT host, source, rec AS seq, list(value ORDER BY seq) AS ls, bool_or(is_head AND seq = rec) AS head
+      FROM k GROUP BY host, source, rec),
+p AS (SELECT *, ls[1] AS first,
+        CASE WHEN len(ls) > 1 THEN chr(10) || array_to_string(ls[2:], chr(10)) ELSE '' END AS rest FROM g)
+"""
+
+SERVICE_LOG_INGEST_SQL = r"""
+WITH lines AS (SELECT DISTINCT ON (host, source, seq) host, source, seq, value FROM log_lines
+  WHERE starts_with(source, '/data/logs/') AND NOT regexp_matches(value, '^\s*$')),
+""" + _RECORDS.format(head=r"^[0-9]{4}/[0-9]{2}/[0-9]{2} ") + r""",
+q AS (SELECT *, regexp_extract(first,
+  '^([0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(?:[.][0-9]+)?) (?:\[([^]]*)\])?\[(DEBUG|INFO|WARN|WARNING|ERROR|FATAL|PANIC|TRACE)\](?:\[([^]]*)\])? ([^ ]+?:[0-9]+): ?(.*)$',
+  ['t', 'r', 'l', 'm', 'f', 'msg']) AS x FROM p),
+o AS (SELECT *, head AND x.t <> '' AS ok FROM q)
+SELECT host, source, seq,
+  CASE WHEN ok THEN x.t END AS time, CASE WHEN ok THEN nullif(x.r, '') END AS reqid,
+  CASE WHEN ok THEN x.l END AS level, CASE WHEN ok THEN nullif(x.m, '') END AS module,
+  CASE WHEN ok THEN x.f END AS file, CASE WHEN ok THEN x.msg || rest END AS log,
+  NOT ok AS rejected, CASE WHEN NOT ok THEN array_to_string(ls, chr(10)) END AS raw
+FROM o
+"""
+
+JAVA_MULTILINE_INGEST_SQL = r"""
+WITH lines AS (SELECT DISTINCT ON (host, source, seq) host, source, seq, value FROM log_lines
+  WHERE regexp_matches(source, '/logs/app[.]log([.]1)?$') AND NOT regexp_matches(value, '^\s*$')),
+""" + _RECORDS.format(head=r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3}") + r""",
+q AS (SELECT *, regexp_extract(first,
+  '^([0-9-]{10} [0-9:]{8},[0-9]{3}) +([^ ]+) +\[([^]]*)\] +([^ ]+) +- ?(.*)$', ['t', 'l', 'th', 'lg', 'm']) AS x
+  FROM p),
+o AS (SELECT *, head AND x.t <> '' AS ok FROM q)
+SELECT host, source, seq,
+  CASE WHEN ok THEN try_strptime(x.t || ' +0000', '%Y-%m-%d %H:%M:%S,%g %z') END AS ts,
+  CASE WHEN ok THEN trim(x.l) END AS level, CASE WHEN ok THEN x.th END AS thread,
+  CASE WHEN ok THEN x.lg END AS logger, CASE WHEN ok THEN x.m || rest END AS message,
+  CASE WHEN ok THEN CAST(len(ls) - 1 AS INT) END AS stack_lines,
+  NOT ok AS rejected, CASE WHEN NOT ok THEN array_to_string(ls, chr(10)) END AS raw
+FROM o
+"""
+
+REDIS_LOG_INGEST_SQL = r"""
+WITH lines AS (SELECT DISTINCT ON (host, source, seq) host, source, seq, value FROM log_lines
+  WHERE regexp_matches(source, 'redis-server[.]log([.]1)?$') AND NOT regexp_matches(value, '^\s*$')),
+x AS (SELECT *,
+  regexp_extract(value, '^([0-9]+):([A-Za-z]) ([0-9]{1,2} [A-Za-z]{3} [0-9:]{8}[.][0-9]{3}) ([^ ])(?: (.*))?$',
+                 ['pid', 'role', 't', 'lv', 'msg']) AS a,
+  regexp_extract(value, '^\[([0-9]+)\] ([0-9]{1,2} [A-Za-z]{3} [0-9:]{8}[.][0-9]{3}) ([^ ])(?: (.*))?$',
+                 ['pid', 't', 'lv', 'msg']) AS b FROM lines),
+y AS (SELECT *, a.pid <> '' AS fa, a.pid = '' AND b.pid <> '' AS fb FROM x)
+SELECT host, source, seq,
+  CASE WHEN fa THEN a.pid WHEN fb THEN b.pid END AS pid_redis,
+  CASE WHEN fa THEN regexp_replace(a.t, ' +', ' ', 'g') WHEN fb THEN regexp_replace(b.t, ' +', ' ', 'g') END
+    AS timestamp_redis,
+  CASE WHEN fa OR fb THEN CASE CASE WHEN fa THEN a.lv ELSE b.lv END
+    WHEN '.' THEN 'debug' WHEN '-' THEN 'verbose' WHEN '*' THEN 'notice' WHEN '#' THEN 'warning' ELSE 'unknown' END
+  END AS loglevel_redis,
+  CASE WHEN fa THEN CASE a.role WHEN 'X' THEN 'sentinel' WHEN 'C' THEN 'RDB/AOF writing child'
+    WHEN 'S' THEN 'slave' WHEN 'M' THEN 'master' ELSE 'unknown' END END AS role_redis,
+  CASE WHEN fa THEN a.msg WHEN fb THEN b.msg END AS message_redis,
+  NOT (fa OR fb) AS rejected, CASE WHEN NOT (fa OR fb) THEN value END AS raw
+FROM y
+"""
+
+TODE_LOG_INGEST_SQL = r"""
+WITH lines AS (SELECT DISTINCT ON (host, source, seq) host, source, seq, value FROM log_lines
+  WHERE starts_with(source, '/home/tode/logs/') AND NOT regexp_matches(value, '^\s*$')),
+a AS (SELECT *, regexp_extract(value, '^[^][]*\[([^]]*)\](.+)$', ['t', 'rest']) AS x FROM lines),
+b AS (SELECT *, string_split(x.rest, ':') AS parts FROM a),
+c AS (SELECT *, CASE WHEN len(parts) >= 5 THEN array_to_string(parts[5:], ':') END AS last FROM b),
+d AS (SELECT *, regexp_extract(last, '^[^][]*\[([^]]*)\](.*)$', ['inside', 'after']) AS y,
+        x.t <> '' AND len(parts) >= 5 AND regexp_matches(last, '^[^][]*\[[^]]*\]') AS ok FROM c)
+SELECT host, source, seq,
+  CASE WHEN ok THEN x.t END AS timestamp_tode, CASE WHEN ok THEN parts[1] END AS level_tode,
+  CASE WHEN ok THEN parts[2] END AS host_tode, CASE WHEN ok THEN parts[3] END AS server_tode,
+  CASE WHEN ok THEN parts[4] END AS pid_tode,
+  CASE WHEN ok THEN CASE WHEN contains(y.inside, ':') THEN split_part(y.inside, ':', 1) ELSE 'unknown' END END
+    AS source_tode,
+  CASE WHEN ok THEN CASE WHEN contains(y.inside, ':') THEN substr(y.inside, strpos(y.inside, ':') + 1)
+    ELSE 'unknown' END END AS line_tode,
+  CASE WHEN ok THEN coalesce(nullif(trim(CASE WHEN contains(y.after, ':')
+    THEN substr(y.after, strpos(y.after, ':') + 1) END), ''), 'unknown') END AS message_tode,
+  NOT ok AS rejected, CASE WHEN NOT ok THEN value END AS raw
+FROM d
+"""
+
+KAFKA_REST_LOG_INGEST_SQL = r"""
+WITH lines AS (SELECT DISTINCT ON (host, source, seq) host, source, seq, value FROM log_lines
+  WHERE regexp_matches(source, 'kafka-rest/rest[.]log([.]1)?$') AND NOT regexp_matches(value, '^\s*$')),
+t AS (SELECT *, string_split(value, ' ') AS tok FROM lines),
+u AS (SELECT *, len(tok) AS n, tok[3] AS lvl,
+        epoch_ms(try_strptime(trim(tok[1] || ' ' || tok[2], '[]') || ' +0000', '%Y-%m-%d %H:%M:%S,%g %z')) AS lt
+      FROM t),
+v AS (SELECT *, lvl = 'INFO' AND n = 16 AS info FROM u WHERE n < 3 OR (lvl = 'INFO' AND n = 16) OR lvl IN ('WARN', 'ERROR'))
+SELECT host, source, seq,
+  CASE WHEN n >= 3 AND info THEN tok[4] END AS source_ip,
+  CASE WHEN n >= 3 AND info THEN ltrim(tok[9], '"') END AS method,
+  CASE WHEN n >= 3 AND info THEN coalesce(string_split(tok[10], '/')[3], '') END AS topic,
+  CASE WHEN n >= 3 AND info THEN coalesce(try_cast(tok[12] AS INT), 0) END AS code,
+  CASE WHEN n >= 3 AND info THEN coalesce(try_cast(tok[13] AS INT), 0) END AS resp_len,
+  CASE WHEN n >= 3 AND info THEN coalesce(try_cast(tok[15] AS INT), 0) END AS duration,
+  CASE WHEN n >= 3 THEN lt END AS log_time,
+  CASE WHEN n >= 3 AND lvl = 'WARN' THEN 1 END AS warn,
+  CASE WHEN n >= 3 AND lvl = 'ERROR' THEN 1 END AS error,
+  n < 3 AS rejected, CASE WHEN n < 3 THEN value END AS raw
+FROM v
+"""
