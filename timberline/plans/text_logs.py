@@ -482,3 +482,71 @@ SELECT host, source, seq,
   n < 3 AS rejected, CASE WHEN n < 3 THEN value END AS raw
 FROM v
 """
+
+SYSLOG_INGEST_SQL = r"""
+WITH lines AS (SELECT DISTINCT ON (host, source, seq) host, source, seq, value, read_at FROM log_lines
+  WHERE source IN ('/var/log/messages', '/var/log/messages.1') AND NOT regexp_matches(value, '^\s*$')),
+h AS (SELECT *, regexp_matches(value, '^<[0-9]+>') AS is_head FROM lines),
+k AS (SELECT *, coalesce(max(CASE WHEN is_head THEN seq END) OVER (PARTITION BY host, source ORDER BY seq
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), min(seq) OVER (PARTITION BY host, source)) AS rec FROM h),
+c AS (SELECT *, (row_number() OVER (PARTITION BY host, source, rec ORDER BY seq) - 1) // 100 AS piece FROM k),
+g AS (SELECT host, source, min(seq) AS seq, list(value ORDER BY seq) AS ls, arg_min(read_at, seq) AS first_read,
+        bool_or(is_head AND seq = rec) AND piece = 0 AS head FROM c GROUP BY host, source, rec, piece),
+p AS (SELECT *, ls[1] AS first,
+        CASE WHEN len(ls) > 1 THEN chr(10) || array_to_string(ls[2:], chr(10)) ELSE '' END AS rest FROM g),
+q AS (SELECT *,
+  regexp_extract(first,
+    '^<([0-9]{1,3})>1 ([^ ]+) ([^ ]+) ([^ ]+) ([^ ]+) ([^ ]+) (-|(?:\[(?:[^]"\\]|\\.|"(?:[^"\\]|\\.)*")*\])+)(?: (.*))?$',
+    ['pri', 'ts', 'hn', 'app', 'pid', 'mid', 'sd', 'msg']) AS a,
+  regexp_extract(first,
+    '^<([0-9]{1,3})>([A-Z][a-z]{2}) +([0-9]{1,2}) ([0-9]{2}:[0-9]{2}:[0-9]{2}) ([^ ]+) ([^:[ \t]+)(?:\[([^]]*)\])?: ?(.*)$',
+    ['pri', 'mon', 'day', 'tm', 'hn', 'app', 'pid', 'msg']) AS b
+  FROM p),
+r AS (SELECT *, a.pri <> '' AS f5, a.pri = '' AND NOT regexp_matches(first, '^<[0-9]{1,3}>1 ') AND b.pri <> '' AS f3,
+        try_cast(CASE WHEN a.pri <> '' THEN a.pri ELSE b.pri END AS INT) AS prio FROM q),
+o AS (SELECT *, head AND (f5 OR f3) AND prio <= 191 AS ok FROM r)
+SELECT host, source, seq,
+  CASE WHEN ok THEN prio END AS priority, CASE WHEN ok THEN prio // 8 END AS facility,
+  CASE WHEN ok THEN prio % 8 END AS severity,
+  CASE WHEN ok THEN CASE WHEN f5 THEN CASE WHEN a.ts <> '-' THEN try_cast(a.ts AS TIMESTAMPTZ) END
+    ELSE try_strptime(CAST(year(first_read AT TIME ZONE 'UTC') AS VARCHAR) || ' ' || b.mon || ' ' || lpad(b.day, 2, '0')
+                      || ' ' || b.tm || ' +0000', '%Y %b %d %H:%M:%S %z') END END AS timestamp,
+  CASE WHEN ok THEN CASE WHEN f5 THEN nullif(nullif(a.hn, '-'), '') ELSE b.hn END END AS hostname,
+  CASE WHEN ok THEN CASE WHEN f5 THEN nullif(nullif(a.app, '-'), '') ELSE b.app END END AS app_name,
+  CASE WHEN ok THEN CASE WHEN f5 THEN nullif(nullif(a.pid, '-'), '') ELSE nullif(b.pid, '') END END AS proc_id,
+  CASE WHEN ok AND f5 THEN nullif(nullif(a.mid, '-'), '') END AS msg_id,
+  CASE WHEN ok AND f5 THEN nullif(nullif(a.sd, '-'), '') END AS structured_data,
+  CASE WHEN ok THEN CASE WHEN f5 THEN a.msg ELSE b.msg END || rest END AS message,
+  NOT ok AS rejected, CASE WHEN NOT ok THEN array_to_string(ls, chr(10)) END AS raw
+FROM o
+"""
+
+LOGFMT_INGEST_SQL = r"""
+WITH lines AS (SELECT DISTINCT ON (host, source, seq) host, source, seq, value FROM log_lines
+  WHERE regexp_matches(source, '[.]logfmt([.]1)?$') AND NOT regexp_matches(value, '^\s*$')),
+kv AS (SELECT *,
+  regexp_extract_all(value, '([^ \t\n\r\f="]+)=("(?:[^"\\]|\\.)*"|[^ \t\n\r\f"]*)', 1) AS ks,
+  regexp_extract_all(value, '([^ \t\n\r\f="]+)=("(?:[^"\\]|\\.)*"|[^ \t\n\r\f"]*)', 2) AS vs FROM lines),
+pairs AS (SELECT *, list_filter(list_zip(ks, list_transform(vs, lambda v:
+    CASE WHEN len(v) >= 2 AND starts_with(v, '"') AND ends_with(v, '"')
+         THEN replace(replace(v[2:-2], '\"', '"'), '\\', '\') ELSE v END)), lambda p: p[2] <> '') AS kvs FROM kv),
+last AS (SELECT *,
+  list_filter(kvs, lambda p: p[1] = 'ts')[-1][2] AS ts_t, list_filter(kvs, lambda p: p[1] = 'level')[-1][2] AS level_t,
+  list_filter(kvs, lambda p: p[1] = 'msg')[-1][2] AS msg_t, list_filter(kvs, lambda p: p[1] = 'took')[-1][2] AS took_t,
+  list_filter(kvs, lambda p: p[1] = 'ok')[-1][2] AS ok_t, list_filter(kvs, lambda p: p[1] = 'user_id')[-1][2] AS uid_t
+  FROM pairs),
+typed AS (SELECT *,
+  '^[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity|nan))$' AS num_re,
+  ['1', 't', 'T', 'TRUE', 'true', 'True', '0', 'f', 'F', 'FALSE', 'false', 'False'] AS bools FROM last)
+SELECT host, source, seq,
+  CASE WHEN len(kvs) > 0 AND NOT regexp_matches(ts_t, num_re) AND NOT list_contains(bools, ts_t) THEN ts_t END AS ts,
+  CASE WHEN len(kvs) > 0 AND NOT regexp_matches(level_t, num_re) AND NOT list_contains(bools, level_t) THEN level_t END
+    AS level,
+  CASE WHEN len(kvs) > 0 AND NOT regexp_matches(msg_t, num_re) AND NOT list_contains(bools, msg_t) THEN msg_t END AS msg,
+  CASE WHEN len(kvs) > 0 AND regexp_matches(took_t, num_re) THEN try_cast(took_t AS DOUBLE) END AS took,
+  CASE WHEN len(kvs) > 0 AND NOT regexp_matches(ok_t, num_re) AND list_contains(bools, ok_t)
+       THEN ok_t IN ('1', 't', 'T', 'TRUE', 'true', 'True') END AS ok,
+  CASE WHEN len(kvs) > 0 AND regexp_matches(uid_t, num_re) THEN try_cast(uid_t AS DOUBLE) END AS user_id,
+  len(kvs) = 0 AS rejected, CASE WHEN len(kvs) = 0 THEN value END AS raw
+FROM typed
+"""
