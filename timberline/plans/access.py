@@ -295,3 +295,17 @@ def enriched_access_table(spark: SparkSession, data_dir: str) -> DataFrame:
     out = enrich_user_agent(located, "http_user_agent", rules, parts=parts)
     return out.select(*KEYS, "time_local", "method", "path", "status", "body_bytes_sent", "country", "region",
                       "city", "isp", "ua_family", "ua_major", "os_family", "device_family")
+
+
+LITERAL_SPLIT_SQL = f"""
+WITH acc AS ({NGINX_ACCESS_SQL})
+SELECT host, source, seq, request, string_split(request, ' ') AS request_parts FROM acc WHERE NOT rejected
+"""
+
+FIELD_PATTERN_FILTER_SQL = f"""
+WITH acc AS ({NGINX_ACCESS_SQL})
+SELECT host, source, seq, request, http_user_agent, status FROM acc
+WHERE NOT rejected
+  AND NOT (coalesce(regexp_matches(http_user_agent, 'bot|crawler|HealthCheck'), false)
+           OR coalesce(regexp_matches(request, 'bot|crawler|HealthCheck'), false))
+"""

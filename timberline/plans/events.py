@@ -190,3 +190,31 @@ def kafka_raw_relay(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out_dir = out_dir or work_dir(spark, "kafka_raw_relay")
     rendered.select("folder", "line").write.mode("overwrite").partitionBy("folder").text(out_dir)
     return rendered
+
+
+JSON_EXPAND_SQL = r"""
+WITH m AS (SELECT DISTINCT partition, "offset", value FROM kafka_messages WHERE topic = 'audit-trail'),
+j AS (SELECT *, CASE WHEN json_valid(value) THEN CAST(value AS JSON) END AS doc FROM m),
+v AS (SELECT *, regexp_matches(value, '^\s*$') AS blank, coalesce(json_type(doc) = 'OBJECT', false) AS obj FROM j)
+SELECT partition, "offset",
+  CASE WHEN obj THEN doc->>'$.actor' END AS actor,
+  CASE WHEN obj THEN doc->>'$.action' END AS action,
+  CASE WHEN obj THEN doc->>'$.object.kind' END AS object_kind,
+  CASE WHEN obj THEN doc->>'$.object.name' END AS object_name,
+  CASE WHEN obj THEN doc->>'$.at' END AS at,
+  CASE WHEN NOT blank AND NOT obj THEN 'invalid json' END AS error
+FROM v
+"""
+
+DATE_NORMALIZE_SQL = r"""
+WITH m AS (SELECT DISTINCT partition, "offset", value FROM kafka_messages WHERE topic = 'metrics-json'),
+j AS (SELECT *, CASE WHEN json_valid(value) THEN CAST(value AS JSON) END AS doc FROM m),
+v AS (SELECT partition, "offset", try_cast(doc->'$.ts' AS BIGINT) AS ts_raw FROM j
+      WHERE coalesce(json_type(doc) = 'OBJECT', false)),
+u AS (SELECT *, CAST(abs(ts_raw) AS VARCHAR) AS d FROM v),
+w AS (SELECT *, CAST(CASE WHEN length(d) >= 16 THEN left(d, 16) ELSE rpad(d, 16, '0') END AS BIGINT)
+        * CASE WHEN ts_raw < 0 THEN -1 ELSE 1 END AS us FROM u)
+SELECT partition, "offset", ts_raw, make_timestamp(us) AS ts_instant,
+  strftime(make_timestamp(us), '%Y-%m-%dT%H:%M:%SZ') AS ts_rfc3339
+FROM w
+"""

@@ -190,6 +190,17 @@ TCP_STATES = ["established", "syn_sent", "syn_recv", "fin_wait1", "fin_wait2", "
 NETSTAT_METRICS = [f"netstat_tcp_{s}" for s in TCP_STATES] + ["netstat_udp_socket"]
 
 
+CONNECTION_STATES_SQL = """
+WITH m AS (SELECT DISTINCT host, ts, metric, device, value FROM metric_points WHERE starts_with(metric, 'netstat_'))
+SELECT host, ts,
+""" + ",\n".join(f"  CAST(trunc(max(value) FILTER (WHERE metric = '{m}')) AS BIGINT) AS {m}"
+                  for m in [f"netstat_tcp_{s}" for s in ["established", "syn_sent", "syn_recv", "fin_wait1",
+                                                         "fin_wait2", "time_wait", "close", "close_wait", "last_ack",
+                                                         "listen", "closing", "none"]] + ["netstat_udp_socket"]) + """
+FROM m GROUP BY host, ts
+"""
+
+
 def connection_states(spark: SparkSession, data_dir: str) -> DataFrame:
     pts = _points(spark, data_dir).filter(F.col("metric").startswith("netstat_"))
     return pts.groupBy("host", "ts").agg(*[_pick(m).cast("bigint").alias(m) for m in NETSTAT_METRICS])
