@@ -147,7 +147,10 @@ def failing_paths_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     (hour, path) with the sum of body bytes. The aggregation is partial on the
     map side, so only one small row per (task, hour, path) is shuffled.
     """
-    good = good_access_rows(spark, data_dir).filter(F.col("status").between(500, 599))
+    # One reference to the parsed status: the filter is pushed below the
+    # de-duplication shuffle (only server errors move), and each reference
+    # there re-runs the parse, so a single comparison keeps it to one.
+    good = good_access_rows(spark, data_dir).filter(F.floor(F.col("status") / 100) == 5)
     return (good
             .select(utc_floor("time_local", 3600).alias("hour"),
                     request_path().alias("path"),
