@@ -284,3 +284,30 @@ def write_http(batched: DataFrame, url: str, line_col: str = "line", batch_col:
 
     staged = batched.select(batch_col, line_col, F.monotonically_increasing_id().alias("__order"))
     return staged.groupBy(batch_col).applyInPandas(send, "batch_no int, rows long, status int, error string")
+
+
+def write_rendered(rendered: DataFrame, text_col: str, out_dir: str, partition_by: str | None = None,
+                   max_records: int | None = None, max_bytes: int | None = None) -> DataFrame:
+    """Write rendered rows once and export their text from that copy.
+
+    The rows (keys and rendered text) are written as a Parquet manifest beside
+    the export, the text files are written from the manifest, and the manifest
+    is returned, so the rendering runs once and the result shows exactly what
+    was exported. ``max_bytes`` bounds file size: the record count per file is
+    set from the longest line.
+    """
+    spark = rendered.sparkSession
+    manifest = out_dir.rstrip("/") + "-rows"
+    rendered.write.mode("overwrite").parquet(manifest)
+    rows = spark.read.parquet(manifest)
+    if max_bytes:
+        longest = int(rows.agg(F.coalesce(F.max(F.octet_length(text_col)), F.lit(1))).first()[0])
+        max_records = max(1, max_bytes // (longest + 1))
+    cols = [text_col] + ([partition_by] if partition_by else [])
+    writer = rows.select(*cols).write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    if max_records:
+        writer = writer.option("maxRecordsPerFile", max_records)
+    writer.text(out_dir)
+    return rows

@@ -192,11 +192,12 @@ CSV_FIELDS = ["level", "user_id", "msg", "tags"]
 
 def csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                max_bytes: int = 10 * 1024 * 1024) -> DataFrame:
+    """Chosen fields as comma-separated lines in files of at most
+    ``max_bytes``; returns each record's line as exported."""
     good = good_json_rows(spark, data_dir)
     rendered = good.select(*RECORD_KEYS, sinks.csv_line(good, CSV_FIELDS, ",").alias("line"))
     out_dir = out_dir or work_dir(spark, "csv_export")
-    sinks.write_lines_bounded(rendered.select("line"), out_dir, max_bytes)
-    return rendered
+    return sinks.write_rendered(rendered, "line", out_dir, max_bytes=max_bytes)
 
 
 def kafka_publish(spark: SparkSession, data_dir: str) -> DataFrame:

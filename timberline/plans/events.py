@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import fields
+from ..operators import fields, sinks
 from ..operators.dates import epoch_to_micros
 from ..operators.expand import expand_json
 from ..operators.json_records import structure_json
@@ -188,8 +188,7 @@ def kafka_raw_relay(spark: SparkSession, data_dir: str, out_dir: str | None = No
     rendered = msgs.select(*POSITION, F.date_format("msg_ts", "yyyy/MM/dd/HH").alias("folder"),
                            F.col("value").alias("line"))
     out_dir = out_dir or work_dir(spark, "kafka_raw_relay")
-    rendered.select("folder", "line").write.mode("overwrite").partitionBy("folder").text(out_dir)
-    return rendered
+    return sinks.write_rendered(rendered, "line", out_dir, partition_by="folder")
 
 
 JSON_EXPAND_SQL = r"""

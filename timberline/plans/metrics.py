@@ -313,6 +313,7 @@ def _escape_tag(c: Column) -> Column:
 def line_protocol_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """CPU usage rows as line-protocol points: 'cpu,cpu=..,host=.. f=v,...
     <ns>' with tags and fields sorted by key."""
+    from ..operators import sinks
     from ..operators.sinks import plain_text
     usage = cpu_usage(spark, data_dir)
     usage = usage.select("host", "cpu", "ts", *[F.col(f).cast("string").alias(f) for f in USAGE_COLUMNS])
@@ -328,5 +329,4 @@ def line_protocol_export(spark: SparkSession, data_dir: str, out_dir: str | None
     rendered = usage.select("host", "cpu", "ts", F.when(F.size(field_parts) > 0, line).alias("line")) \
                     .filter(F.col("line").isNotNull())
     out_dir = out_dir or work_dir(spark, "line_protocol_export")
-    rendered.select("line").write.mode("overwrite").text(out_dir)
-    return rendered
+    return sinks.write_rendered(rendered, "line", out_dir)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..operators import strings
 from ..operators.enrich import map_replace
 from ..operators.ipv4 import number_to_ipv4
+from ..operators.sinks import write_rendered
 from ..operators.sql_sinks import insert_statement
 from ..session import prepare, work_dir
 from ..sources import incremental
@@ -126,8 +127,7 @@ def sql_dump_export(spark: SparkSession, data_dir: str, table: str = "orders_exp
     rows = db_rows(spark, data_dir)
     rendered = rows.select("row_id", insert_statement(rows, table).alias("statement"))
     out_dir = out_dir or work_dir(spark, "sql_dump_export")
-    rendered.select("statement").write.mode("overwrite").text(out_dir)
-    return rendered
+    return write_rendered(rendered, "statement", out_dir)
 
 
 def sql_key_range_extract(spark: SparkSession, data_dir: str, cursor: int = 0, batch: int = 100,
