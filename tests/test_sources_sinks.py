@@ -82,3 +82,26 @@ def test_conform(spark):
                          id_cols=["partition", "offset", "elem"], send_time="2026-03-09T00:00:00Z").collect()
     assert [(r["event_id"], r["type"], r["user"]) for r in out] == [(0, "x", 7), (5, "unknown", None)]
     assert out[0]["record_id"] != out[1]["record_id"]
+
+
+def test_service_head_orders(spark):
+    from timberline.operators.service_logs import parse_head
+    df = spark.createDataFrame([("2024/01/02 03:04:05.000006 [r-17][WARN] api/cart.go:88: retry",),
+                                ("2024/01/02 03:04:05 [ERROR][cart] a.go:1: boom",),
+                                ("app 2024/01/02 03:04:05 [INFO] b.go:2: ok",), ("not a head",)], "v string")
+    cols = parse_head("v")
+    out = df.select(*[c.alias(n) for n, c in cols.items()]).collect()
+    assert (out[0]["reqid"], out[0]["level"], out[0]["file"], out[0]["message"]) == ("r-17", "WARN", "api/cart.go:88",
+                                                                                   "retry")
+    assert (out[1]["reqid"], out[1]["module"]) == (None, "cart") and not out[3]["__ok"]
+    pre = df.select(*[c.alias(n) for n, c in parse_head("v", prefix="app").items()]).collect()
+    assert pre[2]["__ok"] and pre[2]["message"] == "ok" and not pre[0]["__ok"]
+
+
+def test_line_protocol_rendering(spark):
+    df = spark.createDataFrame([("h 1", "c,0", dt.datetime(2024, 1, 2, 3, 4, 5), 0.5, 7, "x\"y"),
+                                ("h", None, dt.datetime(2024, 1, 2, 3, 4, 5), None, None, None)],
+                               "host string, cpu string, ts timestamp, u double, n long, s string")
+    lines = [r[0] for r in df.select(sinks.line_protocol(df, "cpu", ["host", "cpu"], ["u", "n", "s"], "ts")).collect()]
+    assert lines[0] == 'cpu,cpu=c\\,0,host=h\\ 1 n=7i,s="x\\"y",u=0.5 1704164645000000000'
+    assert lines[1] is None

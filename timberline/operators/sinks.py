@@ -311,3 +311,42 @@ def write_rendered(rendered: DataFrame, text_col: str, out_dir: str, partition_b
         writer = writer.option("maxRecordsPerFile", max_records)
     writer.text(out_dir)
     return rows
+
+
+def _escape_tag(c: Column) -> Column:
+    return F.regexp_replace(c, r"([, =])", r"\\$1")
+
+
+def line_protocol(df: DataFrame, measurement: str, tags: list[str], fields: list[str], ts: str,
+                  precision: str = "ns") -> Column:
+    """A line-protocol point per row: measurement, sorted escaped tags, sorted
+    fields (integers with 'i', text quoted, floats as plain decimals) and the
+    time in the given precision; null when the row has no field."""
+    scale = {"ns": 1000, "us": 1, "ms": None, "s": None}[precision]
+    tag_txt = F.concat(*[F.when(F.col(t).isNotNull() & (F.col(t).cast("string") != ""),
+                                F.concat(F.lit(","), F.lit(t), F.lit("="), _escape_tag(F.col(t).cast("string"))))
+                         .otherwise(F.lit("")) for t in sorted(tags)])
+    parts = []
+    for f in sorted(fields):
+        dtype = df.schema[f].dataType
+        c = F.col(f"`{f}`")
+        if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType)):
+            v = F.concat(c.cast("string"), F.lit("i"))
+        elif isinstance(dtype, (T.DoubleType, T.FloatType)):
+            v = plain_number(c.cast("double"))
+        elif isinstance(dtype, T.BooleanType):
+            v = F.when(c, F.lit("true")).otherwise(F.lit("false"))
+        else:
+            v = F.concat(F.lit('"'), F.regexp_replace(c.cast("string"), r'(["\\])', r"\\$1"), F.lit('"'))
+        parts.append(F.when(c.isNotNull(), F.concat(F.lit(f + "="), v)))
+    field_parts = F.array_compact(F.array(*parts))
+    micros = F.unix_micros(F.col(ts))
+    if precision == "ms":
+        stamp = F.floor(micros / 1000)
+    elif precision == "s":
+        stamp = F.floor(micros / 1_000_000)
+    else:
+        stamp = micros * F.lit(scale)
+    line = F.concat(F.lit(measurement), tag_txt, F.lit(" "), F.array_join(field_parts, ","), F.lit(" "),
+                    stamp.cast("bigint").cast("string"))
+    return F.when(F.size(field_parts) > 0, line)

@@ -110,3 +110,17 @@ def load_cursor(spark: SparkSession, path: str, default=None):
     if not rows:
         return default
     return json.loads(rows[0][0])["cursor"]
+
+
+def read_dated_tables(spark: SparkSession, pattern: str, as_of: dt.date, history: int, read) -> DataFrame | None:
+    """Union (by column name, missing columns null) of the tables the date
+    pattern names for as_of and the ``history`` days before it. ``read`` maps
+    a name to a DataFrame, or None when that table does not exist (for
+    example ``spark.read.table`` behind a catalog check, or a JDBC read)."""
+    frames = [f for f in (read(name) for name in dated_names(pattern, as_of, history)) if f is not None]
+    if not frames:
+        return None
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
