@@ -550,3 +550,73 @@ SELECT host, source, seq,
   len(kvs) = 0 AS rejected, CASE WHEN len(kvs) = 0 THEN value END AS raw
 FROM typed
 """
+
+SLOW_QUERY_INGEST_SQL = r"""
+WITH lines AS (SELECT DISTINCT ON (host, source, seq) host, source, seq, value FROM log_lines
+  WHERE regexp_matches(source, 'slow[.]log([.]1)?$') AND NOT regexp_matches(value, '^\s*$')),
+h AS (SELECT *, starts_with(value, '# Time:') AS is_head FROM lines),
+k AS (SELECT *, coalesce(max(CASE WHEN is_head THEN seq END) OVER (PARTITION BY host, source ORDER BY seq
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), min(seq) OVER (PARTITION BY host, source)) AS rec FROM h),
+g AS (SELECT host, source, rec AS seq, list(value ORDER BY seq) AS ls, bool_or(is_head AND seq = rec) AS head
+      FROM k GROUP BY host, source, rec),
+q AS (SELECT *,
+  list_filter(ls, lambda x: regexp_matches(x, '^# User@Host: [^[ \t]*\[[^]]*\] @ ?[^ \t]* ?\[[^]]*\]'))[1] AS uh,
+  list_filter(ls, lambda x: regexp_matches(x,
+    '^# Query_time: [0-9.]+\s+Lock_time: [0-9.]+\s+Rows_sent: [0-9]+\s+Rows_examined: [0-9]+'))[1] AS qt,
+  list_filter(ls, lambda x: regexp_matches(x, '(?i)^use [^;]*;\s*$'))[1] AS db,
+  list_filter(ls, lambda x: regexp_matches(x, '(?i)^SET timestamp=[0-9]+;'))[1] AS st,
+  nullif(array_to_string(list_filter(list_transform(list_filter(ls, lambda x: NOT starts_with(x, '#')
+      AND NOT regexp_matches(x, '(?i)^use [^;]*;\s*$') AND NOT regexp_matches(x, '(?i)^SET timestamp=[0-9]+;\s*$')),
+      lambda x: trim(x)), lambda x: x <> ''), ' '), '') AS stmt
+  FROM g),
+o AS (SELECT *, head AND qt IS NOT NULL AS ok,
+  regexp_extract(qt, '^# Query_time: ([0-9.]+)\s+Lock_time: ([0-9.]+)\s+Rows_sent: ([0-9]+)\s+Rows_examined: ([0-9]+)',
+                 ['q', 'l', 's', 'e']) AS n FROM q)
+SELECT host, source, seq,
+  CASE WHEN ok THEN regexp_extract(uh, '^# User@Host: ([^[ \t]*)\[', 1) END AS User,
+  CASE WHEN ok THEN nullif(regexp_extract(uh, '\] @ ?([^ \t]*) ?\[', 1), '') END AS Host,
+  CASE WHEN ok THEN regexp_extract(db, '(?i)^use ([^;]*);', 1) END AS Database,
+  CASE WHEN ok THEN try_cast(n.q AS DOUBLE) END AS Query_time,
+  CASE WHEN ok THEN try_cast(n.l AS DOUBLE) END AS Lock_time,
+  CASE WHEN ok THEN try_cast(n.s AS BIGINT) END AS Rows_sent,
+  CASE WHEN ok THEN try_cast(n.e AS BIGINT) END AS Rows_examined,
+  CASE WHEN ok THEN to_timestamp(try_cast(regexp_extract(st, '=([0-9]+);', 1) AS BIGINT)) END AS Timestamp,
+  CASE WHEN ok THEN stmt END AS Statement,
+  NOT ok AS rejected, CASE WHEN NOT ok THEN array_to_string(ls, chr(10)) END AS raw
+FROM o
+"""
+
+TSV_EXPORT_INGEST_SQL = r"""
+WITH lines AS (SELECT DISTINCT ON (host, source, seq) host, source, seq, value FROM log_lines
+  WHERE regexp_matches(source, '[.]tsv([.]1)?$') AND NOT regexp_matches(value, '^\s*$')),
+c AS (SELECT *, list_transform(string_split(value, chr(9)), lambda x: trim(x, ' ' || chr(9) || chr(13))) AS cells
+      FROM lines),
+v AS (SELECT *, len(cells) = 5 AS n_ok,
+  CASE WHEN cells[1] = '' THEN 0 WHEN regexp_matches(cells[1], '^[+-]?[0-9]+$') THEN try_cast(cells[1] AS BIGINT) END
+    AS order_id,
+  cells[2] AS user,
+  CASE WHEN cells[3] = '' THEN 0.0
+       WHEN regexp_matches(cells[3], '^[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity|nan))$')
+       THEN try_cast(cells[3] AS DOUBLE) END AS amount,
+  cells[4] AS d,
+  CASE WHEN cells[4] <> '' AND json_valid(cells[4]) AND starts_with(cells[4], '{') THEN CAST(cells[4] AS JSON) END AS dj,
+  CASE WHEN cells[5] = '' THEN TIMESTAMPTZ '2026-03-09 00:00:00+00' ELSE try_cast(cells[5] AS TIMESTAMPTZ) END AS ts
+  FROM c),
+o AS (SELECT *, n_ok AND order_id IS NOT NULL AND amount IS NOT NULL AND ts IS NOT NULL
+        AND (d = '' OR dj IS NOT NULL) AS ok FROM v)
+SELECT host, source, seq,
+  CASE WHEN ok THEN order_id END AS order_id, CASE WHEN ok THEN user END AS user,
+  CASE WHEN ok THEN amount END AS amount,
+  CASE WHEN ok THEN dj->>'$.sku' END AS "detail-sku",
+  CASE WHEN ok THEN try_cast(dj->'$.qty' AS BIGINT) END AS "detail-qty",
+  CASE WHEN ok THEN ts END AS ts,
+  NOT ok AS rejected, CASE WHEN NOT ok THEN value END AS raw
+FROM o
+"""
+
+KEY_SANITIZE_SQL = f"""
+WITH t AS ({TSV_EXPORT_INGEST_SQL})
+SELECT host, source, seq, order_id, user, amount, "detail-sku" AS detail_sku, "detail-qty" AS detail_qty, ts,
+       rejected, raw
+FROM t
+"""
