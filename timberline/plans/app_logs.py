@@ -106,6 +106,32 @@ FROM t WHERE NOT rejected
 """
 
 
+KV_EXPAND_SQL = r"""
+WITH t AS (""" + JSON_LOG_INGEST_SQL + r"""),
+g AS (SELECT host, source, seq, elem, attrs FROM t WHERE NOT rejected),
+kv AS (SELECT *,
+  regexp_extract_all(attrs, '([^ \t\n\r\f="]+)=("(?:[^"\\]|\\.)*"|[^ \t\n\r\f"]*)', 1) AS ks,
+  regexp_extract_all(attrs, '([^ \t\n\r\f="]+)=("(?:[^"\\]|\\.)*"|[^ \t\n\r\f"]*)', 2) AS vs FROM g),
+pairs AS (SELECT *, list_filter(list_zip(ks, list_transform(vs, lambda v:
+    CASE WHEN len(v) >= 2 AND starts_with(v, '"') AND ends_with(v, '"')
+         THEN replace(replace(v[2:-2], '\"', '"'), '\\', '\') ELSE v END)), lambda p: p[2] <> '') AS kvs FROM kv),
+l AS (SELECT *,
+  list_filter(kvs, lambda p: p[1] = 'region')[-1][2] AS region_t,
+  list_filter(kvs, lambda p: p[1] = 'retries')[-1][2] AS retries_t,
+  list_filter(kvs, lambda p: p[1] = 'note')[-1][2] AS note_t,
+  list_filter(kvs, lambda p: p[1] = 'cached')[-1][2] AS cached_t,
+  '^[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity|nan))$' AS num_re,
+  ['1', 't', 'T', 'TRUE', 'true', 'True', '0', 'f', 'F', 'FALSE', 'false', 'False'] AS bools FROM pairs)
+SELECT host, source, seq, elem,
+  CASE WHEN NOT regexp_matches(region_t, num_re) AND NOT list_contains(bools, region_t) THEN region_t END AS region,
+  CASE WHEN regexp_matches(retries_t, num_re) THEN try_cast(retries_t AS DOUBLE) END AS retries,
+  CASE WHEN NOT regexp_matches(note_t, num_re) AND NOT list_contains(bools, note_t) THEN note_t END AS note,
+  CASE WHEN NOT regexp_matches(cached_t, num_re) AND list_contains(bools, cached_t)
+       THEN cached_t IN ('1', 't', 'T', 'TRUE', 'true', 'True') END AS cached
+FROM l
+"""
+
+
 def json_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed JSON log rows with rejected lines flagged; tags is [] when absent."""
     table = structure_json(json_lines(spark, data_dir), KEYS, APP_LOG_FIELDS)

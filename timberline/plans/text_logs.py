@@ -620,3 +620,36 @@ SELECT host, source, seq, order_id, user, amount, "detail-sku" AS detail_sku, "d
        rejected, raw
 FROM t
 """
+
+TYPE_CONVERT_SQL = r"""
+WITH lines AS (SELECT DISTINCT ON (host, source, seq) host, source, seq, value FROM log_lines
+  WHERE regexp_matches(source, '[.]logfmt([.]1)?$') AND NOT regexp_matches(value, '^\s*$')),
+kv AS (SELECT *,
+  regexp_extract_all(value, '([^ \t\n\r\f="]+)=("(?:[^"\\]|\\.)*"|[^ \t\n\r\f"]*)', 1) AS ks,
+  regexp_extract_all(value, '([^ \t\n\r\f="]+)=("(?:[^"\\]|\\.)*"|[^ \t\n\r\f"]*)', 2) AS vs FROM lines),
+pairs AS (SELECT *, list_zip(ks, list_transform(vs, lambda v:
+    CASE WHEN len(v) >= 2 AND starts_with(v, '"') AND ends_with(v, '"')
+         THEN replace(replace(v[2:-2], '\"', '"'), '\\', '\') ELSE v END)) AS kvs FROM kv WHERE len(ks) > 0),
+t AS (SELECT host, source, seq,
+  list_filter(kvs, lambda p: p[1] = 'took')[-1][2] AS took_t, list_filter(kvs, lambda p: p[1] = 'ok')[-1][2] AS ok_t,
+  list_filter(kvs, lambda p: p[1] = 'user_id')[-1][2] AS uid_t,
+  list_filter(kvs, lambda p: p[1] = 'trace')[-1][2] AS trace_t FROM pairs),
+c AS (SELECT *,
+  coalesce(CASE WHEN regexp_matches(trim(took_t), '^[+-]?[0-9]+$') THEN try_cast(trim(took_t) AS BIGINT) END,
+    CASE WHEN regexp_matches(trim(took_t), '^[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity|nan))$')
+         THEN try_cast(trunc(try_cast(trim(took_t) AS DOUBLE)) AS BIGINT) END) AS took_v,
+  CASE WHEN trim(ok_t) IN ('1', 't', 'T', 'TRUE', 'true', 'True') THEN true
+       WHEN trim(ok_t) IN ('0', 'f', 'F', 'FALSE', 'false', 'False') THEN false END AS ok_v,
+  coalesce(CASE WHEN regexp_matches(trim(uid_t), '^[+-]?[0-9]+$') THEN try_cast(trim(uid_t) AS BIGINT) END,
+    CASE WHEN regexp_matches(trim(uid_t), '^[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity|nan))$')
+         THEN try_cast(trunc(try_cast(trim(uid_t) AS DOUBLE)) AS BIGINT) END) AS uid_v
+  FROM t)
+SELECT host, source, seq,
+  CASE WHEN took_t <> '' THEN took_v END AS took, CASE WHEN ok_t <> '' THEN ok_v END AS ok,
+  CASE WHEN uid_t <> '' THEN uid_v END AS user_id,
+  CASE WHEN trace_t IS NULL OR trace_t = '' THEN 'none' ELSE trace_t END AS trace,
+  nullif(concat_ws(',', CASE WHEN took_t <> '' AND took_v IS NULL THEN 'took' END,
+                        CASE WHEN ok_t <> '' AND ok_v IS NULL THEN 'ok' END,
+                        CASE WHEN uid_t <> '' AND uid_v IS NULL THEN 'user_id' END), '') AS error
+FROM c
+"""
