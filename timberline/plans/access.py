@@ -312,3 +312,13 @@ WHERE NOT rejected
   AND NOT (coalesce(regexp_matches(http_user_agent, 'bot|crawler|HealthCheck'), false)
            OR coalesce(regexp_matches(request, 'bot|crawler|HealthCheck'), false))
 """
+
+URL_CODEC_SQL = f"""
+WITH acc AS ({NGINX_ACCESS_SQL}),
+g AS (SELECT host, source, seq, request,
+        regexp_matches(request, '%($|.$|[^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f])') AS bad FROM acc WHERE NOT rejected)
+SELECT host, source, seq, request,
+  CASE WHEN bad THEN request ELSE url_decode(replace(request, '+', ' ')) END AS request_decoded,
+  CASE WHEN bad THEN 'invalid URL escape' END AS error
+FROM g
+"""
