@@ -201,6 +201,8 @@ def number_batches(df: DataFrame, order: list[str], batch_size: int, partitions:
     n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
                 .withColumn("__pid", F.spark_partition_id()))
+    from ..session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(spark)
     ranged = ranged.checkpoint(eager=True)
     from pyspark.sql import Window
     local = ranged.withColumn("__local", F.row_number().over(Window.partitionBy("__pid").orderBy(*order)) - 1)

@@ -49,3 +49,21 @@ def work_dir(spark: SparkSession, job: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for job output")
         return tempfile.mkdtemp(prefix=f"timberline-{job}-")
     return f"{root.rstrip('/')}/timberline/{job}/{uuid.uuid4().hex}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder for ``DataFrame.checkpoint``: the one the cluster
+    names, or (only in local mode, where the machine is the cluster) a fresh
+    local folder."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    root = checkpoint_root(spark)
+    if root is None:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+        import tempfile
+        root = tempfile.mkdtemp(prefix="timberline-checkpoints-")
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir()
