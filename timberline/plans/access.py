@@ -74,7 +74,7 @@ SELECT host, source, seq,
 FROM m
 """
 
-# Server errors per request path and hour, from the reference access table.
+# Server errors per request path and hour, from the SQL access table above.
 FAILING_PATHS_HOURLY_SQL = f"""
 WITH access AS ({NGINX_ACCESS_SQL})
 SELECT date_trunc('hour', time_local) AS hour,
@@ -87,7 +87,7 @@ GROUP BY 1, 2
 """
 
 
-# Per-file read and parse counters, from the distinct lines and the reference
+# Per-file read and parse counters, from the distinct lines and the SQL
 # access table.
 INGEST_STATS_SQL = f"""
 WITH lines AS (
