@@ -213,11 +213,13 @@ def field_pattern_filter(spark: SparkSession, data_dir: str, mode: str = "remove
 
 
 def literal_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the request line on single spaces into a list, keeping empty pieces."""
     good = good_access_rows(spark, data_dir)
     return good.select(*KEYS, "request", strings.split_col("request", " ").alias("request_parts"))
 
 
 def url_codec(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode the percent-encoded request line; a malformed escape keeps the input and sets error."""
     good = good_access_rows(spark, data_dir).select(*KEYS, "request")
     return strings.url_codec(good, "request", mode="decode", new="request_decoded")
 
@@ -226,6 +228,7 @@ URL_PARAM_KEYS = ["q", "page", "id", "ref", "utm_source"]
 
 
 def url_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Path, host and the q, page, id, ref and utm_source parameters of each request URL."""
     good = good_access_rows(spark, data_dir).select(*KEYS, "request")
     url = F.get(F.split(F.col("request"), " ", -1), 1)
     out = strings.url_params(good, url, "request", URL_PARAM_KEYS)

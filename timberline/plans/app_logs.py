@@ -144,6 +144,7 @@ def good_json_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def constant_label(spark: SparkSession, data_dir: str, override: bool = False) -> DataFrame:
+    """Set level to 'info' where it is missing, noting an error where it already has a value."""
     good = good_json_rows(spark, data_dir).select(*RECORD_KEYS, "level")
     return fields.label(good, "level", "info", override=override).select(*RECORD_KEYS, "level", "label_error")
 
@@ -180,6 +181,7 @@ def array_to_columns(spark: SparkSession, data_dir: str, width: int | None = 3)
 
 
 def time_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Floor each record time to its 5-minute and UTC-day bucket."""
     good = good_json_rows(spark, data_dir)
     return good.select(*RECORD_KEYS, "time", utc_floor("time", 300).alias("bucket_5m"),
                        utc_floor("time", 86400).alias("bucket_day"))
@@ -235,6 +237,7 @@ def kafka_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_bulk_export(spark: SparkSession, data_dir: str, now: str = "2026-03-09T00:00:00Z") -> DataFrame:
+    """Search bulk documents with aliased fields, a send time and an 'applogs-yyyy.MM.dd' index."""
     good = good_json_rows(spark, data_dir)
     docs = sinks.search_documents(good, "applogs", "time", now, rotation="daily",
                                   aliases={"user_id": "uid", "msg": "message"})

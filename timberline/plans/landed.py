@@ -36,5 +36,6 @@ def audit_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_split_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of landed socket and HTTP payloads: gunzipped, cut into JSON values or lines."""
     payloads = read_table(prepare(spark), data_dir, "net_payloads")
     return files.split_payloads(payloads)

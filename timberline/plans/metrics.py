@@ -148,6 +148,7 @@ FROM r JOIN f USING (run_id) GROUP BY r.run_id, f.ff
 
 
 def cpu_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CPU usage percentages between consecutive counter samples of each host and CPU."""
     return cpu_usage_from(read_table(prepare(spark), data_dir, "cpu_samples"))
 
 
@@ -164,6 +165,7 @@ def _has(metric: str) -> Column:
 
 
 def memory_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Memory used and available as a percentage of total, per host sample."""
     pts = _points(spark, data_dir).filter(F.col("metric").isin("mem_total", "mem_used", "mem_available"))
     per = pts.groupBy("host", "ts").agg(_has("mem_total").alias("__has"), _pick("mem_total").alias("t"),
                                         _pick("mem_used").alias("u"), _pick("mem_available").alias("a"))
@@ -174,6 +176,7 @@ def memory_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def disk_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Used share of each disk per host sample, skipping disks of size zero."""
     pts = _points(spark, data_dir).filter(F.col("metric").isin("disk_total", "disk_used", "disk_free")
                                           & F.col("device").isNotNull())
     per = pts.groupBy("host", "ts", "device").agg(_pick("disk_total").alias("total"), _pick("disk_used").alias("used"),
@@ -202,6 +205,7 @@ FROM m GROUP BY host, ts
 
 
 def connection_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connection counts per TCP state and the UDP socket count, one row per host sample."""
     pts = _points(spark, data_dir).filter(F.col("metric").startswith("netstat_"))
     return pts.groupBy("host", "ts").agg(*[_pick(m).cast("bigint").alias(m) for m in NETSTAT_METRICS])
 

@@ -77,26 +77,31 @@ FROM db_rows WHERE row_id > 0
 
 
 def dictionary_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label order statuses through a dictionary; a value not in it gets no label."""
     rows = db_rows(spark, data_dir).select("row_id", "status")
     return map_replace(rows, "status", STATUS_LABELS, new="status_label")
 
 
 def number_to_ipv4_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client addresses stored as integers, as dotted IPv4 text of their low 32 bits."""
     rows = db_rows(spark, data_dir).select("row_id", "client_ip")
     return rows.withColumn("client_ip_text", number_to_ipv4("client_ip"))
 
 
 def case_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order statuses in lower case."""
     rows = db_rows(spark, data_dir)
     return rows.select("row_id", strings.change_case_col("status", "lower").alias("status"))
 
 
 def charset_trim(spark: SparkSession, data_dir: str, place: str = "suffix") -> DataFrame:
+    """Order statuses with trailing spaces and tabs removed."""
     rows = db_rows(spark, data_dir)
     return rows.select("row_id", strings.trim_col("status", " \t", place).alias("status"))
 
 
 def substring_cut(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date part (characters 7 to 15) of each daily table name."""
     rows = db_rows(spark, data_dir)
     return rows.select("row_id", "table_name", strings.substring_col("table_name", 7, 15).alias("table_date"))
 

@@ -252,6 +252,7 @@ def _lookup(c: Column, table: dict[str, str]) -> Column:
 
 
 def redis_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Redis server lines to pid, time text, level, role and message."""
     lines = _lines(spark, data_dir, suffix="redis-server.log")
     v = F.col("value")
     role_form = v.rlike(REDIS_ROLE)
