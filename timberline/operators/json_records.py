@@ -43,14 +43,46 @@ def member(rec: Column, path: str, dtype: str) -> Column:
     return F.try_variant_get(rec, path, dtype)
 
 
+def _struct_type(fields: dict[str, tuple[str, str]]) -> str | None:
+    """One struct type holding every field path ('$.a', '$.a.b'), so a record
+    is read with a single cast; None when the paths do not form a tree of
+    plain object members."""
+    tree: dict = {}
+    for path, dtype in fields.values():
+        if not path.startswith("$.") or "[" in path or "'" in path or '"' in path:
+            return None
+        parts = path[2:].split(".")
+        node = tree
+        for p in parts[:-1]:
+            node = node.setdefault(p, {})
+            if not isinstance(node, dict):
+                return None
+        if parts[-1] in node:
+            return None
+        node[parts[-1]] = "string" if dtype == "timestamp" else dtype
+
+    def render(t: dict) -> str:
+        return "struct<" + ", ".join(
+            f"`{k}`: {render(v) if isinstance(v, dict) else v}" for k, v in t.items()) + ">"
+
+    return render(tree)
+
+
+def _from_struct(s: Column, path: str, dtype: str) -> Column:
+    c = s
+    for p in path[2:].split("."):
+        c = c.getField(p)
+    return c.try_cast("timestamp") if dtype == "timestamp" else c
+
+
 def structure_json(df: DataFrame, keys: list[str], fields: dict[str, tuple[str, str]],
                    value_col: str = "value", explode_arrays: bool = True,
                    elem_col: str = "elem") -> DataFrame:
     """Typed rows from JSON text, plus rejected rows (see ``quarantine``).
 
     ``fields`` maps output names to (JSON path, Spark type). Text that is not a
-    JSON object (or, with ``explode_arrays``, an array of objects) is rejected.
-    An empty array gives no rows.
+    JSON object (or, with ``explode_arrays``, a non-empty array of objects) is
+    rejected.
     """
     records, _ = record_variants(value_col)
     if not explode_arrays:
@@ -58,5 +90,12 @@ def structure_json(df: DataFrame, keys: list[str], fields: dict[str, tuple[str,
     staged = df.select(*keys, col_of(value_col).alias("__text"), records.alias("__recs"))
     staged = staged.select(*keys, "__text", F.posexplode_outer("__recs").alias("__pos", "__rec"))
     staged = staged.withColumn(elem_col, F.coalesce(F.col("__pos"), F.lit(0)).cast("int"))
-    parsed = {name: member(F.col("__rec"), path, dtype) for name, (path, dtype) in fields.items()}
+    whole = _struct_type(fields)
+    if whole is not None:
+        # One cast per record: a member of the wrong type becomes null on its
+        # own, as with separate lookups, but the object is walked once.
+        staged = staged.withColumn("__s", F.try_variant_get(F.col("__rec"), "$", whole))
+        parsed = {name: _from_struct(F.col("__s"), path, dtype) for name, (path, dtype) in fields.items()}
+    else:
+        parsed = {name: member(F.col("__rec"), path, dtype) for name, (path, dtype) in fields.items()}
     return finish(staged, keys + [elem_col], F.col("__rec").isNotNull(), F.col("__text"), parsed)
