@@ -43,3 +43,22 @@ def structure_raw(df: DataFrame, keys: list[str], value_col: str = "value", now:
     current time when not given) as ``timestamp``."""
     ts = F.to_timestamp(F.lit(now)) if now else F.current_timestamp()
     return df.select(*keys, F.col(value_col).alias("raw"), ts.alias("timestamp"))
+
+
+def pipeline_stats(lines: DataFrame, parsed: DataFrame, by: list[str], order: str = "seq",
+                   value_col: str = "value") -> DataFrame:
+    """Read and parse counters per group: lines and UTF-8 bytes read (blank
+    lines included), good and rejected rows of the structuring step, and the
+    position of the last rejected row. Both inputs are aggregated on the map
+    side before their shuffles, then joined on the (small) group keys."""
+    read = lines.groupBy(*by).agg(F.count(F.lit(1)).alias("lines_read"),
+                                  F.sum(F.octet_length(value_col)).cast("bigint").alias("bytes_read"))
+    outcome = parsed.groupBy(*by).agg(
+        F.count_if(~F.col("rejected")).alias("parse_success"),
+        F.count_if(F.col("rejected")).alias("parse_errors"),
+        F.max(F.when(F.col("rejected"), F.col(order))).alias("last_error_seq"))
+    out = read.join(outcome, by, "left")
+    return out.select(*by, "lines_read", "bytes_read",
+                      F.coalesce("parse_success", F.lit(0)).cast("bigint").alias("parse_success"),
+                      F.coalesce("parse_errors", F.lit(0)).cast("bigint").alias("parse_errors"),
+                      "last_error_seq")

@@ -17,6 +17,7 @@ from ..operators.access import COMBINED_WITH_TIME, structure_nginx
 from ..operators.enrich import enrich_ip, enrich_user_agent
 from ..operators.fields import filter_rows
 from ..operators.grok import structure_grok
+from ..operators.quarantine import pipeline_stats
 from ..session import prepare
 from ..sources.tables import distinct_lines, log_files, read_table
 
@@ -169,18 +170,7 @@ def ingest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines = access_lines(spark, data_dir, drop_blank=False)
     parsed = structure_nginx(lines.filter(~is_blank("value")), KEYS, COMBINED_WITH_TIME)
-    read = lines.groupBy("host", "source").agg(
-        F.count(F.lit(1)).alias("lines_read"),
-        F.sum(F.octet_length("value")).cast("bigint").alias("bytes_read"))
-    outcome = parsed.groupBy("host", "source").agg(
-        F.count_if(~F.col("rejected")).alias("parse_success"),
-        F.count_if(F.col("rejected")).alias("parse_errors"),
-        F.max(F.when(F.col("rejected"), F.col("seq"))).alias("last_error_seq"))
-    out = read.join(outcome, ["host", "source"], "left")
-    return out.select("host", "source", "lines_read", "bytes_read",
-                      F.coalesce("parse_success", F.lit(0)).cast("bigint").alias("parse_success"),
-                      F.coalesce("parse_errors", F.lit(0)).cast("bigint").alias("parse_errors"),
-                      "last_error_seq")
+    return pipeline_stats(lines, parsed, ["host", "source"])
 
 
 def regex_replace(spark: SparkSession, data_dir: str) -> DataFrame:
