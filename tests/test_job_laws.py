@@ -166,3 +166,21 @@ def test_user_agents_match_brute_force(spark, sf_dir):
         assert (row["UA_Family"], row["UA_Major"], row["UA_Minor"], row["UA_Patch"]) == tuple(a)
         assert (row["UA_OS_Family"], row["UA_OS_Major"], row["UA_OS_Minor"], row["UA_OS_Patch"]) == tuple(o)
         assert (row["UA_Device_Family"], row["UA_Device_Brand"], row["UA_Device_Model"]) == tuple(d[:3])
+
+
+def test_wide_statistics_match_long_form(spark, sf_dir):
+    from timberline.plans import metrics
+    stats = metrics.metric_statistics(spark, sf_dir)
+    wide = metrics.statistics_wide(stats, ["mem_total", "disk_used"]).collect()
+    long_rows = {(r["host"], r["device"], r["period_start"], r["metric"]): r
+                 for r in stats.filter(F.col("metric").isin("mem_total", "disk_used")).collect()}
+    seen = 0
+    for w in wide:
+        for m in ("mem_total", "disk_used"):
+            r = long_rows.get((w["host"], w["device"], w["period_start"], m))
+            if r is None:
+                assert w[f"{m}_average"] is None
+            else:
+                seen += 1
+                assert w[f"{m}_average"] == r["average"] and w[f"{m}_samplecount"] == r["sample_count"]
+    assert seen == len(long_rows)

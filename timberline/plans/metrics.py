@@ -261,6 +261,17 @@ def metric_statistics(spark: SparkSession, data_dir: str, period: int = 300) ->
                     F.sum("value").alias("sum"), F.count("value").alias("sample_count")))
 
 
+def statistics_wide(stats: DataFrame, metrics: list[str] | None = None) -> DataFrame:
+    """The per-period statistics as one row per (host, device, period) with
+    columns '<metric>_<statistic>'. Passing ``metrics`` saves the pass that
+    finds the metric names."""
+    grouped = stats.groupBy("host", "device", "period_start")
+    pivoted = grouped.pivot("metric", metrics) if metrics else grouped.pivot("metric")
+    return pivoted.agg(F.first("average").alias("average"), F.first("maximum").alias("maximum"),
+                       F.first("minimum").alias("minimum"), F.first("sum").alias("sum"),
+                       F.first("sample_count").alias("samplecount"))
+
+
 IF_TABLE = ".1.3.6.1.2.1.2.2.1."
 SYS_NAME = ".1.3.6.1.2.1.1.5.0"
 # Interface table columns by number, and whether the value is kept as text.
