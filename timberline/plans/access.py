@@ -315,3 +315,47 @@ SELECT host, source, seq, request,
   CASE WHEN bad THEN 'invalid URL escape' END AS error
 FROM g
 """
+
+
+# Agent rules joined to every access row in DuckDB: the lowest-priority rule
+# whose regex is found wins per kind; '$n' takes capture n, and a missing
+# replacement takes capture 1 (family) or k+1 (part k).
+USER_AGENT_ENRICH_SQL = f"""
+WITH acc AS ({NGINX_ACCESS_SQL}),
+g AS (SELECT host, source, seq, http_user_agent AS ua FROM acc WHERE NOT rejected),
+m AS (SELECT g.host, g.source, g.seq, g.ua, r.kind, r.priority, r.rule_id, r.regex,
+        r.family_replacement AS fr, r.v1_replacement AS r1, r.v2_replacement AS r2, r.v3_replacement AS r3
+      FROM g JOIN agent_rules r ON regexp_matches(g.ua, r.regex)),
+b AS (SELECT * FROM m QUALIFY row_number() OVER (PARTITION BY host, source, seq, kind ORDER BY priority, rule_id) = 1),
+v AS (SELECT host, source, seq, kind,
+  nullif(CASE WHEN fr IS NULL THEN regexp_extract(ua, regex, 1) ELSE trim(replace(replace(replace(replace(replace(replace(replace(replace(replace(fr, '$9', regexp_extract(ua, regex, 9)), '$8', regexp_extract(ua, regex, 8)), '$7', regexp_extract(ua, regex, 7)), '$6', regexp_extract(ua, regex, 6)), '$5', regexp_extract(ua, regex, 5)), '$4', regexp_extract(ua, regex, 4)), '$3', regexp_extract(ua, regex, 3)), '$2', regexp_extract(ua, regex, 2)), '$1', regexp_extract(ua, regex, 1))) END, '') AS f,
+  nullif(CASE WHEN r1 IS NULL THEN regexp_extract(ua, regex, 2) ELSE trim(replace(replace(replace(replace(replace(replace(replace(replace(replace(r1, '$9', regexp_extract(ua, regex, 9)), '$8', regexp_extract(ua, regex, 8)), '$7', regexp_extract(ua, regex, 7)), '$6', regexp_extract(ua, regex, 6)), '$5', regexp_extract(ua, regex, 5)), '$4', regexp_extract(ua, regex, 4)), '$3', regexp_extract(ua, regex, 3)), '$2', regexp_extract(ua, regex, 2)), '$1', regexp_extract(ua, regex, 1))) END, '') AS p1,
+  nullif(CASE WHEN r2 IS NULL THEN regexp_extract(ua, regex, 3) ELSE trim(replace(replace(replace(replace(replace(replace(replace(replace(replace(r2, '$9', regexp_extract(ua, regex, 9)), '$8', regexp_extract(ua, regex, 8)), '$7', regexp_extract(ua, regex, 7)), '$6', regexp_extract(ua, regex, 6)), '$5', regexp_extract(ua, regex, 5)), '$4', regexp_extract(ua, regex, 4)), '$3', regexp_extract(ua, regex, 3)), '$2', regexp_extract(ua, regex, 2)), '$1', regexp_extract(ua, regex, 1))) END, '') AS p2,
+  nullif(CASE WHEN r3 IS NULL THEN regexp_extract(ua, regex, 4) ELSE trim(replace(replace(replace(replace(replace(replace(replace(replace(replace(r3, '$9', regexp_extract(ua, regex, 9)), '$8', regexp_extract(ua, regex, 8)), '$7', regexp_extract(ua, regex, 7)), '$6', regexp_extract(ua, regex, 6)), '$5', regexp_extract(ua, regex, 5)), '$4', regexp_extract(ua, regex, 4)), '$3', regexp_extract(ua, regex, 3)), '$2', regexp_extract(ua, regex, 2)), '$1', regexp_extract(ua, regex, 1))) END, '') AS p3
+  FROM b)
+SELECT g.host, g.source, g.seq, g.ua AS http_user_agent,
+  CASE WHEN a.seq IS NULL THEN 'Other' ELSE a.f END AS UA_Family, a.p1 AS UA_Major, a.p2 AS UA_Minor,
+  a.p3 AS UA_Patch,
+  CASE WHEN o.seq IS NULL THEN 'Other' ELSE o.f END AS UA_OS_Family, o.p1 AS UA_OS_Major, o.p2 AS UA_OS_Minor,
+  o.p3 AS UA_OS_Patch, CAST(NULL AS VARCHAR) AS UA_OS_PatchMinor,
+  CASE WHEN d.seq IS NULL THEN 'Other' ELSE d.f END AS UA_Device_Family, d.p1 AS UA_Device_Brand,
+  d.p2 AS UA_Device_Model
+FROM g
+LEFT JOIN v a ON a.host = g.host AND a.source = g.source AND a.seq = g.seq AND a.kind = 'agent'
+LEFT JOIN v o ON o.host = g.host AND o.source = g.source AND o.seq = g.seq AND o.kind = 'os'
+LEFT JOIN v d ON d.host = g.host AND d.source = g.source AND d.seq = g.seq AND d.kind = 'device'
+"""
+
+ENRICHED_ACCESS_TABLE_SQL = f"""
+WITH acc AS ({NGINX_ACCESS_SQL}),
+ip AS ({IP_LOCATION_ENRICH_SQL}),
+ua AS ({USER_AGENT_ENRICH_SQL})
+SELECT a.host, a.source, a.seq, a.time_local, split_part(a.request, ' ', 1) AS method,
+  CASE WHEN len(string_split(a.request, ' ')) >= 2 THEN split_part(split_part(a.request, ' ', 2), '?', 1) END AS path,
+  a.status, a.body_bytes_sent, ip.Country AS country, ip.Region AS region, ip.City AS city, ip.Isp AS isp,
+  ua.UA_Family AS ua_family, ua.UA_Major AS ua_major, ua.UA_OS_Family AS os_family,
+  ua.UA_Device_Family AS device_family
+FROM acc a JOIN ip ON a.host = ip.host AND a.source = ip.source AND a.seq = ip.seq
+JOIN ua ON a.host = ua.host AND a.source = ua.source AND a.seq = ua.seq
+WHERE NOT a.rejected
+"""
