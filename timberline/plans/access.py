@@ -359,3 +359,8 @@ FROM acc a JOIN ip ON a.host = ip.host AND a.source = ip.source AND a.seq = ip.s
 JOIN ua ON a.host = ua.host AND a.source = ua.source AND a.seq = ua.seq
 WHERE NOT a.rejected
 """
+
+DISCARD_SINK_SQL = f"""
+WITH r AS ({RAW_LINE_INGEST_SQL})
+SELECT count(*) AS rows_consumed FROM r
+"""

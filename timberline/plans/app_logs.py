@@ -132,6 +132,19 @@ FROM l
 """
 
 
+ORIGIN_TAGS_SQL = f"""
+WITH t AS ({JSON_LOG_INGEST_SQL})
+SELECT host, source, seq, elem, 'prod' AS env, 'shop' AS team, host AS hostname, source AS sourcefile
+FROM t WHERE NOT rejected
+"""
+
+DEAD_LETTER_DELIVERY_SQL = f"""
+WITH t AS ({JSON_LOG_INGEST_SQL})
+SELECT host, source, seq, elem, CASE WHEN latency_ms IS NULL THEN 'dead_letter' ELSE 'delivered' END AS outcome
+FROM t WHERE NOT rejected
+"""
+
+
 def json_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed JSON log rows with rejected lines flagged; tags is [] when absent."""
     table = structure_json(json_lines(spark, data_dir), KEYS, APP_LOG_FIELDS)

@@ -217,3 +217,14 @@ SELECT partition, "offset", ts_raw, make_timestamp(us) AS ts_instant,
   strftime(make_timestamp(us), '%Y-%m-%dT%H:%M:%SZ') AS ts_rfc3339
 FROM w
 """
+
+
+SCHEMA_CONFORM_SQL = f"""
+WITH e AS ({APP_EVENT_ROWS_SQL})
+SELECT partition, "offset", elem, coalesce(event_id, 0) AS event_id, coalesce(type, 'unknown') AS type,
+  user_id AS user, "at", amount,
+  CASE WHEN partition BETWEEN 0 AND 2047 AND "offset" BETWEEN 0 AND 1099511627775 AND elem BETWEEN 0 AND 4095
+       THEN (CAST(partition AS BIGINT) << 52) + ("offset" << 12) + elem END AS record_id,
+  TIMESTAMPTZ '2026-03-09 00:00:00+00' AS send_time
+FROM e WHERE NOT rejected
+"""

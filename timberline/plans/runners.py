@@ -50,6 +50,26 @@ FROM f GROUP BY agent, runner, stage
 """
 
 
+RUNNER_ERROR_HISTORY_SQL = """
+WITH r AS (SELECT DISTINCT agent, runner, stage, ts, last_error FROM runner_status WHERE last_error IS NOT NULL),
+k AS (SELECT *, CASE WHEN contains(last_error, 'ErrorMessage=')
+        THEN 'code:' || lower(regexp_extract(last_error, 'ErrorMessage=([^:]*)', 1))
+        ELSE 'text:' || lower(last_error) END AS ek FROM r),
+p AS (SELECT *, lag(last_error) OVER w AS pe, lag(ek) OVER w AS pk FROM k
+      WINDOW w AS (PARTITION BY agent, runner, stage ORDER BY ts)),
+f AS (SELECT *, CASE WHEN pe IS NULL THEN 1
+        WHEN lower(last_error) = lower(pe) THEN 0
+        WHEN contains(last_error, 'ErrorMessage=') AND contains(pe, 'ErrorMessage=') AND ek = pk THEN 0
+        ELSE 1 END AS new_entry FROM p),
+n AS (SELECT *, sum(new_entry) OVER (PARTITION BY agent, runner, stage ORDER BY ts
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS entry FROM f),
+e AS (SELECT agent, runner, stage, entry, arg_min(last_error, ts) AS error, count(*) AS count, max(ts) AS last_ts
+      FROM n GROUP BY agent, runner, stage, entry),
+ranked AS (SELECT *, CAST(max(entry) OVER (PARTITION BY agent, runner, stage) - entry + 1 AS INT) AS rank FROM e)
+SELECT agent, runner, stage, rank, error, count, last_ts FROM ranked WHERE rank <= 100
+"""
+
+
 def runner_throughput_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole rows per second between reader reports of each runner, with up,
     down or stable against the previous speed of the same run."""
