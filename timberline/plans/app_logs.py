@@ -145,6 +145,18 @@ FROM t WHERE NOT rejected
 """
 
 
+CSV_EXPORT_SQL = f"""
+WITH t AS ({JSON_LOG_INGEST_SQL}),
+c AS (SELECT host, source, seq, elem, [level, CAST(user_id AS VARCHAR), msg, CAST(to_json(tags) AS VARCHAR)] AS cells
+      FROM t WHERE NOT rejected)
+SELECT host, source, seq, elem, array_to_string(list_transform(cells, lambda x:
+    CASE WHEN x IS NULL THEN ''
+         WHEN contains(x, ',') OR contains(x, '"') OR contains(x, chr(10)) OR contains(x, chr(13))
+         THEN '"' || replace(x, '"', '""') || '"' ELSE x END), ',') AS line
+FROM c
+"""
+
+
 def json_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed JSON log rows with rejected lines flagged; tags is [] when absent."""
     table = structure_json(json_lines(spark, data_dir), KEYS, APP_LOG_FIELDS)

@@ -210,6 +210,25 @@ def connection_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return pts.groupBy("host", "ts").agg(*[_pick(m).cast("bigint").alias(m) for m in NETSTAT_METRICS])
 
 
+HOST_METRICS_MERGE_SQL = f"""
+WITH c AS ({CPU_USAGE_SQL}), m AS ({MEMORY_USAGE_SQL}), d AS ({DISK_USAGE_SQL}), n AS ({CONNECTION_STATES_SQL})
+SELECT 'cpu' AS collector, host, ts, cpu, CAST(NULL AS VARCHAR) AS device, 'prod' AS env,
+  cpu_usage_user AS cpu__usage_user, cpu_usage_system AS cpu__usage_system, cpu_usage_idle AS cpu__usage_idle,
+  cpu_usage_iowait AS cpu__usage_iowait, NULL AS mem__used_percent, NULL AS mem__available_percent,
+  NULL AS disk__used_percent, NULL AS netstat__tcp_established, NULL AS netstat__tcp_time_wait,
+  NULL AS netstat__tcp_close_wait, NULL AS netstat__udp_socket FROM c
+UNION ALL
+SELECT 'mem', host, ts, NULL, NULL, 'prod', NULL, NULL, NULL, NULL, mem_used_percent, mem_available_percent,
+  NULL, NULL, NULL, NULL, NULL FROM m
+UNION ALL
+SELECT 'disk', host, ts, NULL, device, 'prod', NULL, NULL, NULL, NULL, NULL, NULL, disk_used_percent,
+  NULL, NULL, NULL, NULL FROM d
+UNION ALL
+SELECT 'netstat', host, ts, NULL, NULL, 'prod', NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+  netstat_tcp_established, netstat_tcp_time_wait, netstat_tcp_close_wait, netstat_udp_socket FROM n
+"""
+
+
 CPU_KEEP = ["usage_user", "usage_system", "usage_idle", "usage_iowait"]
 NETSTAT_KEEP = ["tcp_established", "tcp_time_wait", "tcp_close_wait", "udp_socket"]
 
