@@ -228,3 +228,9 @@ SELECT partition, "offset", elem, coalesce(event_id, 0) AS event_id, coalesce(ty
   TIMESTAMPTZ '2026-03-09 00:00:00+00' AS send_time
 FROM e WHERE NOT rejected
 """
+
+
+KAFKA_RAW_RELAY_SQL = """
+SELECT DISTINCT partition, "offset", strftime(msg_ts AT TIME ZONE 'UTC', '%Y/%m/%d/%H') AS folder, value AS line
+FROM kafka_messages WHERE topic = 'gateway-raw'
+"""

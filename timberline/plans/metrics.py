@@ -111,6 +111,13 @@ SELECT metric, host, device, make_timestamp(CAST(floor(epoch_us(ts) / 300000000)
 FROM m GROUP BY ALL
 """
 
+WINDOWED_METRIC_STREAM_SQL = f"""
+WITH s AS ({METRIC_STATISTICS_SQL})
+SELECT period_start AS window_start, host, metric, device, average AS avg, maximum AS max, minimum AS min, sum,
+       sample_count
+FROM s
+"""
+
 SNMP_INTERFACE_TABLE_SQL = r"""
 WITH w AS (SELECT agent, ts, oid, value,
              regexp_extract(oid, '^\.1\.3\.6\.1\.2\.1\.2\.2\.1\.(\d+)\.(\d+)$', 1) AS col,

@@ -654,3 +654,20 @@ SELECT host, source, seq,
                         CASE WHEN uid_t <> '' AND uid_v IS NULL THEN 'user_id' END), '') AS error
 FROM c
 """
+
+
+JDBC_TABLE_WRITE_SQL = f"""
+WITH t AS ({SLOW_QUERY_INGEST_SQL})
+SELECT host, source, seq, User, Host, Database, Query_time, Lock_time, Rows_sent, Rows_examined, Timestamp, Statement
+FROM t WHERE NOT rejected
+"""
+
+STREAMING_MULTILINE_SQL = r"""
+WITH lines AS (SELECT DISTINCT ON (host, source, seq) host, source, seq, value FROM log_lines
+  WHERE starts_with(source, '/data/logs/') AND NOT regexp_matches(value, '^\s*$')),
+h AS (SELECT *, regexp_matches(value, '^[0-9]{4}/[0-9]{2}/[0-9]{2} ') AS is_head FROM lines),
+k AS (SELECT *, coalesce(max(CASE WHEN is_head THEN seq END) OVER (PARTITION BY host, source ORDER BY seq
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), min(seq) OVER (PARTITION BY host, source)) AS rec FROM h)
+SELECT host, source, rec AS seq, string_agg(value, chr(10) ORDER BY seq) AS record, CAST(count(*) AS INT) AS line_count
+FROM k GROUP BY host, source, rec
+"""
