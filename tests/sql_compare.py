@@ -34,6 +34,8 @@ def _norm(v, digits):
         return float(f"{float(v):.{digits}g}")
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x, digits) for x in v.values())
     return v
 
 

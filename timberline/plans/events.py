@@ -234,3 +234,38 @@ KAFKA_RAW_RELAY_SQL = """
 SELECT DISTINCT partition, "offset", strftime(msg_ts AT TIME ZONE 'UTC', '%Y/%m/%d/%H') AS folder, value AS line
 FROM kafka_messages WHERE topic = 'gateway-raw'
 """
+
+
+# Records of the app events with the ctx object kept whole, for the field
+# operators below.
+_EVENT_RECORDS = r"""
+m AS (SELECT DISTINCT topic, partition, "offset", value FROM kafka_messages WHERE topic = 'app-events'),
+v AS (SELECT *, CASE WHEN json_valid(value) THEN CAST(value AS JSON) END AS j FROM m),
+r AS (SELECT *, CASE WHEN j IS NULL THEN NULL WHEN json_type(j) = 'OBJECT' THEN [j]
+      WHEN json_type(j) = 'ARRAY' AND json_array_length(j) > 0
+           AND list_bool_and(list_transform(CAST(j AS JSON[]), lambda x: json_type(x) = 'OBJECT')) THEN CAST(j AS JSON[])
+      END AS recs FROM v),
+e AS (SELECT partition, "offset", CAST(u.i - 1 AS INT) AS elem, u.rec FROM r,
+      LATERAL (SELECT unnest(recs) AS rec, generate_subscripts(recs, 1) AS i) u WHERE recs IS NOT NULL),
+f AS (SELECT partition, "offset", elem, try_cast(rec->'$.event_id' AS BIGINT) AS event_id, rec->>'$.type' AS type,
+        try_cast(rec->'$.user_id' AS BIGINT) AS user_id, try_cast(rec->>'$.at' AS TIMESTAMPTZ) AS ts_at,
+        try_cast(rec->'$.amount' AS DOUBLE) AS amount, coalesce(json_type(rec->'$.ctx') = 'OBJECT', false) AS has_ctx,
+        rec->>'$.ctx.ua' AS ua, rec->>'$.ctx.ip' AS ip, rec->>'$.ctx.path' AS path FROM e)
+"""
+
+FIELD_PICK_SQL = "WITH " + _EVENT_RECORDS + """
+SELECT partition, "offset", elem, type, CASE WHEN has_ctx THEN struct_pack(ip := ip) END AS ctx, amount
+FROM f WHERE type IS NOT NULL OR ip IS NOT NULL OR amount IS NOT NULL
+"""
+
+FIELD_DISCARD_SQL = "WITH " + _EVENT_RECORDS + """
+SELECT partition, "offset", elem, event_id, type, user_id, ts_at AS "at", amount,
+       CASE WHEN has_ctx THEN struct_pack(ip := ip, path := path) END AS ctx
+FROM f
+"""
+
+FIELD_RENAME_SQL = "WITH " + _EVENT_RECORDS + """
+SELECT partition, "offset", elem, event_id, type AS event_type, user_id, ip AS client_ip,
+       CASE WHEN has_ctx THEN struct_pack(ua := ua, path := path) END AS ctx
+FROM f
+"""
