@@ -364,3 +364,47 @@ DISCARD_SINK_SQL = f"""
 WITH r AS ({RAW_LINE_INGEST_SQL})
 SELECT count(*) AS rows_consumed FROM r
 """
+
+URL_PARAMS_SQL = f"""
+WITH acc AS ({NGINX_ACCESS_SQL}),
+g AS (SELECT host, source, seq,
+        CASE WHEN len(string_split(request, ' ')) >= 2 THEN string_split(request, ' ')[2] END AS u
+      FROM acc WHERE NOT rejected),
+a AS (SELECT *, coalesce(strpos(u, '?') > 0, false) AS has_q FROM g),
+b AS (SELECT *, CASE WHEN has_q THEN substr(u, 1, strpos(u, '?') - 1) ELSE u END AS before,
+        CASE WHEN has_q THEN substr(u, strpos(u, '?') + 1) END AS q FROM a),
+c AS (SELECT *, regexp_matches(before, '^[A-Za-z][A-Za-z0-9+.-]*://') AS auth,
+        regexp_extract(before, '^[A-Za-z][A-Za-z0-9+.-]*://(.*)$', 1) AS rest,
+        CASE WHEN has_q THEN list_filter(string_split(q, '&'), lambda p: p <> '') END AS pairs FROM b),
+d AS (SELECT *, CASE WHEN auth THEN regexp_extract(rest, '^[^/]*(.*)$', 1) ELSE before END AS raw_path,
+        coalesce(list_bool_or(list_transform(pairs,
+          lambda p: regexp_matches(p, '%($|.$|[^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f])'))), false) AS bad FROM c),
+e AS (SELECT *, CASE WHEN regexp_matches(raw_path, '%($|.$|[^0-9A-Fa-f]|[0-9A-Fa-f][^0-9A-Fa-f])') THEN raw_path
+                     ELSE url_decode(raw_path) END AS dpath,
+        list_transform(pairs, lambda p: struct_pack(
+          k := url_decode(replace(split_part(p, '=', 1), '+', ' ')),
+          v := url_decode(replace(CASE WHEN strpos(p, '=') > 0 THEN substr(p, strpos(p, '=') + 1) ELSE '' END,
+                                  '+', ' ')))) AS kv FROM d),
+f AS (SELECT *,
+  list_transform(list_filter(kv, lambda x: x.k = 'q'), lambda x: x.v) AS v_q,
+  list_transform(list_filter(kv, lambda x: x.k = 'page'), lambda x: x.v) AS v_page,
+  list_transform(list_filter(kv, lambda x: x.k = 'id'), lambda x: x.v) AS v_id,
+  list_transform(list_filter(kv, lambda x: x.k = 'ref'), lambda x: x.v) AS v_ref,
+  list_transform(list_filter(kv, lambda x: x.k = 'utm_source'), lambda x: x.v) AS v_utm FROM e)
+SELECT host, source, seq,
+  CASE WHEN dpath <> '' AND (starts_with(dpath, '/') OR NOT contains(dpath, '&')) THEN dpath END
+    AS request_url_param_path,
+  CASE WHEN auth THEN nullif(regexp_extract(rest, '^([^/]*)', 1), '') END AS request_url_param_host,
+  CASE WHEN NOT bad THEN CASE WHEN len(v_q) = 1 THEN nullif(v_q[1], '') WHEN len(v_q) > 1
+    THEN array_to_string(v_q, '&') END END AS request_q,
+  CASE WHEN NOT bad THEN CASE WHEN len(v_page) = 1 THEN nullif(v_page[1], '') WHEN len(v_page) > 1
+    THEN array_to_string(v_page, '&') END END AS request_page,
+  CASE WHEN NOT bad THEN CASE WHEN len(v_id) = 1 THEN nullif(v_id[1], '') WHEN len(v_id) > 1
+    THEN array_to_string(v_id, '&') END END AS request_id,
+  CASE WHEN NOT bad THEN CASE WHEN len(v_ref) = 1 THEN nullif(v_ref[1], '') WHEN len(v_ref) > 1
+    THEN array_to_string(v_ref, '&') END END AS request_ref,
+  CASE WHEN NOT bad THEN CASE WHEN len(v_utm) = 1 THEN nullif(v_utm[1], '') WHEN len(v_utm) > 1
+    THEN array_to_string(v_utm, '&') END END AS request_utm_source,
+  CASE WHEN bad THEN 'invalid query' END AS error
+FROM f
+"""
