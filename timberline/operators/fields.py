@@ -96,7 +96,6 @@ def discard(df: DataFrame, keys: list[str]) -> DataFrame:
         if len(parts) == 1:
             out = out.drop(parts[0])
         else:
-            parent = ".".join(parts[:-1])
             out = out.withColumn(parts[0], _drop_nested(parts[0], parts[1:]))
     return out
 

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import path_endswith
 from ..operators import keyvalue
 from ..operators.convert import convert
 from ..operators.delimited import structure_delimited

@@ -16,8 +16,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 LINE_COLUMNS = ("host", "source", "seq", "value")
 
 
-def distinct_lines(lines: DataFrame, keys: tuple[str, ...] = ("host", "source", "seq"),
-                   columns: tuple[str, ...] | None = LINE_COLUMNS) -> DataFrame:
+def distinct_lines(lines: DataFrame, columns: tuple[str, ...] | None = LINE_COLUMNS) -> DataFrame:
     """One row per line position: redelivered copies share (host, source, seq).
 
     Redelivered rows are whole copies, so the de-duplication is a hash
