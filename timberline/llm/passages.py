@@ -85,7 +85,7 @@ def search_groups(batches: Iterator[pd.DataFrame], window: int) -> Iterator[pd.D
         done = len(rows) if batch is None else int(np.searchsorted(prefix, prefix[-1]))
         rest = rows.iloc[done:].reset_index(drop=True)
         rows = rows.iloc[:done]
-        owners, starts = rows["doc_id"].tolist(), rows["start"].tolist()
+        owners, starts = rows["doc_id"].tolist(), rows["starts"].tolist()
         stretches = [text.split(b" ") for text in rows["words"]]
         cuts = np.flatnonzero(np.append(True, prefix[1:done] != prefix[:max(done - 1, 0)])).tolist() if done else []
         found = []
@@ -93,7 +93,7 @@ def search_groups(batches: Iterator[pd.DataFrame], window: int) -> Iterator[pd.D
             found += repeats(stretches[a:b], owners[a:b], window)
         kept = [i for i, at in enumerate(found) if at]
         yield rows[["doc_id", "text_hash"]].iloc[kept].assign(
-            starts=np.array([*(np.add(found[i], starts[i]) for i in kept), None], dtype=object)[:-1])
+            starts=pd.Series([np.add.outer(starts[i], found[i]).ravel() for i in kept], rows.index[kept], dtype=object))
 
 
 def repeated_starts(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -105,7 +105,7 @@ def repeated_starts(docs: DataFrame, window: int = 50) -> DataFrame:
        only one document has are dropped.
     2. Each run left is cut out as a stretch of words. The stretches of a prefix meet
        in one task, which builds their suffix tree.
-    3. A prefix that stands in more than GROUP_LIMIT places is lengthened to the whole
+    3. A prefix that stands in more than GROUP_LIMIT documents is lengthened to the whole
        window. Its suffixes are then equal, so a tree has nothing left to split: the
        smallest id is found with partial sums and joined back.
 
@@ -116,49 +116,50 @@ def repeated_starts(docs: DataFrame, window: int = 50) -> DataFrame:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            runs = [prefixes(words_of(text), window) for text in batch["text"]] or [prefixes([], window)]
-            which = np.repeat(np.arange(len(batch)), [len(r[0]) for r in runs][:len(batch)])
-            mark, start, n = map(np.concatenate, zip(*runs))
-            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[which], "text_hash": batch["text_hash"].to_numpy()[which],
-                                "prefix": mark, "start": start, "n": n})
-
-    runs = write_through(rows.filter("doc_id is not null").mapInPandas(
-        cut, "doc_id long, text_hash long, prefix long, start int, n int"), "passages")
-    shared = (runs.groupBy("prefix").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"),
+            marks = [np.unique(prefixes(words_of(text), window)[0]) for text in batch["text"]]
+            which = np.repeat(np.arange(len(batch)), [len(m) for m in marks])
+            yield batch[["doc_id", "text_hash"]].iloc[which].assign(prefix=np.concatenate([*marks, np.empty(0, "i8")]))
+
+    # A document counts once for each of its prefixes, however often it repeats one.
+    held = write_through(rows.filter("doc_id is not null").select("doc_id", "text_hash", "text").mapInPandas(
+        cut, "doc_id long, text_hash long, prefix long"), "passages")
+    shared = (held.groupBy("prefix").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"),
                                          F.count(F.lit(1)).alias("places"))
               .filter("least < most").select("prefix", (F.col("places") > GROUP_LIMIT).alias("wide")))
-    runs = runs.join(shared, "prefix").groupBy("doc_id", "text_hash").agg(
-        F.collect_set(F.struct("start", "n", "prefix", "wide")).alias("runs"))
+    runs = held.join(shared, "prefix").groupBy("doc_id", "text_hash").agg(
+        F.collect_set(F.struct("prefix", "wide")).alias("runs"))
     rows = write_through(rows.join(runs, ["doc_id", "text_hash"], "left"), "passages")
 
-    def stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = []
-            for doc_id, text_hash, text, runs in batch.itertuples(index=False):
-                words = words_of(text)
-                found += [(doc_id, text_hash, run["prefix"], run["start"],
-                           b" ".join(words[run["start"]:run["start"] + run["n"] + window - 1])) for run in runs]
-            yield pd.DataFrame(found, columns=["doc_id", "text_hash", "prefix", "start", "words"])
-
-    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = []
-            for doc_id, text_hash, text, runs in batch.itertuples(index=False):
-                words = words_of(text)
-                found += [(doc_id, text_hash, i, xxhash.xxh3_128_digest(b" ".join(words[i:i + window])))
-                          for run in runs for i in range(run["start"], run["start"] + run["n"])]
-            yield pd.DataFrame(found, columns=["doc_id", "text_hash", "start", "words"])
-
-    def having(wide: bool) -> DataFrame:
-        kept = F.filter("runs", lambda run: run.wide == wide)
-        return rows.select("doc_id", "text_hash", "text", kept.alias("runs")).filter(F.size("runs") > 0)
-
-    grouped = having(False).mapInPandas(stretches, "doc_id long, text_hash long, prefix long, start int, words binary")
-    in_trees = grouped.repartition("prefix").sortWithinPartitions("prefix").mapInPandas(
+    def pieces(wide: bool) -> DataFrame:
+        """The stretches of each document whose prefix is shared, or for wide prefixes
+        the digests of their windows, each once with all its places."""
+        def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                found = []
+                for doc_id, text_hash, text, chosen in batch.itertuples(index=False):
+                    words, chosen, places = words_of(text), set(chosen), {}
+                    for prefix, start, n in zip(*(column.tolist() for column in prefixes(words, window))):
+                        if prefix not in chosen:
+                            continue
+                        if wide:
+                            for i in range(start, start + n):
+                                piece = xxhash.xxh3_128_digest(b" ".join(words[i:i + window]))
+                                places.setdefault((prefix, piece), []).append(i)
+                        else:
+                            piece = b" ".join(words[start:start + n + window - 1])
+                            places.setdefault((prefix, piece), []).append(start)
+                    found += [(doc_id, text_hash, *key, at) for key, at in places.items()]
+                yield pd.DataFrame(found, columns=["doc_id", "text_hash", "prefix", "words", "starts"], dtype=object)
+
+        chosen = F.transform(F.filter("runs", lambda run: run.wide == wide), lambda run: run.prefix)
+        return (rows.select("doc_id", "text_hash", "text", chosen.alias("chosen")).filter(F.size("chosen") > 0)
+                .mapInPandas(find, "doc_id long, text_hash long, prefix long, words binary, starts array<int>"))
+
+    in_trees = pieces(wide=False).repartition("prefix").sortWithinPartitions("prefix").mapInPandas(
         lambda batches: search_groups(batches, window), "doc_id long, text_hash long, starts array<int>")
-    whole = having(True).mapInPandas(windows, "doc_id long, text_hash long, start int, words binary")
+    whole = pieces(wide=True).drop("prefix")
     first = whole.groupBy("words").agg(F.min("doc_id").alias("owner"))
-    in_wide = whole.join(first, "words").filter("owner < doc_id").select("doc_id", "text_hash", F.array("start").alias("starts"))
+    in_wide = whole.join(first, "words").filter("owner < doc_id").select("doc_id", "text_hash", "starts")
     starts = in_trees.unionAll(in_wide).groupBy("doc_id", "text_hash").agg(F.flatten(F.collect_list("starts")).alias("starts"))
     found = rows.filter("runs is not null").join(starts, ["doc_id", "text_hash"], "left").select("doc_id", "text", "starts")
     return found.unionAll(rows.filter("runs is null").select("doc_id", "text", F.lit(None).cast("array<int>").alias("starts")))
