@@ -25,7 +25,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 PIECE_BREAK = re.compile(r"(?<=\S) (?=\S)")
 SPACE_RUN = re.compile(r" \s|\s ")
 # Pieces a worker remembers from one batch to the next, which bounds its memory.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 NONE = -1
 
 

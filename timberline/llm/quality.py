@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from .tables import corpus_table, write_through
 
@@ -39,7 +40,7 @@ def text_statistics(text: str | None) -> list[float]:
             max(map(len, distinct)) ** 0.5, float(data.count(b"|")) / n]
 
 
-@F.pandas_udf("array<double>")
+@F.pandas_udf(ArrayType(DoubleType()))
 def statistics(texts: pd.Series) -> pd.Series:
     return pd.Series([text_statistics(text) for text in texts], dtype=object)
 
