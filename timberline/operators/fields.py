@@ -213,12 +213,12 @@ def route(df: DataFrame, key: str, routes: list[tuple[object, str]], default: st
           match: str = "equal", out_col: str = "output") -> DataFrame:
     """Name each row's output: the first route whose value equals (or is
     contained in) the key's text wins; null or unmatched rows take ``default``."""
-    if match not in ("equal", "contains"):
-        raise ValueError("match must be 'equal' or 'contains'")
+    if match not in ("equal", "contains", "prefix"):
+        raise ValueError("match must be 'equal', 'contains' or 'prefix'")
     c = F.col(key).cast("string")
     expr = None
     for value, output in routes:
-        cond = (c == F.lit(str(value))) if match == "equal" else c.contains(str(value))
+        cond = {"equal": c == F.lit(str(value)), "contains": c.contains(str(value)), "prefix": c.startswith(str(value))}[match]
         expr = F.when(cond, F.lit(output)) if expr is None else expr.when(cond, F.lit(output))
     expr = F.lit(default) if expr is None else expr.otherwise(F.lit(default))
     return df.withColumn(out_col, expr)

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from ..functions.columns import col_of
 
 # key, then '=' and either a quoted value (with backslash escapes) or a bare one.
-PAIR = r'([^\s="]+)=("(?:[^"\\]|\\.)*"|[^\s"]*)'
+# The loops are possessive: they need no stack, however long the value is.
+PAIR = r'([^\s="]+)=("[^"\\]*+(?:\\.[^"\\]*+)*+"|[^\s"]*)'
 
 # Text that a float parser accepts: decimal or exponent notation, inf, nan.
 FLOAT_TEXT = r"^[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf|infinity|nan))$"

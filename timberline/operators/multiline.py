@@ -10,8 +10,8 @@ one file may hold a large share of all lines. Lines are therefore cut into
 blocks of ``block_size`` seq values. A window per (file, block) finds the
 last head at or before each line; a small table with one row per block
 carries the last head, and the running line count, across block boundaries.
-Only whole records are gathered into one group, and ``max_lines`` bounds
-even those: a longer record is continued in a new record.
+Only whole records are gathered into one group. ``max_lines`` is for formats
+that limit a record: a longer one is then continued in a new record.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 def assemble(lines: DataFrame, is_head: Column, keys: tuple[str, ...] = ("host", "source"),
              order: str = "seq", value: str = "value", block_size: int = 1 << 16,
-             max_lines: int | None = 100_000, carry: tuple[str, ...] = ()) -> DataFrame:
+             max_lines: int | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per record: keys, ``order`` (first line's seq), ``lines``
     (array of the record's texts in order), ``line_count`` and ``head``
     (whether the first line is a head line). ``carry`` columns are taken from

@@ -98,7 +98,8 @@ def java_multiline_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- syslog
 
-SD = r'(-|(?:\[(?:[^\]"\\]|\\.|"(?:[^"\\]|\\.)*")*\])+)'
+# Possessive loops need no stack, however long the data is.
+SD = r'(-|(?:\[(?:[^\]"\\]++|\\.|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+\])++)'
 RFC5424 = r"^<(\d{1,3})>1 (\S+) (\S+) (\S+) (\S+) (\S+) " + SD + r"(?: (.*))?$"
 RFC3164 = r"^<(\d{1,3})>([A-Z][a-z]{2} +\d{1,2} \d{2}:\d{2}:\d{2}) (\S+) ([^:\[\s]+)(?:\[([^\]]*)\])?: ?(.*)$"
 
@@ -219,11 +220,10 @@ def kafka_rest_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     info = (level == "INFO") & (n == 16)
     abnormal = level.isin("WARN", "ERROR")
     staged = lines.filter((n < 3) | info | abnormal)
-    path_parts = F.split(F.get(tok, 9), "/", -1)
     parsed = {
         "source_ip": F.when(info, F.get(tok, 3)),
         "method": F.when(info, F.regexp_replace(F.get(tok, 8), '^"', "")),
-        "topic": F.when(info, F.when(F.size(path_parts) > 2, F.get(path_parts, 2)).otherwise(F.lit(""))),
+        "topic": F.when(info, F.regexp_extract(F.get(tok, 9), "/topics/([^/]*)", 1)),
         "code": F.when(info, num(11)),
         "resp_len": F.when(info, num(12)),
         "duration": F.when(info, num(14)),

@@ -8,14 +8,15 @@ from pyspark.sql import SparkSession
 def prepare(spark: SparkSession, case_sensitive: bool = False) -> SparkSession:
     """Set the session options every job assumes.
 
-    Times are instants rendered and bucketed in UTC, and adaptive execution
-    re-plans joins and shuffle partition counts at run time. Jobs whose output
+    Times are instants rendered and bucketed in UTC. Of a key that a JSON object
+    repeats, the last value counts. Adaptive execution re-plans joins and shuffle partition counts at run time. Jobs whose output
     has names that differ only by case (a slow-query log's ``Host`` beside the
     agent's ``host``) switch on case-sensitive names.
     """
     if case_sensitive:
         spark.conf.set("spark.sql.caseSensitive", "true")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     return spark

@@ -45,12 +45,12 @@ def file_lines(files: DataFrame, text: Column, keep: list[str]) -> DataFrame:
     """(keep..., line_no, value) for every non-blank line of each file; line_no
     counts all lines from 1, blank ones included."""
     staged = files.select(*keep, text.alias("__text"))
-    trimmed = F.when(F.col("__text").endswith("\n"),
-                     F.substring(F.col("__text"), F.lit(1), F.length("__text") - 1)).otherwise(F.col("__text"))
-    pieces = F.when(F.length("__text") > 0, F.split(trimmed, "\n", -1)).otherwise(F.array().cast("array<string>"))
+    split = F.split("__text", "\r?\n", -1)
+    # After a final newline there is no line.
+    pieces = F.when(F.col("__text").endswith("\n"), F.slice(split, F.lit(1), F.size(split) - 1)).when(
+        F.length("__text") > 0, split).otherwise(F.array().cast("array<string>"))
     exploded = staged.select(*keep, F.posexplode(pieces).alias("__pos", "__line"))
-    line = F.regexp_replace("__line", "\r$", "")
-    out = exploded.select(*keep, (F.col("__pos") + 1).cast("bigint").alias("line_no"), line.alias("value"))
+    out = exploded.select(*keep, (F.col("__pos") + 1).cast("bigint").alias("line_no"), F.col("__line").alias("value"))
     return out.filter(~is_blank("value"))
 
 

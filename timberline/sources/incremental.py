@@ -12,17 +12,18 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def key_range_predicates(cursor: int, batch: int, upper: int) -> list[str]:
+def key_range_predicates(cursor: int, batch: int, upper: int, key: str = "row_id") -> list[str]:
     """Half-open key ranges [c, c+b), [c+b, c+2b), ... up to past ``upper``,
     as SQL predicates (usable as ``spark.read.jdbc(predicates=...)``)."""
     out = []
     lo = cursor
     while lo <= upper:
-        out.append(f"row_id >= {lo} AND row_id < {lo + batch}")
+        out.append(f"{key} >= {lo} AND {key} < {lo + batch}")
         lo += batch
     return out
 
@@ -30,24 +31,28 @@ def key_range_predicates(cursor: int, batch: int, upper: int) -> list[str]:
 def read_key_ranges(source: DataFrame, key: str, cursor: int, batch: int) -> tuple[DataFrame, int]:
     """Rows with ``key`` > cursor and the new cursor (the largest key read).
 
-    The largest key comes from a pushed-down aggregate. Over a DataFrame source
-    the half-open ranges up to it cover every key above the cursor, so they are
-    one pushed filter; ``read_sql_key_ranges`` issues them as separate JDBC
+    The largest key comes from a pushed-down aggregate. Rows that arrive after it
+    was taken have larger keys and wait for the next read. Over a DataFrame source
+    the half-open ranges are one pushed filter; ``read_sql_key_ranges`` issues them as separate JDBC
     partitions instead.
     """
     upper = source.agg(F.max(key)).first()[0]
     if upper is None or upper <= cursor:
         return source.limit(0), cursor
-    last = cursor + (-(-(upper - cursor + 1) // batch)) * batch
-    return source.filter((F.col(key) > cursor) & (F.col(key) < last)), int(upper)
+    return source.filter((F.col(key) > cursor) & (F.col(key) <= upper)), int(upper)
 
 
 def read_sql_key_ranges(spark: SparkSession, url: str, table: str, cursor: int, batch: int, upper: int,
-                        properties: dict[str, str] | None = None) -> DataFrame:
+                        properties: dict[str, str] | None = None, key: str = "row_id") -> DataFrame:
     """A JDBC read with one partition per half-open key range."""
-    preds = key_range_predicates(cursor, batch, upper)
+    preds = key_range_predicates(cursor, batch, upper, key)
     rows = spark.read.jdbc(url, table, predicates=preds, properties=properties or {})
-    return rows.filter(F.col("row_id") > cursor)
+    return rows.filter((F.col(key) > cursor) & (F.col(key) <= upper))
+
+
+def as_utc(time: dt.datetime) -> dt.datetime:
+    """A time without a zone is meant in UTC, wherever the driver runs."""
+    return time if time.tzinfo else time.replace(tzinfo=dt.timezone.utc)
 
 
 def time_slices(start: dt.datetime, end: dt.datetime, step: dt.timedelta) -> list[tuple[dt.datetime, dt.datetime]]:
@@ -72,7 +77,8 @@ def read_time_slices(source: DataFrame, ts_col: str, start: dt.datetime, end: dt
         return source.limit(0).withColumn("slice_start", F.lit(None).cast("timestamp"))
     lo, hi = slices[0][0], slices[-1][1]
     step_us = int(step.total_seconds() * 1_000_000)
-    lo_us = int(lo.replace(tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+    lo, hi = as_utc(lo), as_utc(hi)
+    lo_us = int(lo.timestamp() * 1_000_000)
     rows = source.filter((F.col(ts_col) >= F.lit(lo)) & (F.col(ts_col) < F.lit(hi)))
     k = F.floor((F.unix_micros(F.col(ts_col)) - F.lit(lo_us)) / F.lit(step_us))
     return rows.withColumn("slice_start", F.timestamp_micros(F.lit(lo_us) + k * F.lit(step_us)))
@@ -92,7 +98,7 @@ def dated_names(pattern: str, as_of: dt.date, history: int) -> list[str]:
 
 
 def rows_after(source: DataFrame, col: str, cursor, inclusive: bool) -> DataFrame:
-    c = F.lit(cursor)
+    c = F.lit(as_utc(cursor) if isinstance(cursor, dt.datetime) else cursor)
     return source.filter(F.col(col) >= c if inclusive else F.col(col) > c)
 
 
@@ -105,7 +111,9 @@ def save_cursor(spark: SparkSession, path: str, value) -> None:
 def load_cursor(spark: SparkSession, path: str, default=None):
     try:
         rows = spark.read.text(path).collect()
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return default
     if not rows:
         return default
