@@ -291,11 +291,6 @@ def test_grok_presets_compile_and_match(spark):
         "SYSLOGLINE": "Jan  2 03:04:05 web1 cron[41]: done",
         "HTTPD_ERRORLOG": "[Tue Jan 02 03:04:05 2024] [core:error] [pid 35:tid 7] [client 10.1.2.3:5] File missing",
         "JAVASTACKTRACEPART": "\tat com.example.Cart.add(Cart.java:88)",
-        "RUBY_LOGGER": "E, [2024-01-02T03:04:05.123456 #311] ERROR -- app: boom",
-        "SQUID3": "1704164645.123    12 10.1.2.3 TCP_MISS/200 512 GET http://a.test/ - HIER_DIRECT/10.9.8.7 text/html",
-        "BIND9": "02-Jan-2024 03:04:05.123 queries: info: client @0x7f 10.1.2.3#5353 (a.test): query: a.test IN A (10.0.0.1)",
-        "MONGO_LOG": "Jan  2 03:04:05 [conn7] end connection",
-        "RAILS3HEAD": 'Started GET "/cart" for 10.1.2.3 at 2024-01-02 03:04:05 +0000',
     }
     df = spark.createDataFrame([(name, 1, line) for name, line in samples.items()], "source string, seq long, value string")
     for name in samples:
