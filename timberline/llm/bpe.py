@@ -24,8 +24,9 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # cut there first and the pieces looked up.
 PIECE_BREAK = re.compile(r"(?<=\S) (?=\S)")
 SPACE_RUN = re.compile(r" \s|\s ")
-# Pieces a worker remembers from one batch to the next, which bounds its memory.
-REMEMBERED = 600_000
+# A worker remembers up to about twice so many pieces from batch to batch, the ones
+# used last, which bounds its memory.
+REMEMBERED = 300_000
 NONE = -1
 
 
@@ -43,6 +44,7 @@ class Vocabulary:
         self.pair, self.merge = np.array(merges or [(NONE, NONE)]).T.copy()
         self.split = regex.compile(SPLIT)
         self.known: dict[str | tuple[str], bytes] = {}
+        self.older: dict[str | tuple[str], bytes] = {}
 
     def merge_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The token that each two neighbours merge into, which is also the rank of
@@ -140,7 +142,8 @@ class Vocabulary:
             cut.append(pieces)
         needed = set().union(*cut)
         if len(self.known) > REMEMBERED:
-            self.known = {piece: self.known[piece] for piece in needed & self.known.keys()}
+            self.known, self.older = {}, self.known
+        self.known.update((piece, self.older[piece]) for piece in needed - self.known.keys() if piece in self.older)
         self.learn(needed - self.known.keys())
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
 
