@@ -227,14 +227,15 @@ def route(df: DataFrame, key: str, routes: list[tuple[object, str]], default: st
 def stable_record_id(*cols: str | Column) -> Column:
     """A 64-bit id for (partition int, offset long, elem int) positions.
 
-    The three parts are packed into disjoint bit ranges (11, 40 and 12 bits),
-    which is unique while they fit; positions outside those ranges fall back to
-    a 64-bit hash of the parts.
+    The three parts are packed into disjoint bit ranges (11, 40 and 12 bits). A
+    position that does not fit fails the job, because any other id for it could
+    collide. A null part gives a null id.
     """
     p, o, e = [F.col(c) if isinstance(c, str) else c for c in cols]
     fits = (p.between(0, 2047)) & (o.between(0, (1 << 40) - 1)) & (e.between(0, 4095))
     packed = (F.shiftleft(p.cast("bigint"), 52) + F.shiftleft(o.cast("bigint"), 12) + e.cast("bigint"))
-    return F.when(fits, packed).otherwise(F.xxhash64(p, o, e))
+    error = F.raise_error(F.format_string("no record id for position %s/%s/%s", p, o, e)).cast("bigint")
+    return F.when(~fits, error).otherwise(packed)
 
 
 def conform(df: DataFrame, schema: list[dict], keep_rest: bool = False, id_cols: list[str] | None = None,

@@ -189,12 +189,19 @@ def search_documents(df: DataFrame, index: str, time_col: str, now: str, rotatio
     return df.withColumns({"index": name, "document": doc})
 
 
+def bulk_entry(index: str = "index", document: str = "document") -> Column:
+    """The two lines of a search engine's bulk request that store one document."""
+    action = F.to_json(F.struct(F.struct(F.col(index).alias("_index")).alias("index")))
+    return F.concat(action, F.lit("\n"), F.col(document))
+
+
 def number_batches(df: DataFrame, order: list[str], batch_size: int, partitions: int | None = None) -> DataFrame:
     """Number rows in ``order`` and cut them into batches of ``batch_size``.
 
     Row numbers are global without a single-task window: rows are range
     partitioned on the order, each partition is numbered locally, and a small
     table of per-partition counts (one row per partition) gives the offsets.
+    Added columns: ``row_no`` and ``batch_no``, both from 0.
     The partitioned rows are checkpointed so both passes see the same layout.
     """
     spark = df.sparkSession
@@ -211,8 +218,8 @@ def number_batches(df: DataFrame, order: list[str], batch_size: int, partitions:
         "__off", F.coalesce(F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)),
                             F.lit(0)))
     out = local.join(F.broadcast(offsets.select("__pid", "__off")), "__pid")
-    rn = F.col("__off") + F.col("__local")
-    return out.withColumn("batch_no", F.floor(rn / batch_size).cast("int")).drop("__pid", "__local", "__off")
+    out = out.withColumn("row_no", (F.col("__off") + F.col("__local")).cast("long"))
+    return out.withColumn("batch_no", F.expr(f"row_no div {batch_size}").cast("int")).drop("__pid", "__local", "__off")
 
 
 def render_body(lines: list[str], protocol: str = "json_lines", header: str | None = None) -> bytes:
@@ -249,27 +256,30 @@ class FolderTransport:
 
 
 def http_transport(url: str, batch_no: int, body: bytes, headers: dict[str, str]) -> int:
-    """POST the body to the URL."""
+    """POST the body to the URL; returns the status, also that of a refusal."""
+    import urllib.error
     import urllib.request
     req = urllib.request.Request(url, data=body, headers=headers, method="POST")
-    with urllib.request.urlopen(req, timeout=30) as resp:
-        return resp.status
+    try:
+        with urllib.request.urlopen(req, timeout=30) as resp:
+            return resp.status
+    except urllib.error.HTTPError as refusal:
+        return refusal.code
 
 
 def write_http(batched: DataFrame, url: str, line_col: str = "line", batch_col: str = "batch_no",
                protocol: str = "json_lines", gzip_body: bool = True, transport=http_transport,
                tries: int = 3) -> DataFrame:
     """Send one request per batch (batches bounded by ``number_batches``) and
-    return (batch_no, rows, status). Bodies are built and sent inside the
-    tasks, one group per batch."""
+    return (batch_no, rows, status, error). Bodies are built and sent inside the
+    tasks, one group per batch, with lines in the order of ``row_no``."""
     import gzip as gz
 
     import pandas as pd
 
     def send(pdf: "pd.DataFrame") -> "pd.DataFrame":
         batch_no = int(pdf[batch_col].iloc[0])
-        order = pdf.sort_values("__order") if "__order" in pdf else pdf
-        body = render_body(order[line_col].tolist(), protocol)
+        body = render_body(pdf.sort_values("row_no")[line_col].tolist(), protocol)
         headers = {"Content-Type": "application/json" if protocol.startswith("json") else "text/plain"}
         if gzip_body:
             body = gz.compress(body)
@@ -277,15 +287,25 @@ def write_http(batched: DataFrame, url: str, line_col: str = "line", batch_col:
         status, err = None, None
         for _ in range(tries):
             try:
-                status = int(transport(url, batch_no, body, headers))
+                status, err = int(transport(url, batch_no, body, headers)), None
                 if status < 500:
                     break
             except Exception as exc:
                 err = str(exc)
         return pd.DataFrame({"batch_no": [batch_no], "rows": [len(pdf)], "status": [status], "error": [err]})
 
-    staged = batched.select(batch_col, line_col, F.monotonically_increasing_id().alias("__order"))
-    return staged.groupBy(batch_col).applyInPandas(send, "batch_no int, rows long, status int, error string")
+    return (batched.select(batch_col, line_col, "row_no").groupBy(batch_col)
+            .applyInPandas(send, "batch_no int, rows long, status int, error string"))
+
+
+def send_all(batched: DataFrame, url: str, report_dir: str, **options) -> None:
+    """``write_http``, with each request's outcome written to ``report_dir``. Raises
+    an error if any request failed, after all have been tried."""
+    write_http(batched, url, **options).write.mode("overwrite").parquet(report_dir)
+    report = batched.sparkSession.read.parquet(report_dir)
+    failed = report.filter("status IS NULL OR status >= 400").count()
+    if failed:
+        raise RuntimeError(f"{failed} requests failed; {report_dir} lists them")
 
 
 def write_rendered(rendered: DataFrame, text_col: str, out_dir: str, partition_by: str | None = None,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import path_endswith, utc_floor
 from ..operators import fields, keyvalue, sinks
 from ..operators.json_records import structure_json
-from ..session import prepare, work_dir
+from ..session import full_path, prepare, work_dir
 from ..sources.tables import log_files, read_table
 
 KEYS = ["host", "source", "seq"]
@@ -261,12 +261,15 @@ def kafka_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return msgs.select(*RECORD_KEYS, "topic", "value")
 
 
-def search_bulk_export(spark: SparkSession, data_dir: str, now: str = "2026-03-09T00:00:00Z") -> DataFrame:
-    """Search bulk documents with aliased fields, a send time and an 'applogs-yyyy.MM.dd' index."""
+def search_bulk_export(spark: SparkSession, data_dir: str, now: str = "2026-03-09T00:00:00Z",
+                       out_dir: str | None = None) -> DataFrame:
+    """Write bulk request files for a search engine: documents with aliased fields, a
+    send time and an 'applogs-yyyy.MM.dd' index. Returns each record's document."""
     good = good_json_rows(spark, data_dir)
     docs = sinks.search_documents(good, "applogs", "time", now, rotation="daily",
                                   aliases={"user_id": "uid", "msg": "message"})
-    return docs.select(*RECORD_KEYS, "index", "document")
+    rendered = docs.select(*RECORD_KEYS, "index", "document", sinks.bulk_entry().alias("entry"))
+    return sinks.write_rendered(rendered, "entry", out_dir or work_dir(spark, "search_bulk_export")).drop("entry")
 
 
 def http_batch_export(spark: SparkSession, data_dir: str, batch_size: int = 500, url: str | None = None,
@@ -281,12 +284,12 @@ def http_batch_export(spark: SparkSession, data_dir: str, batch_size: int = 500,
     good = good_json_rows(spark, data_dir)
     batched = sinks.number_batches(good, RECORD_KEYS, batch_size)
     batched = batched.withColumn("line", sinks.json_of_fields(good))
+    out_dir = full_path(spark, out_dir or work_dir(spark, "http_batch_export"))
     if url is not None:
-        sinks.write_http(batched, url).collect()
+        sinks.send_all(batched, url, f"{out_dir}/requests")
         return batched.select(*RECORD_KEYS, "batch_no", "line")
-    out_dir = out_dir or work_dir(spark, "http_batch_export")
-    sinks.write_http(batched, "file", transport=sinks.FolderTransport(out_dir)).collect()
-    sent = spark.read.text(out_dir)
+    sinks.send_all(batched, "file", f"{out_dir}/requests", transport=sinks.FolderTransport(f"{out_dir}/bodies"))
+    sent = spark.read.text(f"{out_dir}/bodies")
     batch_no = F.regexp_extract(F.col("_metadata.file_path"), r"batch-(\d+)\.jsonl", 1).cast("int")
     keys = F.from_json("value", "host string, source string, seq long, elem int")
     return sent.select(keys.alias("k"), batch_no.alias("batch_no"), F.col("value").alias("line")).select(
@@ -300,7 +303,7 @@ def dead_letter_delivery(spark: SparkSession, data_dir: str, failure_rate: float
     table. Returns each record's outcome."""
     from ..operators.delivery import RequiredFieldsSink, deliver
     good = good_json_rows(spark, data_dir)
-    out_dir = out_dir or work_dir(spark, "dead_letter_delivery")
+    out_dir = full_path(spark, out_dir or work_dir(spark, "dead_letter_delivery"))
     payload = good.select(*RECORD_KEYS, sinks.json_of_fields(good).alias("line"),
                           F.col("latency_ms").isNull().alias("__missing"))
     sink = RequiredFieldsSink(out_dir + "/delivered", required=["latency_ms"],

@@ -9,9 +9,10 @@ def prepare(spark: SparkSession, case_sensitive: bool = False) -> SparkSession:
     """Set the session options every job assumes.
 
     Times are instants rendered and bucketed in UTC. Of a key that a JSON object
-    repeats, the last value counts. Adaptive execution re-plans joins and shuffle partition counts at run time. Jobs whose output
-    has names that differ only by case (a slow-query log's ``Host`` beside the
-    agent's ``host``) switch on case-sensitive names.
+    repeats, the last value counts. Adaptive execution re-plans joins and shuffle
+    partition counts at run time. Jobs whose output has names that differ only by
+    case (a slow-query log's ``Host`` beside the agent's ``host``) switch on
+    case-sensitive names.
     """
     if case_sensitive:
         spark.conf.set("spark.sql.caseSensitive", "true")
@@ -52,6 +53,13 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{root.rstrip('/')}/timberline/{job}/{uuid.uuid4().hex}"
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme, as Spark resolves it. Tasks that write files
+    themselves need it, because without a scheme they would use their own disk."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The checkpoint folder for ``DataFrame.checkpoint``: the one the cluster
     names, or (only in local mode, where the machine is the cluster) a fresh
