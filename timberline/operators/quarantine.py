@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import work_dir
+
 
 def finish(df: DataFrame, keys: list[str], ok: Column, raw: Column,
            parsed: dict[str, Column], keep_raw: bool = False) -> DataFrame:
@@ -45,6 +47,22 @@ def structure_raw(df: DataFrame, keys: list[str], value_col: str = "value", now:
     return df.select(*keys, F.col(value_col).alias("raw"), ts.alias("timestamp"))
 
 
+def store_table(table: DataFrame, job: str, out_dir: str | None = None) -> DataFrame:
+    """Write a job's table and read it back.
+
+    Rejected rows are written apart: ``rejected=false`` holds the typed table and
+    ``rejected=true`` the quarantine. ``out_dir`` defaults to a fresh folder below
+    the shared checkpoint folder.
+    """
+    spark = table.sparkSession
+    out_dir = out_dir or work_dir(spark, job)
+    writer = table.write.mode("overwrite")
+    if "rejected" in table.columns:
+        writer = writer.partitionBy("rejected")
+    writer.parquet(out_dir)
+    return spark.read.schema(table.schema).parquet(out_dir).select(*[F.col(f"`{c}`") for c in table.columns])
+
+
 def pipeline_stats(lines: DataFrame, parsed: DataFrame, by: list[str], order: str = "seq",
                    value_col: str = "value") -> DataFrame:
     """Read and parse counters per group: lines and UTF-8 bytes read (blank
