@@ -221,6 +221,16 @@ def test_personal_data(spark):
     assert (found[11], found[13]) == (["local_phone:5:17"], ["iban:0:22"])
 
 
+def test_one_context_word_serves_a_list_of_numbers(spark):
+    # The numbers are made up for this test.
+    numbers = [f"555 555-01{i:02}" for i in range(9)]
+    texts = ["call " + " or ".join(numbers[:2]), "Phone list:\n" + "\n".join(f"Person {n[-2:]}: {n}" for n in numbers),
+             " or ".join(numbers), f"call {numbers[0]} {'and so on ' * 5}{numbers[1]}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [s.text for s in r.all_spans] for r in pii.find_personal_data(docs).collect()}
+    assert found == {0: numbers[:2], 1: numbers, 2: [], 3: numbers[:1]}
+
+
 def test_empty_tables(spark):
     docs, ranks = empty(spark), bpe.read_vocabulary()
     labels = spark.createDataFrame([], "doc_id long, quality int")

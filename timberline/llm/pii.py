@@ -46,7 +46,7 @@ class Kind:
 
     ``hint`` is a cheap test that a text must pass to be searched at all. ``confirm``
     is the validator. A hit scores ``score``, and 0.3 more if a word of ``context``
-    stands shortly before it.
+    stands shortly before it or before the list of hits that it goes on.
     """
 
     name: str
@@ -89,7 +89,9 @@ def find_kind(text: Column, kind: Kind, rank: int) -> Column:
     """All confirmed hits of one kind, leftmost first and without overlap.
 
     A split by the same pattern gives the texts between the hits; the lengths of both
-    add up to the hits' places, in code points.
+    add up to the hits' places, in code points. Context is looked for in the
+    CONTEXT_LENGTH characters before a hit, earlier hits included. A hit that follows
+    one with context within that length has it too, so one word serves a whole list.
     """
     hits = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
     gaps = F.split(text, kind.pattern, -1)
@@ -97,16 +99,20 @@ def find_kind(text: Column, kind: Kind, rank: int) -> Column:
     def place(state: Column, pair: Column) -> Column:
         start = state.at + F.length(pair.gap)
         end = start + F.length(pair.hit)
-        near = F.lower(F.right(pair.gap, F.lit(CONTEXT_LENGTH))).rlike(rf"\b(?:{kind.context})")
+        before = F.right(F.concat(state.before, pair.gap), F.lit(CONTEXT_LENGTH))
+        near = (state.near & (F.length(pair.gap) <= CONTEXT_LENGTH)) | F.lower(before).rlike(rf"\b(?:{kind.context})")
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind.name).alias("kind"),
                         pair.hit.alias("text"), F.when(near, kind.score + 0.3).otherwise(kind.score).alias("score"))
-        return F.struct(end.alias("at"), F.concat(state.spans, F.array(span)).alias("spans"))
+        last = F.right(F.concat(before, pair.hit), F.lit(CONTEXT_LENGTH))
+        return F.struct(end.alias("at"), last.alias("before"), near.alias("near"),
+                        F.concat(state.spans, F.array(span)).alias("spans"))
 
     # The text after the last hit has no partner; its pair is left out.
     pairs = F.zip_with(gaps, hits, lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
     pairs = F.slice(pairs, F.lit(1), F.size(hits))
     none = F.lit(None).cast(SPAN)
-    start = F.struct(F.lit(0).alias("at"), F.coalesce(none, F.array().cast(SPAN)).alias("spans"))
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.lit(False).alias("near"),
+                     F.coalesce(none, F.array().cast(SPAN)).alias("spans"))
     placed = F.aggregate(pairs, start, place, lambda state: state.spans)
     return F.when(text.rlike(kind.hint), F.filter(placed, lambda span: kind.confirm(span.text))).otherwise(F.array().cast(SPAN))
 
