@@ -119,6 +119,28 @@ def test_repeated_passages(docs, rows, monkeypatch, limit):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in found} == want
 
 
+def test_groups_are_bounded_by_stretches(spark, monkeypatch):
+    limit, search, rng = 30, passages.search_groups, random.Random(3)
+
+    def watched(batches, window):
+        batches = list(batches)
+        assert max(Counter(p for batch in batches for p in batch["prefix"]).values(), default=0) <= limit
+        yield from search(iter(batches), window)
+
+    def fresh(n):
+        return [f"{rng.getrandbits(60):x}" for _ in range(n)]
+
+    # Of many phrases, the one with the least hash marks every window it stands in.
+    phrase = min((fresh(12) for _ in range(3000)),
+                 key=lambda words: passages.prefixes([w.encode() for w in words], 12)[0].view("u8")[0])
+    texts = [[w for _ in range(40) for w in (*fresh(40), *phrase, *fresh(40))] for _ in range(3)]
+    texts[1] += texts[0][:92]
+    monkeypatch.setattr(passages, "GROUP_LIMIT", limit)
+    monkeypatch.setattr(passages, "search_groups", watched)
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in passages.remove_repeats(docs).collect()} == {0: 0, 1: 92, 2: 0}
+
+
 def test_byte_pairs_equal_tiktoken(spark, docs, rows):
     ranks = bpe.read_vocabulary()
     vocabulary = bpe.Vocabulary(ranks)

@@ -17,7 +17,7 @@ from .tables import corpus_table, write_through
 MARK = 12
 # Words on an edge of a suffix tree.
 EDGE = 10
-# A prefix that more documents share is lengthened to the whole window.
+# A prefix with more stretches of words is lengthened to the whole window.
 GROUP_LIMIT = 4096
 
 
@@ -47,6 +47,19 @@ def prefixes(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, n
     return marks[at[first]].view("i8"), first.astype("i4"), np.diff(first, append=len(at)).astype("i4")
 
 
+def count_stretches(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each prefix of a document once, and how many different stretches of words it has."""
+    marks, first, sizes = prefixes(words, window)
+    each, which, counts = np.unique(marks, return_inverse=True, return_counts=True)
+    if len(each) < len(marks):
+        again = np.flatnonzero(counts[which] > 1)
+        found = {(i, xxhash.xxh3_128_digest(b" ".join(words[start:start + n + window - 1])))
+                 for i, start, n in zip(which[again].tolist(), first[again].tolist(), sizes[again].tolist())}
+        different = np.bincount([i for i, _ in found], minlength=len(each))
+        counts = np.where(counts > 1, different, counts)
+    return each, counts
+
+
 def repeats(stretches: list[list[bytes]], owners: list[int], window: int) -> list[list[int]]:
     """For each stretch of words, the places of windows that a stretch with a smaller
     owner has too.
@@ -105,8 +118,8 @@ def repeated_starts(docs: DataFrame, window: int = 50) -> DataFrame:
        only one document has are dropped.
     2. Each run left is cut out as a stretch of words. The stretches of a prefix meet
        in one task, which builds their suffix tree.
-    3. A prefix that stands in more than GROUP_LIMIT documents is lengthened to the whole
-       window. Its suffixes are then equal, so a tree has nothing left to split: the
+    3. A prefix with more than GROUP_LIMIT stretches, counted as they would meet in its
+       task, is lengthened to the whole window. Its suffixes are then equal, so a tree has nothing left to split: the
        smallest id is found with partial sums and joined back.
 
     A row without an id neither removes nor loses anything. Rows that repeat an id
@@ -116,16 +129,18 @@ def repeated_starts(docs: DataFrame, window: int = 50) -> DataFrame:
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            marks = [np.unique(prefixes(words_of(text), window)[0]) for text in batch["text"]]
-            which = np.repeat(np.arange(len(batch)), [len(m) for m in marks])
-            yield batch[["doc_id", "text_hash"]].iloc[which].assign(prefix=np.concatenate([*marks, np.empty(0, "i8")]))
+            found = [count_stretches(words_of(text), window) for text in batch["text"]]
+            which = np.repeat(np.arange(len(batch)), [len(marks) for marks, _ in found])
+            yield batch[["doc_id", "text_hash"]].iloc[which].assign(
+                prefix=np.concatenate([*(marks for marks, _ in found), np.empty(0, "i8")]),
+                stretches=np.concatenate([*(counts for _, counts in found), np.empty(0, "i8")]))
 
-    # A document counts once for each of its prefixes, however often it repeats one.
+    # Equal stretches of a document count once, because it sends them once.
     held = write_through(rows.filter("doc_id is not null").select("doc_id", "text_hash", "text").mapInPandas(
-        cut, "doc_id long, text_hash long, prefix long"), "passages")
+        cut, "doc_id long, text_hash long, prefix long, stretches long"), "passages")
     shared = (held.groupBy("prefix").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most"),
-                                         F.count(F.lit(1)).alias("places"))
-              .filter("least < most").select("prefix", (F.col("places") > GROUP_LIMIT).alias("wide")))
+                                         F.sum("stretches").alias("stretches"))
+              .filter("least < most").select("prefix", (F.col("stretches") > GROUP_LIMIT).alias("wide")))
     runs = held.join(shared, "prefix").groupBy("doc_id", "text_hash").agg(
         F.collect_set(F.struct("prefix", "wide")).alias("runs"))
     rows = write_through(rows.join(runs, ["doc_id", "text_hash"], "left"), "passages")
