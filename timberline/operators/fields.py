@@ -224,18 +224,37 @@ def route(df: DataFrame, key: str, routes: list[tuple[object, str]], default: st
     return df.withColumn(out_col, expr)
 
 
+# Bits of a record id for partition, offset and elem. Ids of the first layout are positive;
+# the others share the negative numbers, told apart by the two bits after the sign.
+ID_LAYOUTS = ((11, 40, 12), (11, 32, 18), (6, 37, 18), (16, 33, 12), (11, 24, 26))
+
+
+def id_layouts() -> list[tuple[int, tuple[int, int, int]]]:
+    """Each layout's least id and its bits."""
+    return [(-(1 << 63) + ((i - 1) << 61) if i else 0, bits) for i, bits in enumerate(ID_LAYOUTS)]
+
+
 def stable_record_id(*cols: str | Column) -> Column:
     """A 64-bit id for (partition int, offset long, elem int) positions.
 
-    The three parts are packed into disjoint bit ranges (11, 40 and 12 bits). A
-    position that does not fit fails the job, because any other id for it could
-    collide. A null part gives a null id.
+    The three parts are packed into disjoint bit ranges by the first layout of
+    ID_LAYOUTS that holds them, so no two positions share an id. A position that fits
+    none has a null id, and ``record_id_error`` names it. A null part gives a null id.
     """
+    parts = [F.col(c) if isinstance(c, str) else c for c in cols]
+    p, o, e = [c.cast("bigint") for c in parts]
+    found = []
+    for least, (p_bits, o_bits, e_bits) in id_layouts():
+        fits = (p.between(0, (1 << p_bits) - 1) & o.between(0, (1 << o_bits) - 1) & e.between(0, (1 << e_bits) - 1))
+        found.append(F.when(fits, F.lit(least).cast("bigint") + F.shiftleft(p, o_bits + e_bits) + F.shiftleft(o, e_bits) + e))
+    return F.coalesce(*found)
+
+
+def record_id_error(*cols: str | Column) -> Column:
+    """Why a position without a null part has no ``stable_record_id``, else null."""
     p, o, e = [F.col(c) if isinstance(c, str) else c for c in cols]
-    fits = (p.between(0, 2047)) & (o.between(0, (1 << 40) - 1)) & (e.between(0, 4095))
-    packed = (F.shiftleft(p.cast("bigint"), 52) + F.shiftleft(o.cast("bigint"), 12) + e.cast("bigint"))
-    error = F.raise_error(F.format_string("no record id for position %s/%s/%s", p, o, e)).cast("bigint")
-    return F.when(~fits, error).otherwise(packed)
+    whole = p.isNotNull() & o.isNotNull() & e.isNotNull()
+    return F.when(whole & stable_record_id(p, o, e).isNull(), F.format_string("no record id for position %s/%s/%s", p, o, e))
 
 
 def conform(df: DataFrame, schema: list[dict], keep_rest: bool = False, id_cols: list[str] | None = None,

@@ -126,20 +126,26 @@ def field_rename(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*RECORD, "event_id", "event_type", "user_id", "client_ip", "ctx")
 
 
-def schema_conform(spark: SparkSession, data_dir: str, now: str = "2026-03-09T00:00:00Z") -> DataFrame:
-    """Fit events to the target schema: event_id long required (0), type
-    string required ('unknown'), user from user_id, at date, amount float; add
-    a stable 64-bit record id and the send time."""
-    ev = app_events(spark, data_dir)
-    return ev.select(
+def conform_events(events: DataFrame, now: str) -> DataFrame:
+    """Events in the target schema. ``record_id_error`` reports a position that has no
+    record id; the row stays."""
+    return events.select(
         *RECORD,
         F.coalesce(F.col("event_id"), F.lit(0).cast("bigint")).alias("event_id"),
         F.coalesce(F.col("type"), F.lit("unknown")).alias("type"),
         F.col("user_id").alias("user"),
         F.col("at"),
         F.col("amount"),
-        fields.stable_record_id("partition", "offset", "elem").alias("record_id"),
-        F.to_timestamp(F.lit(now)).alias("send_time"))
+        fields.stable_record_id(*RECORD).alias("record_id"),
+        F.to_timestamp(F.lit(now)).alias("send_time"),
+        fields.record_id_error(*RECORD).alias("record_id_error"))
+
+
+def schema_conform(spark: SparkSession, data_dir: str, now: str = "2026-03-09T00:00:00Z") -> DataFrame:
+    """Fit events to the target schema: event_id long required (0), type
+    string required ('unknown'), user from user_id, at date, amount float; add
+    a stable 64-bit record id and the send time."""
+    return conform_events(app_events(spark, data_dir), now).drop("record_id_error")
 
 
 def schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,12 +225,16 @@ FROM w
 """
 
 
+_RECORD_ID_SQL = "CASE " + " ".join(
+    f'WHEN partition BETWEEN 0 AND {(1 << p) - 1} AND "offset" BETWEEN 0 AND {(1 << o) - 1} AND elem BETWEEN 0 AND {(1 << e) - 1} '
+    f'THEN CAST({least} + CAST(partition AS HUGEINT) * {1 << (o + e)} + CAST("offset" AS HUGEINT) * {1 << e} + elem AS BIGINT)'
+    for least, (p, o, e) in fields.id_layouts()) + " END"
+
 SCHEMA_CONFORM_SQL = f"""
 WITH e AS ({APP_EVENT_ROWS_SQL})
 SELECT partition, "offset", elem, coalesce(event_id, 0) AS event_id, coalesce(type, 'unknown') AS type,
   user_id AS user, "at", amount,
-  CASE WHEN partition BETWEEN 0 AND 2047 AND "offset" BETWEEN 0 AND 1099511627775 AND elem BETWEEN 0 AND 4095
-       THEN (CAST(partition AS BIGINT) << 52) + ("offset" << 12) + elem END AS record_id,
+  {_RECORD_ID_SQL} AS record_id,
   TIMESTAMPTZ '2026-03-09 00:00:00+00' AS send_time
 FROM e WHERE NOT rejected
 """
