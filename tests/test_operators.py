@@ -4,6 +4,7 @@ including the deliberately broken lines."""
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -299,3 +300,26 @@ def test_grok_presets_compile_and_match(spark):
     java = structure_grok(df.filter(F.col("source") == "JAVASTACKTRACEPART"), ["source", "seq"],
                           ["%{JAVASTACKTRACEPART}"]).first()
     assert (java["class"], java["method"], java["file"], java["line"]) == ("com.example.Cart", "add", "Cart.java", 88)
+
+
+@pytest.mark.parametrize("name, line, fields", [
+    ("RUBY_LOGGER", "E, [2024-01-02T03:04:05.123456 #311] ERROR -- app: boom",
+     {"timestamp": "2024-01-02T03:04:05.123456", "pid": 311, "loglevel": "ERROR", "progname": "app", "message": "boom"}),
+    ("SQUID3", "1704164645.123    12 10.1.2.3 TCP_MISS/200 512 GET http://a.test/ - HIER_DIRECT/10.9.8.7 text/html",
+     {"timestamp": "1704164645.123", "duration": 12, "client_address": "10.1.2.3", "cache_result": "TCP_MISS",
+      "status_code": 200, "bytes": 512, "request_method": "GET", "url": "http://a.test/", "user": "-",
+      "hierarchy_code": "HIER_DIRECT", "server": "10.9.8.7", "content_type": "text/html"}),
+    ("BIND9", "02-Jan-2024 03:04:05.123 queries: info: client @0x7f 10.1.2.3#5353 (a.test): query: a.test IN A (10.0.0.1)",
+     {"timestamp": "02-Jan-2024 03:04:05.123", "loglevel": "info", "clientip": "10.1.2.3", "clientport": 5353,
+      "query": "a.test", "querytype": "A", "dns": "10.0.0.1"}),
+    ("BIND9", "02-Jan-2024 03:04:05.123 client 10.1.2.3#5353 (a.test): view in: query: a.test IN AAAA +E(0)K (10.0.0.1)",
+     {"loglevel": None, "clientip": "10.1.2.3", "query": "a.test", "querytype": "AAAA", "dns": "10.0.0.1"}),
+    ("MONGO_LOG", "Jan  2 03:04:05 [conn7] end connection",
+     {"timestamp": "Jan  2 03:04:05", "component": "conn7", "message": "end connection"}),
+    ("RAILS3HEAD", 'Started GET "/cart" for 10.1.2.3 at 2024-01-02 03:04:05 +0000',
+     {"verb": "GET", "request": "/cart", "clientip": "10.1.2.3", "timestamp": "2024-01-02 03:04:05 +0000"}),
+])
+def test_grok_presets_give_the_fields_of_server_logs(spark, name, line, fields):
+    # The lines are made up for this test.
+    row = structure_grok(spark.createDataFrame([(1, line)], "seq long, value string"), ["seq"], ["%{" + name + "}"]).first()
+    assert not row["rejected"] and {field: row[field] for field in fields} == fields
