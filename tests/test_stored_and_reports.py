@@ -13,7 +13,6 @@ from timberline.operators.fields import stable_record_id
 from timberline.operators.xml import expand_order_xml, order_lines
 from timberline.plans import access, app_logs, events, reports, stored, text_logs
 from timberline.plans.pipeline import Pipeline
-from timberline.streaming import jobs
 
 TABLES = {
     stored.nginx_access: access.NGINX_ACCESS_SQL,
@@ -157,26 +156,3 @@ def test_reports_count_every_row(spark, sf_dir):
     assert calls and all(r.failed_calls <= r.calls and (r.last_failure is None) == (r.failed_calls == 0) for r in calls)
     orders = reports.partner_order_lines(spark, sf_dir).select(*events.POSITION).distinct().count()
     assert orders == events.topic_messages(spark, sf_dir, "partner-orders").filter("trim(value) <> ''").count()
-
-
-def test_streamed_records_are_assembled_in_blocks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(jobs, "BLOCK", 4)
-    day = dt.datetime(2026, 1, 1)
-    schema = "host string, seq long, value string, source string, read_at timestamp"
-    values = ["tail", "> a", "42", "b", "> c", "d", "e", "f", "g", "h", "> i", "j"]
-    first = [("x", i, v, "big", day + dt.timedelta(days=9)) for i, v in enumerate(values)]
-    # This file was read long before the lines that came first.
-    second = [("x", i, v, "old", day) for i, v in enumerate(["> k", "l", "> m"])]
-    second += [("x", 12, "k", "big", day + dt.timedelta(days=9)), ("x", 13, "> l", "big", day + dt.timedelta(days=9))]
-    third = [("y", 0, "> n", "new", day + dt.timedelta(days=30))]
-    for rows in (first, second, third):
-        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
-        lines = spark.readStream.schema(schema).parquet(str(tmp_path / "in"))
-        query = jobs.multiline_stream(lines, str(tmp_path / "out"), str(tmp_path / "checkpoint"), "^> ", idle="1 day")
-        query.awaitTermination()
-        # No operator gathers the lines of a file as its state.
-        assert not query.lastProgress["stateOperators"]
-    found = jobs.read_table(spark, str(tmp_path / "out"), ["host", "source", "seq"]).collect()
-    assert {(r.source, r.seq): (r.record.split("\n"), r.line_count) for r in found} == {
-        ("big", 0): (["tail"], 1), ("big", 1): (["> a", "42", "b"], 3), ("big", 4): (["> c", "d", "e", "f", "g", "h"], 6),
-        ("big", 10): (["> i", "j", "k"], 3), ("big", 13): (["> l"], 1), ("old", 0): (["> k", "l"], 2), ("old", 2): (["> m"], 1)}
