@@ -268,6 +268,54 @@ def test_chunking_law():
     assert split_text("short", 2048) == ["short"]
 
 
+def test_every_piece_ends_at_its_last_line_break(spark):
+    from timberline.operators.chunking import chunk_text
+    texts = [("aa\nbb\nccc", ["aa\nbb\n", "ccc"]), ("aaaaaaaaa\nb", ["aaaaaaaa", "a\n", "b"]), ("a\nb\nc", ["a\nb\nc"]),
+             ("éééééé", ["éééé", "éé"]), (None, None), ("", [""])]
+    df = spark.createDataFrame([(t,) for t, _ in texts], "t string")
+    assert [r[0] for r in df.select(chunk_text(F.col("t"), 8)).collect()] == [want for _, want in texts]
+
+
+def test_quoted_value_keeps_its_line_break(spark):
+    df = spark.createDataFrame([('note="first\nsecond" region=eu note2="a \\"b\\"" e=""',)], "t string")
+    found = df.select(keyvalue.pairs("t")).first()[0]
+    assert [tuple(p) for p in found] == [("note", "first\nsecond"), ("region", "eu"), ("note2", 'a "b"')]
+
+
+def test_schema_discovery_by_the_numbers_text(spark):
+    from timberline.operators.schema import discover_schema
+    texts = ['{"a": 1.0, "b": [1, 2.5, {"c": null}]}', '{"a": 1, "b": {"d": 1e3}, "a b": true}', '[{"a": 20.0}, {"a": "x"}]',
+             '{"a": NaN}', "[1]", "7", "{", "", None, "[]", '{"a": ' + "9" * 5000 + "}"]
+    found = discover_schema(spark.createDataFrame([(t,) for t in texts], "v string"), "v").collect()
+    assert {(r.path, r.type): r.records for r in found} == {
+        ("a", "float"): 2, ("a", "integer"): 2, ("a", "string"): 1, ("b", "array"): 1, ("b", "object"): 1,
+        ("b[]", "integer"): 1, ("b[]", "float"): 1, ("b[]", "object"): 1, ("b[].c", "null"): 1, ("b.d", "float"): 1,
+        ("a b", "boolean"): 1}
+
+
+def test_files_get_exact_names(spark, tmp_path):
+    from timberline.operators.named_files import part_name, write_named
+    out = str(tmp_path / "out")
+    df = spark.createDataFrame([("logs/00.jsonl", "a"), ("logs/00.jsonl", "b"), ("logs/01.jsonl", "c"), ("x y=1%", "d")],
+                               "name string, text string").repartition(3)
+    for _ in range(2):
+        write_named(df, F.col("name"), F.col("text"), out)
+    names = {str(p.relative_to(out)): p.read_text() for p in (tmp_path / "out").rglob("*") if p.is_file() and p.suffix != ".crc"}
+    assert set(names) == {"logs/00.jsonl", "logs/00.part2.jsonl", "logs/01.jsonl", "logs/01.part2.jsonl", "x y=1%", "x y=1%.part2"}
+    assert sorted(names["logs/00.jsonl"].split()) == ["a", "b"]
+    assert part_name("a/b", 2) == "a/b.part2" and part_name("a.b/.c", 3) == "a.b/c.part3"
+
+
+def test_grok_pattern_files_and_zone_offset(spark, tmp_path):
+    from timberline.operators.grok import read_patterns
+    (tmp_path / "team").write_text("# payment service\nCODE [A-Z]+-%{INT}\n\nPAID  %{TIMESTAMP_ISO8601:at:date} paid %{CODE:code}\nODD\n")
+    custom = read_patterns(spark, str(tmp_path / "team"))
+    assert set(custom) == {"CODE", "PAID"}
+    df = spark.createDataFrame([("s", 1, "2026-03-02T10:00:00Z paid AB-7"), ("s", 2, "nothing")], "source string, seq long, value string")
+    found = structure_grok(df, ["seq"], ["%{PAID}"], custom=custom, offset_hours=-8).orderBy("seq").collect()
+    assert (found[0].code, found[0]["at"].hour, found[0].rejected, found[1].rejected) == ("AB-7", 2, False, True)
+
+
 def test_json_of_fields_drops_nulls(spark):
     df = spark.createDataFrame([(1, None, "x")], "a long, b string, c string")
     line = df.select(sinks.json_of_fields(df).alias("j")).first()["j"]

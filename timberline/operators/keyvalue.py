@@ -25,7 +25,7 @@ FALSE_TEXT = ["0", "f", "F", "FALSE", "false", "False"]
 
 
 def _unquote(v: Column) -> Column:
-    inner = F.regexp_extract(v, r'^"(.*)"$', 1)
+    inner = F.substring(v, F.lit(2), F.length(v) - 2)
     inner = F.regexp_replace(F.regexp_replace(inner, r'\\"', '"'), r"\\\\", r"\\")
     return F.when(v.startswith('"') & v.endswith('"') & (F.length(v) >= 2), inner).otherwise(v)
 

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .named_files import write_named, written_name
+
 
 def write_noop(df: DataFrame) -> int:
     """Consume every row and store nothing; returns the number of rows seen."""
@@ -68,18 +70,13 @@ def write_time_files(df: DataFrame, time_col: str, pattern: str, out_dir: str, n
     """Write each record as a JSON line into the file its event time names
     (``now`` when the time is null) and read the files back as
     (keys..., file, line).
-
-    Spark writes one folder per file name, holding that file's part files, in
-    a single pass partitioned by the file name.
     """
     when = F.coalesce(F.col(time_col), F.to_timestamp(F.lit(now)))
-    rendered = df.select(F.date_format(when, strftime_to_spark(pattern)).alias("file"),
-                         json_of_fields(df).alias("line"))
-    rendered.write.mode("overwrite").partitionBy("file").text(out_dir)
-    back = df.sparkSession.read.text(out_dir)
+    write_named(df, F.date_format(when, strftime_to_spark(pattern)), json_of_fields(df), out_dir)
+    back = df.sparkSession.read.option("recursiveFileLookup", "true").text(out_dir)
     keys = F.from_json("value", keys_schema)
     names = [part.strip().split(" ")[0] for part in keys_schema.split(",")]
-    return back.select(keys.alias("__k"), F.col("file").cast("string").alias("file"),
+    return back.select(keys.alias("__k"), written_name(pattern.count("/") + 1).alias("file"),
                        F.col("value").alias("line")).select(*[F.col("__k")[n].alias(n) for n in names],
                                                            "file", "line")
 
@@ -316,19 +313,19 @@ def write_rendered(rendered: DataFrame, text_col: str, out_dir: str, partition_b
     the export, the text files are written from the manifest, and the manifest
     is returned, so the rendering runs once and the result shows exactly what
     was exported. ``max_bytes`` bounds file size: the record count per file is
-    set from the longest line.
+    set from the longest line. ``partition_by`` names the folder of each row.
     """
     spark = rendered.sparkSession
     manifest = out_dir.rstrip("/") + "-rows"
     rendered.write.mode("overwrite").parquet(manifest)
     rows = spark.read.parquet(manifest)
+    if partition_by:
+        write_named(rows, F.col(partition_by), F.col(text_col), out_dir, folders=True)
+        return rows
     if max_bytes:
         longest = int(rows.agg(F.coalesce(F.max(F.octet_length(text_col)), F.lit(1))).first()[0])
         max_records = max(1, max_bytes // (longest + 1))
-    cols = [text_col] + ([partition_by] if partition_by else [])
-    writer = rows.select(*cols).write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
+    writer = rows.select(text_col).write.mode("overwrite")
     if max_records:
         writer = writer.option("maxRecordsPerFile", max_records)
     writer.text(out_dir)

@@ -152,7 +152,7 @@ def schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Field paths and JSON types found in the app events, with how many
     records carry each."""
     msgs = topic_messages(spark, data_dir, "app-events")
-    return discover_schema(msgs, POSITION, "value")
+    return discover_schema(msgs, "value")
 
 
 AUDIT_SCHEMA = "actor string, action string, object struct<kind string, name string>, at string"

@@ -75,7 +75,7 @@ def charset_text(spark: SparkSession, content: Column, charset: str) -> Column:
 def landing_lines(files: DataFrame, prefix: str, ignore_suffixes: list[str], charset: str = "UTF-8") -> DataFrame:
     chosen = files.filter(F.col("path").startswith(prefix) & eligible(F.col("path"), ignore_suffixes))
     text = charset_text(files.sparkSession, F.col("content"), charset)
-    return file_lines(chosen, text, ["path", "modified_at"])
+    return file_lines(chosen, text, ["path", "modified_at"]).select("path", "line_no", "value", "modified_at")
 
 
 # ---------------------------------------------------------------- archives
