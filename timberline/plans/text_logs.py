@@ -9,9 +9,13 @@ Every job returns one table with good rows and rejected rows flagged.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import path_endswith
 from ..operators import keyvalue
 from ..operators.convert import convert
 from ..operators.delimited import structure_delimited
@@ -48,6 +52,7 @@ def _with_rest(first: Column, sep: str = "\n") -> Column:
 
 # ---------------------------------------------------------------- Go services
 
+SERVICE_START = r"^\d{4}/\d{2}/\d{2} "
 SERVICE_LEVELS = "DEBUG|INFO|WARN|WARNING|ERROR|FATAL|PANIC|TRACE"
 SERVICE_HEAD = (r"^(\d{4}/\d{2}/\d{2} \d{2}:\d{2}:\d{2}(?:\.\d+)?) (?:\[([^\]]*)\])?\[(" + SERVICE_LEVELS
                 + r")\](?:\[([^\]]*)\])? (\S+?:\d+): ?(.*)$")
@@ -56,12 +61,17 @@ SERVICE_HEAD = (r"^(\d{4}/\d{2}/\d{2} \d{2}:\d{2}:\d{2}(?:\.\d+)?) (?:\[([^\]]*)
 def service_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go service logs: a head line 'date time [reqid][LEVEL][module] file:line:
     message' starts a record; panic and trace lines join it."""
-    lines = _lines(spark, data_dir, prefix="/data/logs/")
-    recs = assemble(lines, F.col("value").rlike(r"^\d{4}/\d{2}/\d{2} "))
+    recs = assemble(_lines(spark, data_dir, prefix="/data/logs/"), F.col("value").rlike(SERVICE_START))
+    ok, parsed = service_fields()
+    return finish(recs, KEYS, ok, _joined(), parsed)
+
+
+def service_fields() -> tuple[Column, dict[str, Column]]:
+    """Whether an assembled record is a service log's, and its fields."""
     first = F.col("lines")[0]
     ok = F.col("head") & first.rlike(SERVICE_HEAD)
     g = {i: F.regexp_extract(first, SERVICE_HEAD, i) for i in range(1, 7)}
-    parsed = {
+    return ok, {
         "time": g[1],
         "reqid": F.nullif(g[2], F.lit("")),
         "level": g[3],
@@ -69,23 +79,28 @@ def service_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         "file": g[5],
         "log": _with_rest(g[6]),
     }
-    return finish(recs, KEYS, ok, _joined(), parsed)
 
 
 # ---------------------------------------------------------------- Java
 
+JAVA_START = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3}"
 JAVA_HEAD = r"^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3}) +(\S+) +\[([^\]]*)\] +(\S+) +- ?(.*)$"
 
 
 def java_multiline_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Java logs: a head 'yyyy-MM-dd HH:mm:ss,SSS LEVEL [thread] logger -
     message' starts a record and stack trace lines join it."""
-    lines = _lines(spark, data_dir, suffix="/logs/app.log")
-    recs = assemble(lines, F.col("value").rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3}"))
+    recs = assemble(_lines(spark, data_dir, suffix="/logs/app.log"), F.col("value").rlike(JAVA_START))
+    ok, parsed = java_fields()
+    return finish(recs, KEYS, ok, _joined(), parsed)
+
+
+def java_fields() -> tuple[Column, dict[str, Column]]:
+    """Whether an assembled record is a Java log's, and its fields."""
     first = F.col("lines")[0]
     ok = F.col("head") & first.rlike(JAVA_HEAD)
     g = {i: F.regexp_extract(first, JAVA_HEAD, i) for i in range(1, 6)}
-    parsed = {
+    return ok, {
         "ts": F.try_to_timestamp(g[1], F.lit("yyyy-MM-dd HH:mm:ss,SSS")),
         "level": F.trim(g[2]),
         "thread": g[3],
@@ -93,11 +108,12 @@ def java_multiline_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         "message": _with_rest(g[5]),
         "stack_lines": (F.col("line_count") - 1).cast("int"),
     }
-    return finish(recs, KEYS, ok, _joined(), parsed)
 
 
 # ---------------------------------------------------------------- syslog
 
+SYSLOG_FILES = ("/var/log/messages", "/var/log/messages.1")
+SYSLOG_START = r"^<\d+>"
 # Possessive loops need no stack, however long the data is.
 SD = r'(-|(?:\[(?:[^\]"\\]++|\\.|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+\])++)'
 RFC5424 = r"^<(\d{1,3})>1 (\S+) (\S+) (\S+) (\S+) (\S+) " + SD + r"(?: (.*))?$"
@@ -112,20 +128,26 @@ def syslog_ingest(spark: SparkSession, data_dir: str, max_lines: int = 100) -> D
     """RFC 3164 and RFC 5424 messages, detected per message, with continuation
     lines joined (at most ``max_lines`` lines per message)."""
     lines = _lines(spark, data_dir, suffix="/var/log/messages", columns=("host", "source", "seq", "value", "read_at"))
-    lines = lines.filter(F.col("source").isin("/var/log/messages", "/var/log/messages.1"))
-    recs = assemble(lines, F.col("value").rlike(r"^<\d+>"), max_lines=max_lines, carry=("read_at",))
+    lines = lines.filter(F.col("source").isin(*SYSLOG_FILES))
+    recs = assemble(lines, F.col("value").rlike(SYSLOG_START), max_lines=max_lines, carry=("read_at",))
+    ok, parsed = syslog_fields()
+    return finish(recs, KEYS, ok, _joined(), parsed)
+
+
+def syslog_fields(received: str = "read_at") -> tuple[Column, dict[str, Column]]:
+    """Whether an assembled record is a syslog message, and its fields. A time without a year is of the year it was ``received``."""
     first = F.col("lines")[0]
     is5424 = first.rlike(RFC5424)
     is3164 = ~first.rlike(r"^<\d{1,3}>1 ") & first.rlike(RFC3164)
     a = {i: F.regexp_extract(first, RFC5424, i) for i in range(1, 9)}
     b = {i: F.regexp_extract(first, RFC3164, i) for i in range(1, 7)}
     pri = F.when(is5424, a[1]).otherwise(b[1]).cast("int")
-    year = F.year(F.col("read_at"))
+    year = F.year(received)
     ts3164 = F.try_to_timestamp(F.concat(year.cast("string"), F.lit(" "), F.regexp_replace(b[2], " +", " ")),
                                 F.lit("yyyy MMM d HH:mm:ss"))
     ts5424 = F.when(a[2] != "-", a[2].try_cast("timestamp"))
     ok = F.col("head") & (is5424 | is3164) & (pri <= 191)
-    parsed = {
+    return ok, {
         "priority": pri,
         "facility": (pri / 8).cast("int"),
         "severity": (pri % 8).cast("int"),
@@ -137,11 +159,11 @@ def syslog_ingest(spark: SparkSession, data_dir: str, max_lines: int = 100) -> D
         "structured_data": F.when(is5424, _dash_null(a[7])),
         "message": _with_rest(F.when(is5424, a[8]).otherwise(b[6])),
     }
-    return finish(recs, KEYS, ok, _joined(), parsed)
 
 
 # ---------------------------------------------------------------- slow log
 
+SLOW_START = r"^# Time:"
 USER_HOST = r"^# User@Host: ([^\[\s]*)\[[^\]]*\] @ ?(\S*) ?\[([^\]]*)\]"
 QUERY_TIME = r"^# Query_time: ([\d.]+)\s+Lock_time: ([\d.]+)\s+Rows_sent: (\d+)\s+Rows_examined: (\d+)"
 
@@ -155,15 +177,20 @@ def slow_query_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """MySQL slow-query entries, each started by a '# Time:' line, as one
     typed row; an entry without its Query_time line is rejected."""
     prepare(spark, case_sensitive=True)
-    lines = _lines(spark, data_dir, suffix="slow.log")
-    recs = assemble(lines, F.col("value").startswith("# Time:"))
+    recs = assemble(_lines(spark, data_dir, suffix="slow.log"), F.col("value").rlike(SLOW_START))
+    ok, parsed = slow_query_fields()
+    return finish(recs, KEYS, ok, _joined(), parsed)
+
+
+def slow_query_fields() -> tuple[Column, dict[str, Column]]:
+    """Whether an assembled record is a slow-log entry, and its fields."""
     qt = {i: _first_match("lines", QUERY_TIME, i) for i in range(1, 5)}
     statement_lines = F.filter(
         F.col("lines"),
         lambda x: ~x.startswith("#") & ~x.rlike(r"(?i)^use [^;]*;\s*$") & ~x.rlike(r"(?i)^SET timestamp=\d+;\s*$"))
     statement = F.array_join(F.filter(F.transform(statement_lines, lambda x: F.trim(x)), lambda x: x != ""), " ")
     ok = F.col("head") & qt[1].isNotNull()
-    parsed = {
+    return ok, {
         "User": _first_match("lines", USER_HOST, 1),
         "Host": F.nullif(_first_match("lines", USER_HOST, 2), F.lit("")),
         "Database": _first_match("lines", r"(?i)^use ([^;]*);\s*$", 1),
@@ -174,7 +201,39 @@ def slow_query_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         "Timestamp": F.timestamp_seconds(_first_match("lines", r"(?i)^SET timestamp=(\d+);", 1).try_cast("bigint")),
         "Statement": F.nullif(statement, F.lit("")),
     }
-    return finish(recs, KEYS, ok, _joined(), parsed)
+
+
+# ---------------------------------------------------------------- all multi-line formats
+
+@dataclass(frozen=True)
+class RecordFormat:
+    """A multi-line format: which files have it, which lines start a record, how a record is
+    read, and which of its fields are an event's time, level and message."""
+
+    files: Callable[[], Column]
+    start: str
+    fields: Callable[[], tuple[Column, dict[str, Column]]]
+    time: Callable[[dict[str, Column]], Column]
+    level: str | None
+    message: str
+    max_lines: int | None = None
+
+    def event(self) -> tuple[Column, dict[str, Column]]:
+        ok, parsed = self.fields()
+        level = parsed[self.level].cast("string") if self.level else F.lit(None).cast("string")
+        return ok, {"event_time": self.time(parsed), "level": level, "message": parsed[self.message]}
+
+
+RECORD_FORMATS = {
+    "service": RecordFormat(lambda: F.col("source").startswith("/data/logs/"), SERVICE_START, service_fields,
+                            lambda p: F.replace(p["time"], F.lit("/"), F.lit("-")).try_cast("timestamp"), "level", "log"),
+    "java": RecordFormat(lambda: path_endswith("source", "/logs/app.log"), JAVA_START, java_fields,
+                         lambda p: p["ts"], "level", "message"),
+    "syslog": RecordFormat(lambda: F.col("source").isin(*SYSLOG_FILES), SYSLOG_START, syslog_fields,
+                           lambda p: p["timestamp"], "severity", "message", max_lines=100),
+    "slow_query": RecordFormat(lambda: path_endswith("source", "slow.log"), SLOW_START, slow_query_fields,
+                               lambda p: p["Timestamp"], None, "Statement"),
+}
 
 
 # ---------------------------------------------------------------- logfmt
