@@ -189,12 +189,24 @@ def decode_ids(tokens: DataFrame, ranks_file: bytes) -> DataFrame:
     return tokens.withColumn("decoded", decode("token_ids"))
 
 
+def code_texts(docs: DataFrame, ranks_file: bytes, text: str = "text") -> DataFrame:
+    """``docs`` with both ``token_ids`` and ``decoded``, of one pass over the texts."""
+    @F.pandas_udf("token_ids binary, decoded binary")
+    def code(texts: pd.Series) -> pd.DataFrame:
+        words = vocabulary(ranks_file)
+        ids = words.encode(texts)
+        return pd.DataFrame({"token_ids": ids, "decoded": [words.decode(i) for i in ids]}, dtype=object)
+
+    return docs.withColumn("__coded", code(text)).withColumns(
+        {"token_ids": F.col("__coded.token_ids"), "decoded": F.col("__coded.decoded")}).drop("__coded")
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of each document."""
     return digests(corpus_table(spark, data_dir).select("doc_id", "text"), read_vocabulary())
 
 
 def digests(docs: DataFrame, ranks_file: bytes) -> DataFrame:
-    coded = decode_ids(encode_texts(docs, ranks_file), ranks_file)
+    coded = code_texts(docs, ranks_file)
     return coded.select("doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
