@@ -228,6 +228,39 @@ def test_versions_show_their_differences(spark):
     assert following == {3: old, 2: None, 1: old, 0: old}
 
 
+def test_stored_fingerprints_can_be_subtracted(spark):
+    old = "\n".join(f"line {i}" for i in range(300))
+    rows = [(0, old, old), (1, old, old.replace("line 7\n", "changed\n")), (2, old, None), (3, None, ""), (4, "x" * 300_000, "x" * 299_999)]
+    docs = spark.createDataFrame(rows, "id long, a string, b string")
+    for cells, shown in ((versions.FIRST_CELLS, [0, 1, 3, 4]), (400, [0, 1, 2, 3, 4])):
+        prints = docs.select("id", versions.fingerprint("a", cells).alias("a"), versions.fingerprint("b", cells).alias("b"))
+        found = {r.id: r.d for r in prints.select("id", versions.compare_fingerprints("a", "b").alias("d")).collect()}
+        assert [i for i, d in found.items() if d.likeness is not None] == shown
+        assert (found[0].likeness, found[3].likeness, len(found[1].removed), len(found[1].added)) == (1, 1, 1, 1)
+        direct = docs.select("id", versions.compare_versions("a", {"b": "b"}).alias("d")).collect()
+        assert all(r.d.b_likeness == found[r.id].likeness for r in direct if r.id in shown)
+    assert len(found[2].removed) == 300
+
+
+def test_edited_versions(spark, tmp_path):
+    texts = texts_of_all_lengths()
+    rows = [(i * 3, t, "x") for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, edited string").repartition(4).write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in versions.edited_versions(spark, str(tmp_path)).collect()}
+    falling = [(i, t or "") for i, t, _ in sorted(rows, reverse=True)]
+    for (i, text), (_, following) in zip(falling, falling[1:] + falling[:1]):
+        half = len(text) // 2
+        edited = text[:len(text) - half] + following[:half]
+        assert (found[i].n_chars, found[i].edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        assert (found[i].fingerprint == found[i].edited_fingerprint) == (text == edited) == (found[i].near_edited == 1)
+        assert found[i].near_edited > 0 or len(text) < 16
+
+
+def texts_of_all_lengths():
+    rng = random.Random(2)
+    return ["".join(rng.choices("abc é\n", [9, 9, 9, 9, 9, 1], k=n)) for n in [*range(1, 40), 64, 100, 130, 5000, 100_000]] + [None, "", "a"]
+
+
 # Invented addresses and numbers; the card numbers are public test numbers.
 PERSONAL = ["mail bo.x@a-b.example.com now", "a@b.c.d@e.f x_1@q.w.", "1.2.3.4.5.6.7.8 and 256.1.1.1", "4111 1111 1111 1111",
             "4111 1111 1111 1112", "é😀 +1 (555) 555-0100, +12", "1" * 20000, "1." * 9000, "a@" * 4000, None, "",

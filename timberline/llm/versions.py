@@ -7,13 +7,15 @@ from collections.abc import Iterable
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .tables import corpus_table
 
-# Longer paragraphs are cut into parts of so many characters.
-PART = 64
+# Longer paragraphs are cut into parts of so many characters. The first one is also cut
+# here, so that short texts have parts to share.
+PART, FIRST_CUTS = 64, (0, 8, 16, 32)
 # Each digest goes to one cell in each of three tables; cells per table at first.
 TABLES, FIRST_CELLS = 3, 4
 MIX = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
@@ -30,10 +32,16 @@ def paragraph_digests(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarr
 
     A part that a text repeats gets another digest each time, so a text is a set.
     """
+    def cut(text: str) -> list[str]:
+        first, *lines = text.split("\n")
+        return [first[a:b] for a, b in zip(FIRST_CUTS, (*FIRST_CUTS[1:], PART)) if a < len(first)] + [
+            line[i:i + PART] for i, line in [(i, first) for i in range(PART, len(first), PART)] + [
+                (i, line) for line in lines for i in range(0, len(line), PART)]]
+
     digest = xxhash.xxh64_intdigest
     found, counts = [], []
     for text in texts:
-        parts = [line[i:i + PART] for line in (text or "").split("\n") for i in range(0, len(line), PART)]
+        parts = cut(text or "")
         found += [digest(part.encode("utf-8", "surrogatepass")) for part in parts]
         counts.append(len(parts))
     digests, owner = np.array(found, "u8"), np.repeat(np.arange(len(counts)), counts)
@@ -84,10 +92,22 @@ class Sketches:
             self.digest != 0).reshape(-1, TABLES * self.cells).any(1)
 
     def text(self) -> list[str]:
-        """Each sketch in hexadecimal: counts, then digests."""
-        width = TABLES * self.cells
-        return [self.count[i:i + width].astype(">u2").tobytes().hex() + self.digest[i:i + width].astype(">u8").tobytes().hex()
-                for i in range(0, len(self.count), width)]
+        """Each sketch in hexadecimal: counts, digests and check hashes."""
+        rows = np.hstack([part.view("i8").reshape(-1, TABLES * self.cells) for part in (self.count, self.digest, self.check)]).astype(">i8")
+        return [row.tobytes().hex() for row in rows]
+
+    @classmethod
+    def read(cls, texts: list[str]) -> Sketches:
+        """Sketches from their texts, which all have the same length."""
+        rows = np.frombuffer(bytes.fromhex("".join(texts)), ">i8").astype("i8").reshape(len(texts), 3, -1)
+        sketches = cls(0, rows.shape[2] // TABLES)
+        sketches.count, sketches.digest, sketches.check = (
+            np.ascontiguousarray(rows[:, i]).ravel().view(kind) for i, kind in enumerate(("i8", "u8", "u8")))
+        return sketches
+
+    def minus(self, other: Sketches) -> Sketches:
+        self.count, self.digest, self.check = self.count - other.count, self.digest ^ other.digest, self.check ^ other.check
+        return self
 
 
 def differences(old: tuple[np.ndarray, np.ndarray], new: tuple[np.ndarray, np.ndarray],
@@ -114,13 +134,52 @@ def differences(old: tuple[np.ndarray, np.ndarray], new: tuple[np.ndarray, np.nd
     return tuple(map(np.concatenate, zip(*found))) if found else (*old, old[1])
 
 
+def fingerprint(texts: Column | str, cells: int = FIRST_CELLS) -> Column:
+    """The fingerprint of a text, to be stored. More ``cells`` show larger differences:
+    some ``2 * cells`` paragraph parts. A null text counts as empty."""
+    @F.pandas_udf("string")
+    def sketch(own: pd.Series) -> pd.Series:
+        sketches = Sketches(len(own), cells)
+        sketches.add(*paragraph_digests(own), 1)
+        return pd.Series(sketches.text(), dtype=object)
+
+    return sketch(texts)
+
+
+def compare_fingerprints(old: Column | str, new: Column | str) -> Column:
+    """A struct from two stored fingerprints alone: their ``likeness`` and the ``removed`` and ``added`` digests.
+
+    All are null if one fingerprint is null, if their sizes differ, or if they differ in more than
+    they can show. Then make larger ones of the texts and compare those.
+    """
+    @F.pandas_udf("likeness double, removed array<long>, added array<long>")
+    def compare(old: pd.Series, new: pd.Series) -> pd.DataFrame:
+        rows = []
+        for a, b in zip(old, new):
+            rows.append((None, None, None))
+            if a is None or b is None or len(a) != len(b):
+                continue
+            a, b = Sketches.read([a]), Sketches.read([b])
+            total = (a.count.sum() + b.count.sum()) // TABLES
+            rest = a.minus(b)
+            digests, _, sign = rest.peel()
+            if not rest.undecoded()[0]:
+                digests = digests.view("i8")
+                rows[-1] = (1 - len(digests) / max(total, 1), digests[sign > 0], digests[sign < 0])
+        return pd.DataFrame(rows, columns=["likeness", "removed", "added"])
+
+    return compare(old, new)
+
+
 def compare_versions(texts: Column | str, others: dict[str, Column | str]) -> Column:
     """A struct for each row: ``fingerprint`` of the text, and for each other text
     ``<name>_fingerprint``, ``<name>_likeness``, ``<name>_removed`` and
     ``<name>_added`` (digests of the paragraph parts that only one of them has).
 
     Likeness is the share of parts that both have, from 0 to 1; it is 1 for equal
-    texts, also empty ones. A null text counts as empty.
+    texts, also empty ones. It comes from the difference of the two fingerprints, or of
+    larger ones where that does not come out whole. A null text counts as empty, a text may
+    have any length, and names of other columns play no part.
     """
     fields = ["fingerprint string"]
     for name in others:
@@ -163,9 +222,10 @@ def with_next(docs: DataFrame, key: str, value: str, name: str) -> DataFrame:
     """
     ranges = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     limits = docs.approxQuantile(key, [i / ranges for i in range(1, ranges)], 0.2 / ranges) if ranges > 1 else []
-    limits = F.array(*[F.lit(int(x)) for x in sorted(set(limits))]).cast("array<long>")
-    place = F.when(F.col(key).isNull(), -1).otherwise(F.size(F.filter(limits, lambda x: x <= F.col(key))))
-    docs = docs.withColumn("__range", place)
+    known = docs.withColumn("__key", F.coalesce(F.col(key).cast("double"), F.lit(0.0)))
+    ranges = Bucketizer(splits=[-np.inf, *sorted(set(limits)), np.inf], inputCol="__key", outputCol="__range").transform(
+        known) if limits else known.withColumn("__range", F.lit(0))
+    docs = ranges.withColumn("__range", F.when(F.col(key).isNull(), -1).otherwise(F.col("__range").cast("int"))).drop("__key")
     firsts = docs.groupBy("__range").agg(F.max(key).alias("__first")).orderBy("__range").collect()
     above = {r["__range"]: firsts[(i + 1) % len(firsts)]["__range"] for i, r in enumerate(firsts)}
     heads = docs.sparkSession.createDataFrame([(r["__range"], r["__first"], above[r["__range"]]) for r in firsts],
