@@ -164,10 +164,25 @@ def _json_values(text: str) -> tuple[list[str], str | None]:
         i = end
 
 
+def _framed_messages(body: bytes) -> list[tuple[str | None, bool]]:
+    """Syslog messages sent over TCP with octet counting (RFC 6587): each is preceded by its length in
+    bytes and a space, and may hold line breaks. What does not follow that form is rejected."""
+    out: list[tuple[str | None, bool]] = []
+    at = 0
+    while at < len(body):
+        length, space, _ = body[at:at + 11].partition(b" ")
+        start = at + len(length) + 1
+        if not space or not length.isdigit() or start + int(length) > len(body):
+            return [*out, (body[at:].decode("utf-8", errors="replace"), True)]
+        at = start + int(length)
+        out.append((body[start:at].decode("utf-8", errors="replace"), False))
+    return out
+
+
 def _split_payload(body: bytes, gz: bool, rule: str = "auto") -> list[tuple[str | None, bool]]:
     """(record, rejected) pairs of one payload. ``rule`` is 'auto' (JSON
     values when the body starts with '{', else lines), 'whole', 'line',
-    'json', or a regular expression that starts a record at a matching line."""
+    'json', 'octets' (syslog framing), or a regular expression that starts a record at a matching line."""
     import re
     if gz:
         try:
@@ -179,6 +194,8 @@ def _split_payload(body: bytes, gz: bool, rule: str = "auto") -> list[tuple[str
         return []
     if rule == "whole":
         return [(text, False)]
+    if rule == "octets":
+        return _framed_messages(body)
     if rule not in ("auto", "line", "json"):
         head = re.compile(rule)
         recs: list[list[str]] = []

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -120,6 +121,61 @@ def load_cursor(spark: SparkSession, path: str, default=None):
     return json.loads(rows[0][0])["cursor"]
 
 
+def table_pattern(pattern: str) -> tuple[str, str]:
+    """A regular expression for the names of date-named tables, and the layout of its groups joined.
+
+    ``@(YYYY)``, ``@(YY)``, ``@(MM)``, ``@(DD)`` and ``@(hh)`` stand for the parts of a date and hour, and
+    ``*`` for any text.
+    """
+    layouts = {"@(YYYY)": "yyyy", "@(YY)": "yy", "@(MM)": "MM", "@(DD)": "dd", "@(hh)": "HH"}
+    regex, layout = "", ""
+    for part in re.split(r"(@\(\w+\)|\*)", pattern):
+        if part in layouts:
+            regex, layout = regex + rf"(\d{{{len(layouts[part])}}})", layout + layouts[part]
+        else:
+            regex += ".*" if part == "*" else re.escape(part)
+    return rf"^{regex}\z", layout
+
+
+def finished_tables(names: DataFrame, pattern: str, at: dt.datetime) -> DataFrame:
+    """Of the table names in the only column those that match and whose period ended by ``at``."""
+    regex, layout = table_pattern(pattern)
+    name = F.col(names.columns[0])
+    begins = F.try_to_timestamp(F.concat(*[F.regexp_extract(name, regex, i + 1) for i in range(regex.count("(\\d"))]), F.lit(layout))
+    ends = begins + F.expr("INTERVAL 1 HOUR" if "HH" in layout else "INTERVAL 1 DAY" if "dd" in layout else
+                           "INTERVAL 1 MONTH" if "MM" in layout else "INTERVAL 1 YEAR")
+    return names.filter(name.rlike(regex) & (ends <= F.lit(as_utc(at))))
+
+
+def catch_up(source: DataFrame, table_col: str, pattern: str, at: dt.datetime, out_dir: str, run: int) -> int:
+    """Read every finished table (``finished_tables``) that no earlier run has read; returns how many.
+
+    ``source`` has the rows of all tables with their table's name. Rows go to ``out_dir/rows``, in a folder of their
+    run, and only then the names to the ledger ``out_dir/done``. A run that failed in between
+    finds its tables still open and replaces its own rows. A run that is repeated adds nothing, and a finished
+    run's number cannot be used for later tables.
+    """
+    spark = source.sparkSession
+    names = finished_tables(source.select(table_col).distinct(), pattern, at)
+    try:
+        done = spark.read.parquet(f"{out_dir}/done")
+        used = not done.filter(F.col("run") == run).isEmpty()
+        names = names.join(done.select(table_col), table_col, "left_anti")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        used = False
+    found = names.persist()
+    count = found.count()
+    if count and used:
+        raise ValueError(f"run {run} has read its tables; give the next run a number of its own")
+    if count:
+        source.join(found, table_col, "left_semi").write.mode("overwrite").parquet(f"{out_dir}/rows/run={run}")
+        found.write.mode("overwrite").parquet(f"{out_dir}/done/run={run}")
+    found.unpersist()
+    return count
+
+
 def read_dated_tables(spark: SparkSession, pattern: str, as_of: dt.date, history: int, read) -> DataFrame | None:
     """Union (by column name, missing columns null) of the tables the date
     pattern names for as_of and the ``history`` days before it. ``read`` maps
