@@ -7,6 +7,8 @@ data sources, from the executors.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -140,6 +142,12 @@ def csv_line(df: DataFrame, fields: list[str], delimiter: str = ",") -> Column:
     return F.concat_ws(delimiter, *cells)
 
 
+def template_text(df: DataFrame, template: str) -> Column:
+    """The template with every ``{{field}}`` replaced by the record's field as text; null is empty."""
+    parts = re.split(r"\{\{\s*([^{}]+?)\s*\}\}", template)
+    return F.concat(*[F.coalesce(cell_text(df, part), F.lit("")) if i % 2 else F.lit(part) for i, part in enumerate(parts)])
+
+
 def write_lines_bounded(df: DataFrame, out_dir: str, max_bytes: int, est_line_bytes: int | None = None) -> None:
     """Write a one-column text DataFrame as files of at most ``max_bytes``.
 
@@ -266,7 +274,7 @@ def http_transport(url: str, batch_no: int, body: bytes, headers: dict[str, str]
 
 def write_http(batched: DataFrame, url: str, line_col: str = "line", batch_col: str = "batch_no",
                protocol: str = "json_lines", gzip_body: bool = True, transport=http_transport,
-               tries: int = 3) -> DataFrame:
+               tries: int = 3, header: str | None = None) -> DataFrame:
     """Send one request per batch (batches bounded by ``number_batches``) and
     return (batch_no, rows, status, error). Bodies are built and sent inside the
     tasks, one group per batch, with lines in the order of ``row_no``."""
@@ -276,7 +284,7 @@ def write_http(batched: DataFrame, url: str, line_col: str = "line", batch_col:
 
     def send(pdf: "pd.DataFrame") -> "pd.DataFrame":
         batch_no = int(pdf[batch_col].iloc[0])
-        body = render_body(pdf.sort_values("row_no")[line_col].tolist(), protocol)
+        body = render_body(pdf.sort_values("row_no")[line_col].tolist(), protocol, header)
         headers = {"Content-Type": "application/json" if protocol.startswith("json") else "text/plain"}
         if gzip_body:
             body = gz.compress(body)
