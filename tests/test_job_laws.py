@@ -8,12 +8,13 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from stand_ins import needs_latency
 from timberline.plans import access, app_logs, events, runners, text_logs
 from timberline.sources.tables import read_table
 
 
 def test_dead_letters_are_exactly_the_rows_without_latency(spark, sf_dir):
-    out = {tuple(r[:4]): r["outcome"] for r in app_logs.dead_letter_delivery(spark, sf_dir).collect()}
+    out = {tuple(r[:4]): r["outcome"] for r in app_logs.dead_letter_delivery(spark, sf_dir, needs_latency()).collect()}
     good = app_logs.good_json_rows(spark, sf_dir).select("host", "source", "seq", "elem", "latency_ms").collect()
     assert len(out) == len(good)
     for r in good:

@@ -9,6 +9,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from stand_ins import to_folder
 from timberline.operators import fields, sinks
 from timberline.operators.dates import convert_date, go_layout_to_spark, parse_time
 from timberline.sources import files
@@ -53,7 +54,7 @@ def test_http_batches_round_trip(spark):
     df = spark.createDataFrame(rows, "h string, s long, line string")
     batched = sinks.number_batches(df, ["h", "s"], 5, partitions=3)
     root = tempfile.mkdtemp(prefix="http-")
-    result = sinks.write_http(batched, "file", transport=sinks.FolderTransport(root)).collect()
+    result = sinks.write_http(batched, "file", transport=to_folder(root)).collect()
     assert sorted(r["batch_no"] for r in result) == list(range(5)) and all(r["status"] == 200 for r in result)
     ordered = sorted(rows)
     for name in sorted(os.listdir(root)):

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -239,27 +240,6 @@ def render_body(lines: list[str], protocol: str = "json_lines", header: str | No
     return text.encode("utf-8")
 
 
-class FolderTransport:
-    """Delivers each request body as a file in a folder (any filesystem
-    pyarrow can open), named by batch number, so a resent batch replaces its
-    own file."""
-
-    def __init__(self, root: str):
-        self.root = root
-
-    def __call__(self, url: str, batch_no: int, body: bytes, headers: dict[str, str]) -> int:
-        from pyarrow import fs
-        if "://" in self.root and not self.root.startswith("file:"):
-            filesystem, base = fs.FileSystem.from_uri(self.root)
-        else:
-            filesystem, base = fs.LocalFileSystem(), self.root.replace("file://", "").replace("file:", "")
-        filesystem.create_dir(base, recursive=True)
-        suffix = ".gz" if headers.get("Content-Encoding") == "gzip" else ""
-        with filesystem.open_output_stream(f"{base}/batch-{batch_no:08d}.jsonl{suffix}", compression=None) as out:
-            out.write(body)
-        return 200
-
-
 def http_transport(url: str, batch_no: int, body: bytes, headers: dict[str, str]) -> int:
     """POST the body to the URL; returns the status, also that of a refusal."""
     import urllib.error
@@ -272,6 +252,31 @@ def http_transport(url: str, batch_no: int, body: bytes, headers: dict[str, str]
         return refusal.code
 
 
+def _post(transport, url: str, batch_no: int, body: bytes, headers: dict[str, str], tries: int) -> tuple[int | None, str | None]:
+    """(status, error) of one request, tried again while the server fails."""
+    status, error = None, None
+    for _ in range(tries):
+        try:
+            status, error = int(transport(url, batch_no, body, headers)), None
+            if status < 500:
+                break
+        except Exception as exc:
+            error = str(exc)
+    return status, error
+
+
+def send_bodies(requests: DataFrame, url: str, transport=http_transport, tries: int = 3) -> DataFrame:
+    """Send the ``body`` of each row as one request, numbered by ``batch_no``; adds ``status`` and ``error``."""
+    def send(numbers: pd.Series, bodies: pd.Series) -> pd.DataFrame:
+        sent = [_post(transport, url, int(number), body.encode("utf-8"), {"Content-Type": "text/plain"}, tries)
+                for number, body in zip(numbers, bodies)]
+        return pd.DataFrame(sent, columns=["status", "error"]).astype({"status": "Int32"})
+
+    # Not deterministic, so that Spark asks for it once for each row.
+    answer = F.pandas_udf(send, "status int, error string").asNondeterministic()
+    return requests.withColumn("__sent", answer("batch_no", "body")).select(*requests.columns, "__sent.*")
+
+
 def write_http(batched: DataFrame, url: str, line_col: str = "line", batch_col: str = "batch_no",
                protocol: str = "json_lines", gzip_body: bool = True, transport=http_transport,
                tries: int = 3, header: str | None = None) -> DataFrame:
@@ -280,8 +285,6 @@ def write_http(batched: DataFrame, url: str, line_col: str = "line", batch_col:
     tasks, one group per batch, with lines in the order of ``row_no``."""
     import gzip as gz
 
-    import pandas as pd
-
     def send(pdf: "pd.DataFrame") -> "pd.DataFrame":
         batch_no = int(pdf[batch_col].iloc[0])
         body = render_body(pdf.sort_values("row_no")[line_col].tolist(), protocol, header)
@@ -289,14 +292,7 @@ def write_http(batched: DataFrame, url: str, line_col: str = "line", batch_col:
         if gzip_body:
             body = gz.compress(body)
             headers["Content-Encoding"] = "gzip"
-        status, err = None, None
-        for _ in range(tries):
-            try:
-                status, err = int(transport(url, batch_no, body, headers)), None
-                if status < 500:
-                    break
-            except Exception as exc:
-                err = str(exc)
+        status, err = _post(transport, url, batch_no, body, headers, tries)
         return pd.DataFrame({"batch_no": [batch_no], "rows": [len(pdf)], "status": [status], "error": [err]})
 
     return (batched.select(batch_col, line_col, "row_no").groupBy(batch_col)

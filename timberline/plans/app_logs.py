@@ -272,41 +272,25 @@ def search_bulk_export(spark: SparkSession, data_dir: str, now: str = "2026-03-0
     return sinks.write_rendered(rendered, "entry", out_dir or work_dir(spark, "search_bulk_export")).drop("entry")
 
 
-def http_batch_export(spark: SparkSession, data_dir: str, batch_size: int = 500, url: str | None = None,
-                      out_dir: str | None = None) -> DataFrame:
-    """Cut records, in key order, into numbered batches of ``batch_size`` and
-    send each batch as one gzipped JSON-lines request.
-
-    With ``url`` the bodies are POSTed; otherwise each request body is
-    delivered as a file (one per batch) and the result is read back from the
-    delivered bodies, so it shows exactly what was sent.
-    """
+def http_batch_export(spark: SparkSession, data_dir: str, url: str, batch_size: int = 500,
+                      transport=sinks.http_transport, out_dir: str | None = None) -> DataFrame:
+    """Cut records, in key order, into numbered batches of ``batch_size`` and POST
+    each batch to ``url`` as one gzipped JSON-lines request. Returns each record's batch and line;
+    the outcome of every request is in ``out_dir/requests``."""
     good = good_json_rows(spark, data_dir)
     batched = sinks.number_batches(good, RECORD_KEYS, batch_size)
     batched = batched.withColumn("line", sinks.json_of_fields(good))
     out_dir = full_path(spark, out_dir or work_dir(spark, "http_batch_export"))
-    if url is not None:
-        sinks.send_all(batched, url, f"{out_dir}/requests")
-        return batched.select(*RECORD_KEYS, "batch_no", "line")
-    sinks.send_all(batched, "file", f"{out_dir}/requests", transport=sinks.FolderTransport(f"{out_dir}/bodies"))
-    sent = spark.read.text(f"{out_dir}/bodies")
-    batch_no = F.regexp_extract(F.col("_metadata.file_path"), r"batch-(\d+)\.jsonl", 1).cast("int")
-    keys = F.from_json("value", "host string, source string, seq long, elem int")
-    return sent.select(keys.alias("k"), batch_no.alias("batch_no"), F.col("value").alias("line")).select(
-        "k.host", "k.source", "k.seq", "k.elem", "batch_no", "line")
-
-
-def dead_letter_delivery(spark: SparkSession, data_dir: str, failure_rate: float = 0.2,
-                         tries: int = 12, batch_size: int = 64, out_dir: str | None = None) -> DataFrame:
-    """Deliver records to a sink that refuses batches holding a record without
-    latency_ms and also fails transiently; bad records end in a dead-letter
-    table. Returns each record's outcome."""
-    from ..operators.delivery import RequiredFieldsSink, deliver
+    sinks.send_all(batched, url, f"{out_dir}/requests", transport=transport)
+    return batched.select(*RECORD_KEYS, "batch_no", "line")
+
+
+def dead_letter_delivery(spark: SparkSession, data_dir: str, sink, tries: int = 12, batch_size: int = 64,
+                         out_dir: str | None = None) -> DataFrame:
+    """Deliver records as JSON to a ``sink`` (``operators.delivery``) that may refuse some of them and fail at times;
+    refused records end in a dead-letter table. Returns each record's outcome."""
+    from ..operators.delivery import deliver
     good = good_json_rows(spark, data_dir)
     out_dir = full_path(spark, out_dir or work_dir(spark, "dead_letter_delivery"))
-    payload = good.select(*RECORD_KEYS, sinks.json_of_fields(good).alias("line"),
-                          F.col("latency_ms").isNull().alias("__missing"))
-    sink = RequiredFieldsSink(out_dir + "/delivered", required=["latency_ms"],
-                              failure_rate=failure_rate)
-    return deliver(payload.drop("__missing"), RECORD_KEYS, "line", sink, out_dir,
-                   tries=tries, batch_size=batch_size)
+    payload = good.select(*RECORD_KEYS, sinks.json_of_fields(good).alias("line"))
+    return deliver(payload, RECORD_KEYS, "line", sink, out_dir, tries=tries, batch_size=batch_size)
