@@ -6,12 +6,9 @@ def needs_latency():
     class NeedsLatency:
         def send(self, lines, attempt):
             import json
-
-            from timberline.operators.delivery import Refused, Transient
             if attempt == 0:
-                raise Transient("busy")
-            if any(json.loads(line).get("latency_ms") is None for line in lines):
-                raise Refused("latency_ms is missing")
+                raise ConnectionError("busy")
+            return all(json.loads(line).get("latency_ms") is not None for line in lines)
 
     return NeedsLatency()
 

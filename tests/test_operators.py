@@ -276,6 +276,11 @@ def test_every_piece_ends_at_its_last_line_break(spark):
     assert [r[0] for r in df.select(chunk_text(F.col("t"), 8)).collect()] == [want for _, want in texts]
 
 
+def test_sanitized_names_stay_apart(spark):
+    df = spark.createDataFrame([(1, 2, 3, 4)], "`a-b` int, a_b int, `a b` int, `A.B` int")
+    assert fields.sanitize_keys(df).columns == ["a_b", "a_b_2", "a_b_3", "A_B_4"]
+
+
 def test_quoted_value_keeps_its_line_break(spark):
     df = spark.createDataFrame([('note="first\nsecond" region=eu note2="a \\"b\\"" e=""',)], "t string")
     found = df.select(keyvalue.pairs("t")).first()[0]

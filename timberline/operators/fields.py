@@ -176,9 +176,10 @@ def _sanitize_type(dtype: T.DataType) -> T.DataType:
 
 
 def sanitize_keys(df: DataFrame, skip: list[str] | None = None) -> DataFrame:
-    """Rewrite every field name, nested ones included (a plan-time rename)."""
+    """Rewrite every field name, nested ones included (a plan-time rename). Of columns whose
+    names become equal, ignoring case, the later ones get a number: ``a_b``, ``a_b_2``."""
     skip = skip or []
-    cols = []
+    cols, taken = [], {name.lower() for name in skip}
     for f in df.schema.fields:
         if f.name in skip:
             cols.append(F.col(f"`{f.name}`"))
@@ -187,7 +188,13 @@ def sanitize_keys(df: DataFrame, skip: list[str] | None = None) -> DataFrame:
         c = F.col(f"`{f.name}`")
         if new_type != f.dataType:
             c = c.cast(new_type)
-        cols.append(c.alias(sanitize_name(f.name)))
+        name = new = sanitize_name(f.name)
+        number = 1
+        while new.lower() in taken:
+            number += 1
+            new = f"{name}_{number}"
+        taken.add(new.lower())
+        cols.append(c.alias(new))
     return df.select(*cols)
 
 
