@@ -324,9 +324,9 @@ def snmp_interface_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.groupBy("agent", "ts", "ifIndex").agg(*aggs)
 
 
-def probe_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each recorded HTTP check run stops at its first failing step and
-    reports state, reason, failed step and time spent."""
+def probe_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The steps of recorded HTTP checks up to each run's first failing one, with the
+    ``reason`` that a step failed (null if it passed) and the run's ``failed_step``."""
     steps = read_table(prepare(spark), data_dir, "probe_results").distinct()
     wants_text = F.col("expect_text").isNotNull() & (F.col("expect_text") != "")
     reason = (F.when(F.col("status_code").isNull(), F.lit("no response"))
@@ -335,16 +335,20 @@ def probe_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                              F.lit(", expect: "), F.col("expect_code").cast("string")))
               .when(wants_text & ~F.coalesce(F.col("body").contains(F.col("expect_text")), F.lit(False)),
                     F.concat(F.lit("don't contain: "), F.col("expect_text"))))
-    run = Window.partitionBy("run_id")
-    staged = steps.withColumn("__reason", reason).withColumn(
-        "__ff", F.min(F.when(F.col("__reason").isNotNull(), F.col("step"))).over(run))
-    counted = F.col("__ff").isNull() | (F.col("step") <= F.col("__ff"))
-    return staged.groupBy("run_id").agg(
-        F.when(F.first("__ff").isNull(), F.lit(1.0)).otherwise(F.lit(0.0)).alias("http_err_state_total"),
-        F.coalesce(F.max(F.when(F.col("step") == F.col("__ff"), F.col("__reason"))), F.lit("")).alias("http_err_msg_total"),
-        F.first("__ff").cast("int").alias("failed_step"),
-        F.sum(F.when(counted, F.col("elapsed_ms"))).alias("http_time_cost_total"),
-        F.count_if(counted).cast("int").alias("steps_run"))
+    failed = F.min(F.when(F.col("reason").isNotNull(), F.col("step"))).over(Window.partitionBy("run_id"))
+    return steps.withColumn("reason", reason).withColumn("failed_step", failed).filter(
+        "failed_step IS NULL OR step <= failed_step")
+
+
+def probe_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recorded HTTP check run stops at its first failing step and
+    reports state, reason, failed step and time spent."""
+    return probe_checks(spark, data_dir).groupBy("run_id").agg(
+        F.when(F.first("failed_step").isNull(), F.lit(1.0)).otherwise(F.lit(0.0)).alias("http_err_state_total"),
+        F.coalesce(F.max("reason"), F.lit("")).alias("http_err_msg_total"),
+        F.first("failed_step").cast("int").alias("failed_step"),
+        F.sum("elapsed_ms").alias("http_time_cost_total"),
+        F.count(F.lit(1)).cast("int").alias("steps_run"))
 
 
 def _escape_tag(c: Column) -> Column:
