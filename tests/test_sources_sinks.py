@@ -49,6 +49,22 @@ def test_dates(spark):
     assert ts == dt.datetime(2024, 1, 2, 3, 4, 5)
 
 
+def test_common_date_layouts(spark):
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    year = dt.datetime.now(dt.timezone.utc).year
+    texts = {
+        "02/Jan/2006:15:04:05 -0700": "2006-01-02 22:04:05", "2006/01/02 15:04:05": "2006-01-02 15:04:05", "20060102T150405-07": "2006-01-02 22:04:05",
+        "2006-01-02 15:04:05 -0700 MST": "2006-01-02 22:04:05", "2006-01-02 15:04:05 -0700": "2006-01-02 22:04:05", "2006-01-02 -0700": "2006-01-02 07:00:00",
+        "2006/01/02 -0700 MST": "2006-01-02 07:00:00", "2006/01/02": "2006-01-02 00:00:00", "02/01/2006--15:04:05": "2006-01-02 15:04:05",
+        "02 Jan 06 15:04": "2006-01-02 15:04:00", "Mon Jan  2 15:04:05 2006": "2006-01-02 15:04:05", "Mon Jan  2 15:04:05 UTC 2006": "2006-01-02 15:04:05",
+        "Mon Jan 02 15:04:05 -0700 2006": "2006-01-02 22:04:05", "02 Jan 06 15:04 UTC": "2006-01-02 15:04:00", "02 Jan 06 15:04 -0700": "2006-01-02 22:04:00",
+        "Monday, 02-Jan-06 15:04:05 UTC": "2006-01-02 15:04:05", "Mon, 02 Jan 2006 15:04:05 GMT": "2006-01-02 15:04:05",
+        "Mon, 02 Jan 2006 15:04:05 -0700": "2006-01-02 22:04:05", "2006-01-02T15:04:05.999999999+01:00": "2006-01-02 14:04:05.999999",
+        "Jan  2 15:04:05": f"{year}-01-02 15:04:05", "Jan 12 15:04:05.123456": f"{year}-01-12 15:04:05.123456", "Jan 42 15:04:05": None, "soon": None}
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_time("t").cast("string")).collect()
+    assert {r[0]: r[1] for r in found} == texts
+
+
 def test_http_batches_round_trip(spark):
     rows = [(f"h{i % 4}", i, f'{{"n":{i}}}') for i in range(23)]
     df = spark.createDataFrame(rows, "h string, s long, line string")

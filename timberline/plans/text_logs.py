@@ -176,8 +176,9 @@ def _first_match(arr: str, pattern: str, group: int) -> Column:
 def slow_query_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """MySQL slow-query entries, each started by a '# Time:' line, as one
     typed row; an entry without its Query_time line is rejected."""
+    lines = _lines(spark, data_dir, suffix="slow.log")
     prepare(spark, case_sensitive=True)
-    recs = assemble(_lines(spark, data_dir, suffix="slow.log"), F.col("value").rlike(SLOW_START))
+    recs = assemble(lines, F.col("value").rlike(SLOW_START))
     ok, parsed = slow_query_fields()
     return finish(recs, KEYS, ok, _joined(), parsed)
 

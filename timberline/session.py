@@ -12,10 +12,10 @@ def prepare(spark: SparkSession, case_sensitive: bool = False) -> SparkSession:
     repeats, the last value counts. Adaptive execution re-plans joins and shuffle
     partition counts at run time. Jobs whose output has names that differ only by
     case (a slow-query log's ``Host`` beside the agent's ``host``) switch on
-    case-sensitive names.
+    case-sensitive names, which stay on for whoever writes the output; the next job
+    that prepares the session sets what it needs itself.
     """
-    if case_sensitive:
-        spark.conf.set("spark.sql.caseSensitive", "true")
+    spark.conf.set("spark.sql.caseSensitive", str(case_sensitive).lower())
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
