@@ -176,7 +176,7 @@ def test_shards_are_even_runs_of_the_curve(docs):
     cells = np.array([(i, j, k) for i in range(8) for j in range(8) for k in range(8)])
     order = np.argsort(shards.hilbert_index(cells, 3))
     assert (np.abs(np.diff(cells[order], axis=0)).sum(1) == 1).all()
-    found = shards.hilbert_shards(docs, {"source": shards.name_cell("source"), "length": shards.length_cell("n_chars")}, 7)
+    found = shards.hilbert_shards(docs, {"source": shards.name_cell(docs, "source"), "length": shards.length_cell("n_chars")}, 7)
     slots = defaultdict(list)
     for r in found.collect():
         slots[r.shard].append(r.slot)
@@ -292,7 +292,7 @@ def test_empty_tables(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     for found in (exact.drop_equal_texts(docs), near.drop_near_duplicates(docs), passages.remove_repeats(docs),
                   bpe.encode_texts(docs, ranks), mixing.mix_sources(docs), quality.keep_good(docs, labels),
-                  shards.hilbert_shards(docs, {"source": shards.name_cell("source"), "length": shards.length_cell("n_chars")}),
+                  shards.hilbert_shards(docs, {"source": shards.name_cell(docs, "source"), "length": shards.length_cell("n_chars")}),
                   language.identify_languages(pages, docs), versions.with_next(docs, "doc_id", "text", "next"),
                   pii.find_personal_data(docs)):
         assert found.count() == 0

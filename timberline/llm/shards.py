@@ -50,9 +50,19 @@ def length_cell(length: str, bits: int = BITS) -> Column:
     return F.least(cell, F.lit(2 ** bits - 1)).cast("int")
 
 
-def name_cell(name: str, bits: int = BITS) -> Column:
-    """A name in one of the cells by checksum; rows of one name share a cell."""
-    return F.pmod(F.crc32(F.coalesce(F.col(name), F.lit("")).cast("binary")), F.lit(2 ** bits)).cast("int")
+def name_cell(docs: DataFrame, name: str, bits: int = BITS) -> Column:
+    """The cells of a name column, in alphabetical order and with about equally many
+    different names each, so that a file's least and greatest name tell what it holds.
+
+    Null counts as empty. At most ``2 ** bits`` names, the first of each cell, come to the
+    driver. Beyond some thousand different names Spark samples them to find these, and a
+    rerun may then choose others.
+    """
+    text = F.coalesce(F.col(f"`{name}`"), F.lit("")).alias("name")
+    parts = docs.select(text).distinct().repartitionByRange(2 ** bits, "name")
+    first = [row[0] for row in parts.groupBy(F.spark_partition_id()).agg(F.min("name").alias("first")).select("first").collect()]
+    later = F.array(*map(F.lit, sorted(first)[1:])).cast("array<string>")
+    return F.size(F.filter(later, lambda bound: bound <= text)).cast("int")
 
 
 def hilbert_shards(docs: DataFrame, cells: Mapping[str, Column], shards: int = 16, bits: int = BITS) -> DataFrame:
@@ -82,6 +92,15 @@ def hilbert_shards(docs: DataFrame, cells: Mapping[str, Column], shards: int = 1
             .withColumn("slot", (F.col("__rank") - first).cast("long")).drop("__rank"))
 
 
+def write_shards(sharded: DataFrame, path: str, files: int) -> None:
+    """Write the result of ``hilbert_shards`` as one folder per shard, in about ``files``
+    files, each a run of the curve. A filter on a metadata column then skips the files
+    whose least and greatest values leave it out. ``path`` must be new.
+    """
+    runs = sharded.repartitionByRange(files, "shard", "slot").sortWithinPartitions("shard", "slot")
+    runs.write.partitionBy("shard").parquet(path)
+
+
 def metadata_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal the corpus into 16 shards by source, language and length.
 
@@ -92,7 +111,7 @@ def metadata_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     docs = docs.select("doc_id", "source", "lang", "n_chars", (F.length(text) + 1).cast("long").alias("size"),
                        F.crc32(text).alias("text_crc32"))
-    cells = {"source": name_cell("source"), "lang": name_cell("lang"), "length": length_cell("n_chars")}
+    cells = {"source": name_cell(docs, "source"), "lang": name_cell(docs, "lang"), "length": length_cell("n_chars")}
     return hilbert_shards(docs, cells).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
