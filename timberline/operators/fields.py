@@ -271,8 +271,9 @@ def conform(df: DataFrame, schema: list[dict], keep_rest: bool = False, id_cols:
     Each entry is {"name", "type", "required", "default", "alias"}: the value
     comes from ``alias`` (or ``name``), a value of the wrong type becomes null
     (``try_cast``), and a required null takes the default. ``keep_rest`` keeps
-    the other columns; ``id_cols`` adds a stable 64-bit ``record_id`` of those
-    columns; ``send_time`` adds the send time.
+    the other columns; ``id_cols``, the names of a record's partition, offset and elem, adds a
+    ``record_id`` that no other position has, with ``record_id_error`` (see
+    ``stable_record_id``); ``send_time`` adds the send time.
     """
     spark_types = {"long": "bigint", "float": "double", "string": "string", "bool": "boolean",
                    "date": "timestamp", "boolean": "boolean", "double": "double", "bigint": "bigint"}
@@ -293,7 +294,7 @@ def conform(df: DataFrame, schema: list[dict], keep_rest: bool = False, id_cols:
         cols += [F.col(f"`{c}`") for c in df.columns if c not in used and c not in {f["name"] for f in schema}]
     out = df.select(*cols, *[F.col(c) for c in (id_cols or []) if c not in used])
     if id_cols:
-        out = out.withColumn("record_id", F.xxhash64(*[F.col(c) for c in id_cols]))
+        out = out.withColumns({"record_id": stable_record_id(*id_cols), "record_id_error": record_id_error(*id_cols)})
     if send_time:
         out = out.withColumn("send_time", F.to_timestamp(F.lit(send_time)))
     return out

@@ -126,19 +126,20 @@ def field_rename(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(*RECORD, "event_id", "event_type", "user_id", "client_ip", "ctx")
 
 
+EVENT_TARGET = [
+    {"name": "event_id", "type": "long", "required": True, "default": 0},
+    {"name": "type", "type": "string", "required": True, "default": "unknown"},
+    {"name": "user", "type": "long", "alias": "user_id"},
+    {"name": "at", "type": "date"},
+    {"name": "amount", "type": "float"},
+]
+
+
 def conform_events(events: DataFrame, now: str) -> DataFrame:
     """Events in the target schema. ``record_id_error`` reports a position that has no
     record id; the row stays."""
-    return events.select(
-        *RECORD,
-        F.coalesce(F.col("event_id"), F.lit(0).cast("bigint")).alias("event_id"),
-        F.coalesce(F.col("type"), F.lit("unknown")).alias("type"),
-        F.col("user_id").alias("user"),
-        F.col("at"),
-        F.col("amount"),
-        fields.stable_record_id(*RECORD).alias("record_id"),
-        F.to_timestamp(F.lit(now)).alias("send_time"),
-        fields.record_id_error(*RECORD).alias("record_id_error"))
+    fitted = fields.conform(events, EVENT_TARGET, id_cols=RECORD, send_time=now)
+    return fitted.select(*RECORD, *[field["name"] for field in EVENT_TARGET], "record_id", "send_time", "record_id_error")
 
 
 def schema_conform(spark: SparkSession, data_dir: str, now: str = "2026-03-09T00:00:00Z") -> DataFrame:
