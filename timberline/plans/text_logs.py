@@ -23,6 +23,7 @@ from ..operators.expand import k8s_tags
 from ..operators.fields import sanitize_keys
 from ..operators.multiline import assemble
 from ..operators.quarantine import finish
+from ..operators.service_logs import head_pattern, parse_head
 from ..session import prepare
 from ..sources.tables import log_files, read_table
 
@@ -81,6 +82,19 @@ def service_fields() -> tuple[Column, dict[str, Column]]:
     }
 
 
+def service_format(headers: list[str] | None, prefix: str | None) -> tuple[str, Callable[[], tuple[Column, dict[str, Column]]]]:
+    """The start of a record and its fields, for service logs with a header order of their own
+    or a fixed text before the headers. See ``operators.service_logs``."""
+    headers = headers or ["date", "time", "reqid", "level", "module", "file"]
+
+    def fields() -> tuple[Column, dict[str, Column]]:
+        found = parse_head(F.col("lines")[0], headers, prefix)
+        parsed = {name: found[name] for name in headers}
+        return F.col("head") & found["__ok"], parsed | {"log": _with_rest(F.coalesce(found["message"], F.lit("")))}
+
+    return head_pattern(headers, prefix)[0], fields
+
+
 # ---------------------------------------------------------------- Java
 
 JAVA_START = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3}"
