@@ -90,6 +90,30 @@ def test_payload_rules():
     assert split(b"ERR a\n at b\nERR c", False, r"^ERR") == [("ERR a\n at b", False), ("ERR c", False)]
 
 
+def test_payloads_pass_in_small_batches(spark, monkeypatch):
+    monkeypatch.setattr(files, "BATCH_BYTES", 100_000)
+    columns = "payload_id long, received_at timestamp, sender string, channel string, path string, content_encoding string, body binary"
+    bodies = [(None, b"x" * 999 + b"\n" + b"y" * 999)] * 300 + [("gzip", gzip.compress(b"line\n" * 3000)), ("gzip", b"broken")]
+    rows = [(i, dt.datetime(2026, 3, 2), "10.0.0.1", "http" if i % 2 else "tcp", "/logs", code, body) for i, (code, body) in enumerate(bodies)]
+    payloads = spark.createDataFrame(rows, columns).coalesce(1)
+    records = files.split_payloads(payloads)
+
+    def sizes(batches):
+        import pyarrow as pa
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"bytes": [batch.nbytes]})
+
+    assert max(r.bytes for r in payloads.mapInArrow(sizes, "bytes long").collect()) < 200_000
+    batch = payloads.withColumn("source", F.lit("s")).toArrow().combine_chunks().to_batches()[0]
+    pieces = list(files._record_batches([batch], "auto"))
+    assert len(pieces) > 10 and max(piece.nbytes for piece in pieces) < 200_000
+    found = {(r.payload_id, r.record_index): (r.source, r.record, r.rejected) for r in records.collect()}
+    assert len(found) == sum(piece.num_rows for piece in pieces) == 3601
+    assert found[1, 1] == ("/logs", "y" * 999, False) and found[300, 2999] == ("10.0.0.1", "line", False)
+    assert found[301, 0] == ("/logs", None, True)
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+
+
 def test_conform(spark):
     df = spark.createDataFrame([(None, "x", "7", 1, 2, 0), (5, None, "n/a", 1, 3, 0)],
                                "event_id long, type string, user_id string, partition int, offset long, elem int")

@@ -5,7 +5,7 @@ Inputs are tables of whole files or payloads (``path``/``content`` or
 ``body`` as binary), as produced by Spark's ``binaryFile`` source or landed by
 a collector. Lines are cut with Column expressions; decompression and JSON
 value scanning, which Spark has no expression for, run in Arrow batches
-(``mapInPandas``) one file or payload at a time.
+(``mapInPandas``, ``mapInArrow``) one file or payload at a time.
 """
 
 from __future__ import annotations
@@ -14,8 +14,10 @@ import gzip
 import io
 import json
 import zipfile
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -146,6 +148,10 @@ def audit_records(docs: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- payloads
 
+BATCH_BYTES = 4 << 20
+ROW_BYTES = 200  # what a record takes besides its text
+
+
 def _json_values(text: str) -> tuple[list[str], str | None]:
     """Complete JSON values in a text as written, and a trailing incomplete one."""
     dec = json.JSONDecoder()
@@ -217,23 +223,40 @@ def _split_payload(body: bytes, gz: bool, rule: str = "auto") -> list[tuple[str
     return [(line.rstrip("\r"), False) for line in text.split("\n") if line.strip()]
 
 
+def _record_batches(batches: Iterable[pa.RecordBatch], rule: str) -> Iterator[pa.RecordBatch]:
+    """The records of batches of payloads, in batches of about BATCH_BYTES."""
+    for batch in batches:
+        rows: list[tuple[int, int, str | None, bool]] = []
+        size = 0
+        for at, (body, encoding) in enumerate(zip(batch["body"], batch["content_encoding"])):
+            for index, (record, rejected) in enumerate(_split_payload(body.as_py(), encoding.as_py() == "gzip", rule)):
+                rows.append((at, index, record, rejected))
+                size += len(record or "") + ROW_BYTES
+                if size >= BATCH_BYTES:
+                    yield _record_batch(batch, rows)
+                    rows, size = [], 0
+        if rows:
+            yield _record_batch(batch, rows)
+
+
+def _record_batch(batch: pa.RecordBatch, rows: list[tuple[int, int, str | None, bool]]) -> pa.RecordBatch:
+    """Records as (row of the payload in ``batch``, index, text, rejected), with the columns of their payloads."""
+    at, index, record, rejected = zip(*rows)
+    payload = batch.select(["payload_id", "source", "channel", "received_at"]).take(pa.array(at))
+    return pa.RecordBatch.from_arrays(
+        [payload["payload_id"], pa.array(index, pa.int32()), payload["source"], payload["channel"], payload["received_at"],
+         pa.array(record, pa.string()), pa.array(rejected, pa.bool_())],
+        ["payload_id", "record_index", "source", "channel", "received_at", "record", "rejected"])
+
+
 def split_payloads(payloads: DataFrame, rule: str = "auto") -> DataFrame:
     """Records of landed socket and HTTP payloads: gzip bodies decompressed,
     JSON bodies cut into values, other bodies into non-blank lines. The source
     is the HTTP path, else the sender."""
+    # Python workers get a few megabytes at a time and pass on as much, however many or long the bodies are.
+    payloads.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     staged = payloads.select(
         "payload_id", F.when(F.col("channel") == "http", F.col("path")).otherwise(F.col("sender")).alias("source"),
         "channel", "received_at", "content_encoding", "body")
-
-    def run(batches):
-        for pdf in batches:
-            rows = []
-            for pid, src, chan, at, enc, body in zip(pdf["payload_id"], pdf["source"], pdf["channel"],
-                                                     pdf["received_at"], pdf["content_encoding"], pdf["body"]):
-                for idx, (rec, bad) in enumerate(_split_payload(bytes(body), enc == "gzip", rule)):
-                    rows.append((pid, idx, src, chan, at, rec, bad))
-            yield pd.DataFrame(rows, columns=["payload_id", "record_index", "source", "channel", "received_at",
-                                              "record", "rejected"])
-
-    return staged.mapInPandas(run, "payload_id long, record_index int, source string, channel string, "
-                                   "received_at timestamp, record string, rejected boolean")
+    return staged.mapInArrow(lambda batches: _record_batches(batches, rule), (
+        "payload_id long, record_index int, source string, channel string, received_at timestamp, record string, rejected boolean"))
